@@ -27,7 +27,10 @@ from .plans import dashboard as dash
 from .plans import ingest
 from .plans import reports as report_plan
 from .plans import search as search_plan
+from .plans import incremental
 from .session import new_run_dir
+from .streaming import ingest as stream_ingest
+from .streaming import live_dashboard as live
 from .sinks import csv as csv_sink
 from .sources import tables as src
 
@@ -202,15 +205,13 @@ def operation_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the canonical daily table and quarantine; return the canonical table."""
-    daily_path, _, quarantined = ingest.run_ingest_daily(spark, _tables(tables_dir))
-    print(f"ingest_daily_reports: {quarantined} rows quarantined")
+    daily_path, _, _ = ingest.run_ingest_daily(spark, _tables(tables_dir))
     return ingest.read_daily_table(spark, daily_path)
 
 
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the canonical transaction table and quarantine; return the canonical table."""
-    txn_path, _, quarantined = ingest.run_ingest_transactions(spark, _tables(tables_dir))
-    print(f"ingest_transactions: {quarantined} rows quarantined")
+    txn_path, _, _ = ingest.run_ingest_transactions(spark, _tables(tables_dir))
     return ingest.read_transactions_table(spark, txn_path)
 
 
@@ -473,3 +474,38 @@ def account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_staff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff list numbered in username order."""
     return staff_ops.number_staff_rows(_staffs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- continuous and incremental loads
+
+
+def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed files into the canonical table until caught up; return the table."""
+    targets = stream_ingest.StreamTargets(new_run_dir(spark, "stream_ingest_transactions"))
+    sources = stream_ingest.feed_sources(tables_dir)
+    stream_ingest.run_until_caught_up(stream_ingest.start_transaction_ingest(spark, sources, targets, available_now=True))
+    return stream_ingest.read_streamed_transactions(spark, targets)
+
+
+def stream_ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the daily summary files into the canonical daily table until caught up; return it."""
+    targets = stream_ingest.StreamTargets(new_run_dir(spark, "stream_ingest_daily_reports"))
+    source = f"{tables_dir.rstrip('/')}/daily_reports*.parquet"
+    stream_ingest.run_until_caught_up(stream_ingest.start_daily_ingest(spark, source, targets, available_now=True))
+    return stream_ingest.read_streamed_daily(spark, targets)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
+    """Run the live dashboard over the daily summary files until caught up; return the latest snapshot."""
+    out = new_run_dir(spark, "live_dashboard")
+    source = f"{tables_dir.rstrip('/')}/daily_reports*.parquet"
+    stream_ingest.run_until_caught_up([live.start_live_dashboard(spark, source, out, start, end, available_now=True)])
+    return live.read_live_dashboard(spark, out)
+
+
+def incremental_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load feed files not loaded before into the canonical table; return the table."""
+    warehouse = new_run_dir(spark, "incremental_ingest_transactions")
+    sources = stream_ingest.feed_sources(tables_dir)
+    incremental.load_new_files(spark, sources, warehouse)
+    return incremental.read_incremental_table(spark, warehouse)

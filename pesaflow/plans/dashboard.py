@@ -42,7 +42,11 @@ _SHARES = (("transactions", "transaction_share"), ("amount", "amount_share"), ("
 
 def dashboard(daily: DataFrame, start: str | dt.date, end: str | dt.date, providers: Iterable[str] | None = None) -> DataFrame:
     """Per provider: the five measures, the five market totals, three shares and their labels."""
-    totals = provider_totals(filter_day_range(daily, start, end), providers)
+    return dashboard_from_totals(provider_totals(filter_day_range(daily, start, end), providers))
+
+
+def dashboard_from_totals(totals: DataFrame) -> DataFrame:
+    """The dashboard columns from one zero-filled row of the five measures per provider."""
     out = add_market_totals(totals)
     for measure, share_col in _SHARES:
         out = add_share(out, measure, share_col)

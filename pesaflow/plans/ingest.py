@@ -11,6 +11,7 @@ new tables, never a mix.
 from __future__ import annotations
 
 from collections.abc import Iterable
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,8 @@ from ..sources.tables import (
 )
 from ..session import new_run_dir
 
+log = logging.getLogger(__name__)
+
 DAILY_COLUMNS = ("provider", "day", "products_brand", "operation_type", "tr_count", "sum_amount", "sum_fee")
 TXN_COLUMNS = (
     "provider",
@@ -84,9 +87,14 @@ def ingest_transactions(
 
 
 def write_daily(rows: DataFrame, path: str) -> None:
-    """Write canonical daily rows partitioned by provider, sorted by day inside files."""
+    """Write canonical daily rows in one folder per provider, clustered by day.
+
+    Range partitioning on (provider, day) gives each task a contiguous slice,
+    so files carry tight day ranges for row-group pruning and a hot provider
+    spreads over many tasks.
+    """
     (
-        rows.hint("rebalance", "provider")
+        rows.repartitionByRange("provider", "day")
         .sortWithinPartitions("provider", "day")
         .write.mode("overwrite")
         .partitionBy("provider")
@@ -95,16 +103,18 @@ def write_daily(rows: DataFrame, path: str) -> None:
 
 
 def write_transactions(rows: DataFrame, path: str) -> None:
-    """Write canonical transactions partitioned by provider and day.
+    """Write canonical transactions in one folder per provider, clustered by time.
 
-    The rebalance hint lets adaptive execution split a hot provider-day into
-    several files and merge thin ones, instead of one task per partition value.
+    Range partitioning on (provider, transaction_date) splits a hot provider
+    over many tasks and gives every file a narrow time range, so a period
+    search skips files and row groups by their min/max statistics. The file
+    count follows the shuffle partitioning, not the number of days.
     """
     (
-        rows.hint("rebalance", "provider", "day")
-        .sortWithinPartitions("provider", "day", "transaction_date")
+        rows.repartitionByRange("provider", "transaction_date")
+        .sortWithinPartitions("provider", "transaction_date")
         .write.mode("overwrite")
-        .partitionBy("provider", "day")
+        .partitionBy("provider")
         .parquet(path)
     )
 
@@ -261,6 +271,7 @@ def run_ingest_daily(spark: SparkSession, tables: TableFolder, out_dir: str | No
     write_daily(ingested.rows, f"{out}/daily")
     write_quarantine(ingested.quarantine, f"{out}/daily_quarantine")
     quarantined = spark.read.parquet(f"{out}/daily_quarantine").count()
+    log.info("daily summaries: %d rows quarantined for an invalid day", quarantined)
     return f"{out}/daily", f"{out}/daily_quarantine", quarantined
 
 
@@ -271,4 +282,5 @@ def run_ingest_transactions(spark: SparkSession, tables: TableFolder, out_dir: s
     write_transactions(ingested.rows, f"{out}/transactions")
     write_quarantine(ingested.quarantine, f"{out}/transactions_quarantine")
     quarantined = spark.read.parquet(f"{out}/transactions_quarantine").count()
+    log.info("transactions: %d rows quarantined for an invalid time", quarantined)
     return f"{out}/transactions", f"{out}/transactions_quarantine", quarantined
