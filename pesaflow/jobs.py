@@ -27,7 +27,9 @@ from .plans import dashboard as dash
 from .plans import ingest
 from .plans import reports as report_plan
 from .plans import search as search_plan
+from .schemas import STAFF_COLUMNS
 from .plans import incremental
+from .plans import staff_store
 from .session import new_run_dir
 from .streaming import ingest as stream_ingest
 from .streaming import live_dashboard as live
@@ -509,3 +511,37 @@ def incremental_ingest_transactions(spark: SparkSession, tables_dir: str) -> Dat
     sources = stream_ingest.feed_sources(tables_dir)
     incremental.load_new_files(spark, sources, warehouse)
     return incremental.read_incremental_table(spark, warehouse)
+
+
+# ---------------------------------------------------------------- staff batches
+
+
+def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> DataFrame:
+    tables = _tables(tables_dir)
+    store = new_run_dir(spark, name)
+    requests = src.read_staff_requests(spark, tables.path("staff_requests"))
+    version = staff_store.run_staff_batch(
+        spark,
+        store,
+        _staffs(spark, tables_dir),
+        _logins(spark, tables_dir),
+        requests,
+        actions,
+        (tables.path("staffs"), tables.path("staff_logins")),
+    )
+    return spark.read.parquet(version.staffs).select(*STAFF_COLUMNS)
+
+
+def apply_staff_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every pending registration and edit; return the published staff table."""
+    return _staff_batch(spark, tables_dir, None, "apply_staff_requests")
+
+
+def staff_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the pending registrations only; return the published staff table."""
+    return _staff_batch(spark, tables_dir, ("register",), "staff_append")
+
+
+def staff_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the pending edits only; return the published staff table."""
+    return _staff_batch(spark, tables_dir, ("edit",), "staff_update")

@@ -50,3 +50,47 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], sn: str = "sn")
     numbered = positioned.join(F.broadcast(offsets), part)
     in_part = F.col(pos) - F.shiftleft(F.col(part).cast("bigint"), 33)
     return numbered.withColumn(sn, F.col(offset) + in_part + F.lit(1)).drop(part, pos, offset)
+
+
+def running_counts_by_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    flags: dict[str, Column],
+) -> DataFrame:
+    """For each row, how many earlier rows of the same key (in ``order``) have each flag set.
+
+    ``flags`` maps an output column name to a boolean column. A key holding a
+    large share of all rows is not processed by one task: the rows are
+    range-partitioned on (key, order) and materialized, counts are taken per
+    (partition, key), and each partition adds the totals of the same key in the
+    partitions before it. Per key, that carry table has at most one row per
+    partition.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    tie, part = "__pf_tie", "__pf_part"
+    flagged = rows.withColumn(tie, F.monotonically_increasing_id())
+    for name, cond in flags.items():
+        flagged = flagged.withColumn(f"__pf_f_{name}", F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+    fixed = flagged.orderBy(F.col(key), *keys, F.col(tie)).checkpoint(eager=True).withColumn(
+        part, F.spark_partition_id()
+    )
+    local_w = Window.partitionBy(part, key).orderBy(*keys, F.col(tie)).rowsBetween(Window.unboundedPreceding, -1)
+    local = fixed
+    for name in flags:
+        local = local.withColumn(f"__pf_l_{name}", F.coalesce(F.sum(f"__pf_f_{name}").over(local_w), F.lit(0)))
+    per_part = fixed.groupBy(part, key).agg(*[F.sum(f"__pf_f_{n}").alias(f"__pf_c_{n}") for n in flags])
+    carry_w = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(
+        part,
+        key,
+        *[F.coalesce(F.sum(f"__pf_c_{n}").over(carry_w), F.lit(0)).alias(f"__pf_k_{n}") for n in flags],
+    )
+    joined = local.join(carry, [part, key], "left")
+    out = joined
+    for name in flags:
+        out = out.withColumn(name, (F.col(f"__pf_l_{name}") + F.coalesce(F.col(f"__pf_k_{name}"), F.lit(0))).cast("bigint"))
+    drop = [tie, part] + [f"__pf_{p}_{n}" for n in flags for p in ("f", "l", "k")]
+    return out.drop(*drop)
