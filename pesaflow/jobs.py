@@ -47,9 +47,15 @@ def _tables(tables_dir: str) -> src.TableFolder:
     return src.TableFolder(tables_dir)
 
 
-def daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical daily rows (valid days only) straight from the source table."""
-    return ingest.ingest_daily(spark, _tables(tables_dir).path("daily_reports")).rows
+def daily_rows(spark: SparkSession, tables_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+    """Canonical daily rows (valid days only) straight from the source table.
+
+    With a period, the period is also pushed to the Parquet scan.
+    """
+    path = _tables(tables_dir).path("daily_reports")
+    if start is None or end is None:
+        return ingest.ingest_daily(spark, path).rows
+    return ingest.daily_rows_for_period(spark, path, start, end)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -57,7 +63,7 @@ def daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Market dashboard over a period: per-provider measures, market totals, shares and labels."""
-    return dash.dashboard(daily_rows(spark, tables_dir), start, end)
+    return dash.dashboard(daily_rows(spark, tables_dir, start, end), start, end)
 
 
 def dashboard_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
@@ -67,16 +73,16 @@ def dashboard_default(spark: SparkSession, tables_dir: str, as_of: Day | None =
 
 def dashboard_by_day(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Measures and transaction share per provider and day of the period."""
-    return dash.dashboard_by_day(daily_rows(spark, tables_dir), start, end)
+    return dash.dashboard_by_day(daily_rows(spark, tables_dir, start, end), start, end)
 
 
 def market_totals(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Whole-market measures over the period, as one row."""
-    return totals.market_totals(filters.filter_day_range(daily_rows(spark, tables_dir), start, end))
+    return totals.market_totals(filters.filter_day_range(daily_rows(spark, tables_dir, start, end), start, end))
 
 
 def _provider_measures(spark, tables_dir, start, end, columns) -> DataFrame:
-    rows = filters.filter_day_range(daily_rows(spark, tables_dir), start, end)
+    rows = filters.filter_day_range(daily_rows(spark, tables_dir, start, end), start, end)
     return totals.provider_totals(rows).select("provider", *columns)
 
 
@@ -113,7 +119,7 @@ def fill_missing_providers(spark: SparkSession, tables_dir: str, operation_type:
 
 
 def _share(spark, tables_dir, start, end, measure) -> DataFrame:
-    return dash.share_table(daily_rows(spark, tables_dir), start, end, measure)
+    return dash.share_table(daily_rows(spark, tables_dir, start, end), start, end, measure)
 
 
 def transaction_share(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
@@ -146,7 +152,7 @@ def label_percentages(spark: SparkSession, tables_dir: str, start: Day = START,
 
 def filter_day_range(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Daily rows whose day lies in the period, both ends included."""
-    return filters.filter_day_range(daily_rows(spark, tables_dir), start, end)
+    return filters.filter_day_range(daily_rows(spark, tables_dir, start, end), start, end)
 
 
 def trailing_period(spark: SparkSession, tables_dir: str, as_of: Day = AS_OF, days: int = 7) -> DataFrame:
@@ -235,7 +241,7 @@ def reports(
     end: Day = END,
 ) -> DataFrame:
     """Both labelled reports for a provider choice, type choice and period."""
-    return report_plan.reports(daily_rows(spark, tables_dir), providers, operation_type, start, end).rows
+    return report_plan.reports(daily_rows(spark, tables_dir, start, end), providers, operation_type, start, end).rows
 
 
 def reports_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
@@ -256,7 +262,7 @@ def reports_for_provider_list(
 
 
 def _period_rows(spark, tables_dir, providers, start, end) -> DataFrame:
-    rows = filters.filter_provider(daily_rows(spark, tables_dir), providers)
+    rows = filters.filter_provider(daily_rows(spark, tables_dir, start, end), providers)
     return filters.filter_day_range(rows, start, end)
 
 
@@ -376,7 +382,7 @@ def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_counts(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Result rows of the search, both reports and the catalogue."""
     found = search_plan.search_transactions(spark, _tables(tables_dir), "All", "", start, end)
-    report_rows = report_plan.reports(daily_rows(spark, tables_dir), "All", None, start, end).rows
+    report_rows = report_plan.reports(daily_rows(spark, tables_dir, start, end), "All", None, start, end).rows
     catalogue = operation_catalogue(spark, tables_dir)
 
     def counted(df: DataFrame, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import providers as reg
+from ..frames import literal_frame
 from ..functions.keys import day_from_tdate, ts_from_transaction_date
 from ..sources.tables import provider_of_source
 
@@ -55,9 +56,10 @@ def _per_provider(rows: DataFrame, columns: list[str], flags: dict[str, Column])
         *[F.sum(n).alias(n) for n in names],
     )
     spark = rows.sparkSession
-    zeros = spark.createDataFrame(
+    zeros = literal_frame(
+        spark,
+        [("provider", "string"), ("rows", "bigint"), ("exact_repeats", "bigint"), *[(n, "bigint") for n in names]],
         [(p, 0, 0, *[0] * len(names)) for p in reg.LABELS],
-        ", ".join(["provider string", "rows bigint", "exact_repeats bigint", *[f"{n} bigint" for n in names]]),
     )
     metrics = ["rows", "exact_repeats", *names]
     padded = summary.where(F.col("provider").isin(*reg.LABELS)).unionByName(zeros)

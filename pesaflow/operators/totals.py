@@ -8,12 +8,12 @@ the aggregate: no join, and the partial aggregate absorbs any hot provider.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import providers as reg
+from ..frames import literal_frame
 from ..functions.labels import share_label
 from ..functions.shares import share
 from ..schemas import TOTAL_MONEY
@@ -36,12 +36,9 @@ def measure_columns(daily: DataFrame) -> list[Column]:
 
 def _zero_rows(spark: SparkSession, keys: Sequence[str], key_rows: list[tuple], measures: Sequence[str]) -> DataFrame:
     """One row of zeros per key tuple."""
-    fields = ", ".join(
-        [f"{k} string" for k in keys]
-        + [f"{m} {'bigint' if m in COUNT_MEASURES else 'decimal(20,2)'}" for m in measures]
-    )
-    zeros = tuple(0 if m in COUNT_MEASURES else Decimal(0) for m in measures)
-    return spark.createDataFrame([tuple(r) + zeros for r in key_rows], fields)
+    schema = [(k, "string") for k in keys] + [(m, "bigint" if m in COUNT_MEASURES else "decimal(20,2)") for m in measures]
+    zeros = tuple(0 for _ in measures)
+    return literal_frame(spark, schema, [tuple(r) + zeros for r in key_rows])
 
 
 def _sum_measures(measures: Sequence[str]) -> list[Column]:

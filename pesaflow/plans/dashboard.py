@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import periods
 from ..functions.labels import magnitude_label
+from ..functions.shares import share
 from ..operators.filters import filter_day_range
 from ..operators.totals import (
     MEASURES,
@@ -49,7 +50,7 @@ def dashboard_from_totals(totals: DataFrame) -> DataFrame:
     """The dashboard columns from one zero-filled row of the five measures per provider."""
     out = add_market_totals(totals)
     for measure, share_col in _SHARES:
-        out = add_share(out, measure, share_col)
+        out = out.withColumn(share_col, share(F.col(measure), F.col(f"market_{measure}")))
         out = add_share_label(out, measure, share_col, f"{share_col}_label")
     return out.select(*DASHBOARD_COLUMNS)
 

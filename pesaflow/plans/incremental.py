@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import providers as reg
+from ..frames import literal_frame
 from ..sources.tables import normalize_transactions, read_checked
 from ..schemas import feed_schema
 from .ingest import TXN_COLUMNS, ingest_transactions_frame, write_quarantine, write_transactions
 
 _LOG_SCHEMA = "run_id string, provider string, file string"
+_LOG_FIELDS = [("run_id", "string"), ("provider", "string"), ("file", "string")]
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
         return spark.read.schema(_LOG_SCHEMA).json(_log_path(warehouse))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], _LOG_SCHEMA)
+            return literal_frame(spark, _LOG_FIELDS, [])
         raise
 
 
@@ -80,7 +82,7 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     write_transactions(ingested.rows, _run_path(warehouse, run_id, "table"))
     write_quarantine(ingested.quarantine, _run_path(warehouse, run_id, "quarantine"))
     entries = [(run_id, label, f) for label, files in new.items() for f in files]
-    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(warehouse))
+    literal_frame(spark, _LOG_FIELDS, entries).coalesce(1).write.mode("append").json(_log_path(warehouse))
     return IncrementalRun(run_id, len(entries))
 
 

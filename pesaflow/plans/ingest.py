@@ -18,7 +18,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import periods
 from .. import providers as reg
+from ..frames import literal_frame
 from ..functions.keys import day_from_tdate, ts_from_transaction_date
 from ..sources.tables import (
     TableFolder,
@@ -65,6 +67,22 @@ def ingest_daily(spark: SparkSession, path: str | list[str]) -> Ingested:
     return ingest_daily_frame(read_daily_reports(spark, path))
 
 
+def daily_rows_for_period(spark: SparkSession, path: str | list[str], start, end) -> DataFrame:
+    """Canonical daily rows of a period, read straight from the raw table.
+
+    Besides the exact filter on the typed day, the raw ``tdate`` text is bounded
+    by the same days as ``yyyyMMdd`` strings. Valid values are eight digits, so
+    text order is day order and the extra bound removes no matching row; it
+    reaches the Parquet scan as a pushed filter and skips row groups.
+    """
+    lo, hi = periods.period(start, end)
+    raw = read_daily_reports(spark, path).where(
+        F.col("tdate").between(F.lit(f"{periods.day_key(lo):08d}"), F.lit(f"{periods.day_key(hi):08d}"))
+    )
+    rows = ingest_daily_frame(raw).rows
+    return rows.where(F.col("day").between(F.lit(lo), F.lit(hi)))
+
+
 def ingest_transactions_frame(union: DataFrame) -> Ingested:
     """Split provider-tagged normalized feed rows into canonical rows and quarantine."""
     typed = union.withColumn("ts", ts_from_transaction_date("transaction_date")).withColumn("day", F.to_date("ts"))
@@ -158,7 +176,7 @@ def _publish(spark: SparkSession, warehouse: str, version: str) -> None:
     seq = 0
     if previous is not None:
         seq = spark.read.schema("seq bigint").json(path).agg(F.max("seq")).first()[0] + 1
-    entry = spark.createDataFrame([(version, seq)], "version string, seq bigint").withColumn(
+    entry = literal_frame(spark, [("version", "string"), ("seq", "bigint")], [(version, seq)]).withColumn(
         "published_at", F.localtimestamp()
     )
     entry.coalesce(1).write.mode("append").json(path)
@@ -250,8 +268,10 @@ def load_counts(
         tagged(txn_quarantined, "transactions", "rows_quarantined"),
     ]
     metrics = ("rows_read", "rows_loaded", "rows_quarantined")
-    zeros = spark.createDataFrame(
-        [(t, p) for t in ("daily", "transactions") for p in reg.LABELS], "source_table string, provider string"
+    zeros = literal_frame(
+        spark,
+        [("source_table", "string"), ("provider", "string")],
+        [(t, p) for t in ("daily", "transactions") for p in reg.LABELS],
     )
     everything = reduce(DataFrame.unionByName, parts)
     sums = [F.sum(F.when(F.col("metric") == F.lit(m), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(m) for m in metrics]

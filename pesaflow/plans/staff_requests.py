@@ -37,6 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..frames import literal_frame
 from ..operators.ordering import running_counts_by_key
 from ..schemas import STAFF_COLUMNS
 
@@ -146,10 +147,13 @@ def _resolve_renames(events: DataFrame, initial: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     # resolved: (key, request_id, occ_after) for rename events already decided.
-    resolved_schema = "key string, request_id bigint, occ_after boolean"
     spark = events.sparkSession
-    resolved = spark.createDataFrame([], resolved_schema)
-    decisions = spark.createDataFrame([], "request_id bigint, applied boolean, occ_old boolean, occ_new boolean")
+    resolved = literal_frame(spark, [("key", "string"), ("request_id", "bigint"), ("occ_after", "boolean")], [])
+    decisions = literal_frame(
+        spark,
+        [("request_id", "bigint"), ("applied", "boolean"), ("occ_old", "boolean"), ("occ_new", "boolean")],
+        [],
+    )
     pending = static
     remaining = pending.count()
     rounds = 0

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..frames import literal_frame
 from ..schemas import STAFF_COLUMNS
 from .staff_requests import apply_staff_requests
 
@@ -96,5 +97,5 @@ def run_staff_batch(
     for row in summary:
         log.info("staff requests %s: %d", row["outcome"], row["count"])
     seq = published[-1][0] + 1 if published else 0
-    spark.createDataFrame([(folder, seq)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(store))
+    literal_frame(spark, [("version", "string"), ("seq", "bigint")], [(folder, seq)]).coalesce(1).write.mode("append").json(_log_path(store))
     return StaffVersion(f"{folder}/staffs", f"{folder}/staff_logins", f"{folder}/outcomes")
