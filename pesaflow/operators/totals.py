@@ -100,11 +100,11 @@ def add_market_totals(totals: DataFrame, measures: Sequence[str] = MEASURES, par
     so the window is bounded by the registry size.
     """
     w = Window.partitionBy(*partition_by)
-    out = totals
+    markets = []
     for m in measures:
         market = F.sum(m).over(w)
-        out = out.withColumn(f"market_{m}", market if m in COUNT_MEASURES else market.cast(TOTAL_MONEY))
-    return out
+        markets.append((market if m in COUNT_MEASURES else market.cast(TOTAL_MONEY)).alias(f"market_{m}"))
+    return totals.select(*totals.columns, *markets)
 
 
 def add_share(totals: DataFrame, measure: str, share_col: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import periods
 from ..functions.labels import magnitude_label
+from ..functions.labels import share_label
 from ..functions.shares import share
 from ..operators.filters import filter_day_range
 from ..operators.totals import (
@@ -49,10 +50,10 @@ def dashboard(daily: DataFrame, start: str | dt.date, end: str | dt.date, provid
 def dashboard_from_totals(totals: DataFrame) -> DataFrame:
     """The dashboard columns from one zero-filled row of the five measures per provider."""
     out = add_market_totals(totals)
-    for measure, share_col in _SHARES:
-        out = out.withColumn(share_col, share(F.col(measure), F.col(f"market_{measure}")))
-        out = add_share_label(out, measure, share_col, f"{share_col}_label")
-    return out.select(*DASHBOARD_COLUMNS)
+    shares = [share(F.col(m), F.col(f"market_{m}")).alias(s) for m, s in _SHARES]
+    labelled = out.select(*out.columns, *shares)
+    labels = [share_label(F.col(m), F.col(s)).alias(f"{s}_label") for m, s in _SHARES]
+    return labelled.select(*labelled.columns, *labels).select(*DASHBOARD_COLUMNS)
 
 
 def dashboard_default(daily: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:

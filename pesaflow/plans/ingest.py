@@ -56,7 +56,7 @@ class Ingested:
 
 def ingest_daily_frame(raw: DataFrame) -> Ingested:
     """Split raw daily summary rows into canonical rows and quarantine."""
-    typed = raw.withColumn("provider", provider_of_source("source")).withColumn("day", day_from_tdate("tdate"))
+    typed = raw.select(*raw.columns, provider_of_source("source").alias("provider"), day_from_tdate("tdate").alias("day"))
     rows = typed.where(F.col("day").isNotNull()).select(*DAILY_COLUMNS)
     quarantine = typed.where(F.col("day").isNull()).select(*raw.columns, "provider")
     return Ingested(rows, quarantine)
@@ -85,7 +85,8 @@ def daily_rows_for_period(spark: SparkSession, path: str | list[str], start, end
 
 def ingest_transactions_frame(union: DataFrame) -> Ingested:
     """Split provider-tagged normalized feed rows into canonical rows and quarantine."""
-    typed = union.withColumn("ts", ts_from_transaction_date("transaction_date")).withColumn("day", F.to_date("ts"))
+    ts = ts_from_transaction_date("transaction_date")
+    typed = union.select(*union.columns, ts.alias("ts"), F.to_date(ts).alias("day"))
     rows = typed.where(F.col("ts").isNotNull()).select(*TXN_COLUMNS)
     quarantine = typed.where(F.col("ts").isNull()).select(*union.columns)
     return Ingested(rows, quarantine)

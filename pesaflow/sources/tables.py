@@ -42,7 +42,8 @@ def read_checked(spark: SparkSession, path: str | list[str], schema: StructType)
     raises ``SchemaMismatch`` instead of yielding a column of NULLs.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    found = {f.name: f.dataType for f in spark.read.parquet(*paths).schema.fields}
+    files = spark.read.parquet(*paths)
+    found = {f.name: f.dataType for f in files.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in found:
@@ -51,7 +52,7 @@ def read_checked(spark: SparkSession, path: str | list[str], schema: StructType)
             problems.append(f"{field.name} is {found[field.name].simpleString()}, expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{', '.join(paths)}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(*paths)
+    return files.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def provider_of_source(source: str | Column) -> Column:
