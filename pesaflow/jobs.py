@@ -24,6 +24,7 @@ from .operators import staff as staff_ops
 from .operators.ordering import order_by_provider as _order_by_provider
 from .plans import catalogue as catalogue_plan
 from .plans import dashboard as dash
+from .plans import daily_summary
 from .plans import ingest
 from .plans import reports as report_plan
 from .plans import search as search_plan
@@ -229,6 +230,12 @@ def load_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.counts
 
 
+def daily_summary_from_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summaries rebuilt from the feeds, typed through the operation catalogue."""
+    txns = ingest.ingest_transactions(spark, _tables(tables_dir)).rows
+    return daily_summary.daily_summary_from_transactions(txns, operation_catalogue(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup side may have to be broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only after counting it; beyond ``max_rows`` the join shuffles.
+
+    The count is one cheap job over the (small, usually pre-aggregated) lookup
+    side and makes the broadcast size a checked bound rather than a guess.
+    """
+    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
