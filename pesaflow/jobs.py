@@ -449,6 +449,12 @@ def export_type_report(spark: SparkSession, tables_dir: str, start: Day = START,
     return _export(spark, rows, csv_sink.export_type_report, csv_sink.TYPE_REPORT_HEADER, "type_report")
 
 
+def export_transactions(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
+    """Write an all-provider search result as CSV; return the file read back as text."""
+    rows = search_plan.search_transactions(spark, _tables(tables_dir), "All", "", start, end)
+    return _export(spark, rows, csv_sink.export_transactions, csv_sink.TRANSACTIONS_HEADER, "transactions")
+
+
 def export_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the operation catalogue as CSV; return the file read back as text."""
     rows = operation_catalogue(spark, tables_dir)
@@ -529,7 +535,7 @@ def incremental_ingest_transactions(spark: SparkSession, tables_dir: str) -> Dat
 # ---------------------------------------------------------------- staff batches
 
 
-def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> DataFrame:
+def _run_staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> staff_store.StaffVersion:
     tables = _tables(tables_dir)
     store = new_run_dir(spark, name)
     requests = src.read_staff_requests(spark, tables.path("staff_requests"))
@@ -542,6 +548,11 @@ def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> Da
         actions,
         (tables.path("staffs"), tables.path("staff_logins")),
     )
+    return version
+
+
+def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> DataFrame:
+    version = _run_staff_batch(spark, tables_dir, actions, name)
     return spark.read.parquet(version.staffs).select(*STAFF_COLUMNS)
 
 
@@ -558,3 +569,11 @@ def staff_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staff_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the pending edits only; return the published staff table."""
     return _staff_batch(spark, tables_dir, ("edit",), "staff_update")
+
+
+def staff_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every pending staff request; return each request's outcome and reason."""
+    version = _run_staff_batch(spark, tables_dir, None, "staff_request_outcomes")
+    return spark.read.parquet(version.outcomes).select(
+        "request_id", "submitted_at", "action", "old_username", "username", "outcome"
+    )
