@@ -87,6 +87,6 @@ def transactions_by_msisdn(
     rows = transactions_in_period(txns, start, end, whole_end_day)
     if digits is None:
         return rows
-    sender_hit = F.coalesce(F.col("sender").contains(digits), F.lit(False))
-    recipient_hit = F.coalesce(F.col("recipient").contains(digits), F.lit(False))
-    return rows.where(sender_hit | recipient_hit)
+    # In a filter, NULL OR TRUE is TRUE and NULL alone drops the row, so a NULL
+    # side neither hides nor fakes a match; the plain form reaches the scan.
+    return rows.where(F.col("sender").contains(digits) | F.col("recipient").contains(digits))
