@@ -431,9 +431,9 @@ def midnight_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 
-def _export(spark: SparkSession, rows: DataFrame, writer, header, name: str) -> DataFrame:
+def _export(spark: SparkSession, rows: DataFrame, writer, header, name: str, single_file: bool = True) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/{name}.csv"
-    writer(rows, path, single_file=True)
+    writer(rows, path, single_file=single_file)
     return csv_sink.read_export(spark, path, header)
 
 
@@ -452,7 +452,7 @@ def export_type_report(spark: SparkSession, tables_dir: str, start: Day = START,
 def export_transactions(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Write an all-provider search result as CSV; return the file read back as text."""
     rows = search_plan.search_transactions(spark, _tables(tables_dir), "All", "", start, end)
-    return _export(spark, rows, csv_sink.export_transactions, csv_sink.TRANSACTIONS_HEADER, "transactions")
+    return _export(spark, rows, csv_sink.export_transactions, csv_sink.TRANSACTIONS_HEADER, "transactions", False)
 
 
 def export_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:

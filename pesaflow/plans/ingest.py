@@ -29,6 +29,7 @@ from ..sources.tables import (
     read_daily_reports,
 )
 from ..session import new_run_dir
+from ..storage import save
 
 log = logging.getLogger(__name__)
 
@@ -112,13 +113,7 @@ def write_daily(rows: DataFrame, path: str) -> None:
     so files carry tight day ranges for row-group pruning and a hot provider
     spreads over many tasks.
     """
-    (
-        rows.repartitionByRange("provider", "day")
-        .sortWithinPartitions("provider", "day")
-        .write.mode("overwrite")
-        .partitionBy("provider")
-        .parquet(path)
-    )
+    save(rows.repartitionByRange("provider", "day").sortWithinPartitions("provider", "day").write.partitionBy("provider"), path)
 
 
 def write_transactions(rows: DataFrame, path: str) -> None:
@@ -129,17 +124,12 @@ def write_transactions(rows: DataFrame, path: str) -> None:
     search skips files and row groups by their min/max statistics. The file
     count follows the shuffle partitioning, not the number of days.
     """
-    (
-        rows.repartitionByRange("provider", "transaction_date")
-        .sortWithinPartitions("provider", "transaction_date")
-        .write.mode("overwrite")
-        .partitionBy("provider")
-        .parquet(path)
-    )
+    clustered = rows.repartitionByRange("provider", "transaction_date").sortWithinPartitions("provider", "transaction_date")
+    save(clustered.write.partitionBy("provider"), path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").parquet(path)
+    save(rows.write, path)
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:

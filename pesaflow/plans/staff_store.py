@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..frames import literal_frame
 from ..schemas import STAFF_COLUMNS
+from ..storage import save
 from .staff_requests import apply_staff_requests
 
 log = logging.getLogger(__name__)
@@ -90,9 +91,9 @@ def run_staff_batch(
         return cur
     batch = apply_staff_requests(staffs, logins, pending)
     folder = f"{store.rstrip('/')}/v-{uuid.uuid4().hex}"
-    batch.staffs.write.mode("overwrite").parquet(f"{folder}/staffs")
-    batch.logins.write.mode("overwrite").parquet(f"{folder}/staff_logins")
-    batch.outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
+    save(batch.staffs.write, f"{folder}/staffs")
+    save(batch.logins.write, f"{folder}/staff_logins")
+    save(batch.outcomes.write, f"{folder}/outcomes")
     summary = spark.read.parquet(f"{folder}/outcomes").groupBy("outcome").count().collect()
     for row in summary:
         log.info("staff requests %s: %d", row["outcome"], row["count"])

@@ -3,7 +3,8 @@
 A streaming aggregate keeps one running total per provider in the state store
 (at most one key per provider, however long it runs). After each micro-batch
 the complete totals are turned into the six dashboard rows and published as a
-snapshot folder named by batch id; a replayed batch rewrites the same folder.
+snapshot folder named by batch id and write attempt; a batch replayed after a
+restart adds a second, identical attempt, and readers take the first.
 The checkpoint makes a restarted job resume where it stopped. No watermark is
 set, so batches arriving late for days inside the period are always counted.
 """
@@ -11,6 +12,7 @@ set, so batches arriving late for days inside the period are always counted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from ..operators.filters import filter_day_range
 from ..operators.totals import MEASURES, fill_missing_providers, measure_columns
 from ..plans.dashboard import DASHBOARD_COLUMNS, dashboard_from_totals
 from ..plans.ingest import ingest_daily_frame
+from ..storage import save
 from .ingest import daily_stream
 
 
@@ -47,7 +50,7 @@ def start_live_dashboard(
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         board = dashboard_from_totals(fill_missing_providers(totals, MEASURES))
-        board.coalesce(1).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:012d}")
+        save(board.coalesce(1).write, f"{snapshots}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex}")
 
     writer = (
         running.writeStream.outputMode("complete")
@@ -60,10 +63,8 @@ def start_live_dashboard(
 
 def read_live_dashboard(spark: SparkSession, out: str) -> DataFrame:
     """The most recently published dashboard snapshot."""
-    snapshots = _snapshots(out)
-    latest = (
-        spark.read.parquet(snapshots)
-        .select(F.max("batch").alias("b"))
-        .first()["b"]
-    )
-    return spark.read.parquet(f"{snapshots}/batch={latest:012d}").select(*DASHBOARD_COLUMNS)
+    published = spark.read.parquet(_snapshots(out))
+    latest = published.agg(F.max("batch")).first()[0]
+    batch = published.where(F.col("batch") == latest)
+    first_attempt = batch.agg(F.min("attempt")).first()[0]
+    return batch.where(F.col("attempt") == first_attempt).select(*DASHBOARD_COLUMNS)
