@@ -13,6 +13,7 @@ D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
 
 def test_summary_matches_brute_force(spark):
+    # Made-up feed rows and catalogue for the test.
     txns = [
         ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), D1),
         ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), D1),

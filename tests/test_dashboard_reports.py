@@ -18,6 +18,7 @@ from pesaflow.plans.reports import reports
 
 from .conftest import daily_frame
 
+# Made-up daily summary rows for the test.
 ROWS = [
     ("Airtel", "20240101", "Deposit", "IN", 10, "1000.00", None),
     ("Airtel", "20240102", "Deposit", "IN", 5, "125.00", None),

@@ -11,7 +11,8 @@ from pesaflow.plans.search import display_search, search_transactions
 from pesaflow.schemas import feed_schema
 from pesaflow.sources.tables import TableFolder
 
-# provider, id, transaction_date, sender, recipient, amount, product
+# Made-up transactions and phone numbers for the test:
+# provider, id, transaction_date, sender, recipient, amount, product.
 ROWS = [
     ("Airtel", "t1", 20240101000000, "255700000001", "255700000002", "100.00", "Send"),
     ("Airtel", "t2", 20231231235959, "255700000001", "255700000002", "100.00", "Send"),

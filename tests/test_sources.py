@@ -37,6 +37,7 @@ def test_union_keeps_repeats_and_shared_ids(spark, small_tables):
 
 
 def test_jdbc_options_split_reads_and_keep_credentials_out():
+    # Made-up connection details and credentials for the test.
     opts = jdbc_options("jdbc:postgresql://db/x", "staffs", user="u", password="p", partition_column="id", lower_bound=1, upper_bound=100, num_partitions=8)
     assert opts["dbtable"] == "staffs" and opts["numPartitions"] == "8" and opts["partitionColumn"] == "id"
     assert opts["user"] == "u" and opts["password"] == "p"
