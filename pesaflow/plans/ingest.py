@@ -232,6 +232,27 @@ def load_all_sources(spark: SparkSession, tables: TableFolder, warehouse: str) -
     return LoadResult(version=version, counts=counts, **paths)
 
 
+@dataclass(frozen=True)
+class Published:
+    """The canonical tables of the latest published load."""
+
+    daily: DataFrame
+    transactions: DataFrame
+
+
+def read_published(spark: SparkSession, warehouse: str) -> Published:
+    """Both canonical tables of the latest version ``load_all_sources`` published.
+
+    Both come from the same version, so a reader never mixes two loads. Filters
+    on ``provider`` prune provider folders; day and time filters skip files and
+    row groups, which the load clustered by time.
+    """
+    version = published_version(spark, warehouse)
+    if version is None:
+        raise FileNotFoundError(f"nothing published in {warehouse}")
+    return Published(read_daily_table(spark, f"{version}/daily"), read_transactions_table(spark, f"{version}/transactions"))
+
+
 def load_counts(
     spark: SparkSession,
     daily_read: DataFrame,
