@@ -247,13 +247,17 @@ def reports(
     start: Day = START,
     end: Day = END,
 ) -> DataFrame:
-    """Both labelled reports for a provider choice, type choice and period."""
-    return report_plan.reports(daily_rows(spark, tables_dir, start, end), providers, operation_type, start, end).rows
+    """Both labelled reports for a provider choice, type choice and period; logs each report's record count."""
+    result = report_plan.reports(daily_rows(spark, tables_dir, start, end), providers, operation_type, start, end)
+    result.log_record_counts()
+    return result.rows
 
 
 def reports_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
-    """Both reports, all types and providers, for the week ending on ``as_of``."""
-    return report_plan.reports_default(daily_rows(spark, tables_dir), as_of).rows
+    """Both reports, all types and providers, for the week ending on ``as_of``; logs record counts."""
+    result = report_plan.reports_default(daily_rows(spark, tables_dir), as_of)
+    result.log_record_counts()
+    return result.rows
 
 
 def reports_for_provider_list(

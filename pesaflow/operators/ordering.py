@@ -4,12 +4,14 @@
 all rows to one task. It range-partitions the rows on the full sort key (plus a
 per-row tie-breaker, so even millions of identical rows spread over many
 tasks), fixes that partitioning with a checkpoint, counts rows per partition
-and adds each partition's running offset. The offsets table has one row per
-partition, so broadcasting it is bounded by the partition count, not the data.
+and adds each partition's running offset. Only the per-partition counts reach
+the driver (one number per partition, however large the data), and the
+offsets go back as one array literal.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from ..session import shared_root
 
+log = logging.getLogger(__name__)
+
 
 def provider_rank(sequence: Sequence[str], provider: str | Column = "provider") -> Column:
     """1-based position of the provider in ``sequence`` (0 if absent), as INT."""
@@ -30,8 +34,8 @@ def order_by_provider(rows: DataFrame, sequence: Sequence[str], *then: Column |
     return ranked.orderBy(F.col("provider_rank"), *then)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], sn: str = "sn") -> DataFrame:
-    """Add a 1..N serial number column following ``order`` over the whole result.
+def number_rows_counted(rows: DataFrame, order: Sequence[Column | str], sn: str = "sn") -> tuple[DataFrame, int]:
+    """Add a 1..N serial number column following ``order``; also return N.
 
     Ties get consecutive numbers in an unspecified order. The rows are
     materialized once in the session's checkpoint folder so that the count and
@@ -40,16 +44,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], sn: str = "sn")
     shared_root(rows.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     tie = "__pf_tie"
-    part, pos, offset, n = "__pf_part", "__pf_pos", "__pf_offset", "__pf_count"
     ordered = rows.withColumn(tie, F.monotonically_increasing_id()).orderBy(*keys, F.col(tie))
     fixed = ordered.drop(tie).checkpoint(eager=True)
-    positioned = fixed.withColumn(part, F.spark_partition_id()).withColumn(pos, F.monotonically_increasing_id())
-    counts = positioned.groupBy(part).agg(F.count(F.lit(1)).alias(n))
-    running = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, F.coalesce(F.sum(n).over(running), F.lit(0)).alias(offset))
-    numbered = positioned.join(F.broadcast(offsets), part)
-    in_part = F.col(pos) - F.shiftleft(F.col(part).cast("bigint"), 33)
-    return numbered.withColumn(sn, F.col(offset) + in_part + F.lit(1)).drop(part, pos, offset)
+    sizes = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    offsets, total = [], 0
+    for p in range(fixed.rdd.getNumPartitions()):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    part = F.spark_partition_id()
+    in_part = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), part + 1)
+    log.info("numbered %d rows over %d partitions", total, len(offsets))
+    return fixed.withColumn(sn, offset + in_part + F.lit(1)), total
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], sn: str = "sn") -> DataFrame:
+    """Add a 1..N serial number column following ``order`` over the whole result."""
+    return number_rows_counted(rows, order, sn)[0]
 
 
 def running_counts_by_key(

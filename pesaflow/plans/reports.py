@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from .. import periods
 from ..operators.filters import filter_day_range, filter_provider
 from ..operators.reports import add_magnitude_labels, report_by_operation, type_report_from_operation_report
 
+log = logging.getLogger(__name__)
+
 REPORT_COLUMNS = (
     "report",
     "provider",
@@ -52,6 +55,13 @@ class Reports:
             ).alias("r")
         ).select("r.report", "r.records")
 
+    def log_record_counts(self) -> dict[str, int]:
+        """Compute and log the number of rows of each report (two numbers reach the driver)."""
+        counts = {r["report"]: r["records"] for r in self.record_counts().collect()}
+        for report, records in counts.items():
+            log.info("%s report: %d records", report, records)
+        return counts
+
 
 def reports(
     daily: DataFrame,
