@@ -23,7 +23,12 @@ from .. import providers as reg
 from ..frames import literal_frame
 from ..sources.tables import normalize_transactions, read_checked
 from ..schemas import feed_schema
-from .ingest import TXN_COLUMNS, ingest_transactions_frame, write_quarantine, write_transactions
+from .ingest import (
+    ingest_transactions_frame,
+    read_transactions_quarantine,
+    read_transactions_table,
+    write_ingested_transactions,
+)
 
 _LOG_SCHEMA = "run_id string, provider string, file string"
 _LOG_FIELDS = [("run_id", "string"), ("provider", "string"), ("file", "string")]
@@ -79,8 +84,7 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
         normalized = normalize_transactions(feed, label)
         parts.append(normalized.select(F.lit(label).alias("provider"), *normalized.columns))
     ingested = ingest_transactions_frame(reduce(DataFrame.unionByName, parts))
-    write_transactions(ingested.rows, _run_path(warehouse, run_id, "table"))
-    write_quarantine(ingested.quarantine, _run_path(warehouse, run_id, "quarantine"))
+    write_ingested_transactions(ingested, _run_path(warehouse, run_id, "load"))
     entries = [(run_id, label, f) for label, files in new.items() for f in files]
     literal_frame(spark, _LOG_FIELDS, entries).coalesce(1).write.mode("append").json(_log_path(warehouse))
     return IncrementalRun(run_id, len(entries))
@@ -95,8 +99,8 @@ def read_incremental_table(spark: SparkSession, warehouse: str, part: str = "tab
     runs = _committed_runs(spark, warehouse)
     if not runs:
         return None
-    frames = [spark.read.parquet(_run_path(warehouse, r, part)) for r in runs]
-    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if part == "table":
-        out = out.withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
-    return out
+        frames = [read_transactions_table(spark, f"{_run_path(warehouse, r, 'load')}/status=loaded") for r in runs]
+    else:
+        frames = [read_transactions_quarantine(spark, f"{_run_path(warehouse, r, 'load')}/status=quarantined") for r in runs]
+    return reduce(DataFrame.unionByName, frames)

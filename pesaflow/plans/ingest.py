@@ -15,8 +15,10 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import periods
 from .. import providers as reg
@@ -28,6 +30,7 @@ from ..sources.tables import (
     provider_transactions,
     read_daily_reports,
 )
+from ..schemas import TRANSACTIONS
 from ..session import new_run_dir
 from ..storage import save
 
@@ -49,10 +52,15 @@ TXN_COLUMNS = (
 
 @dataclass(frozen=True)
 class Ingested:
-    """Canonical rows and the rows set aside, from the same input."""
+    """Canonical rows and the rows set aside, from the same input.
+
+    ``typed`` is every input row with its canonical columns and a ``loaded``
+    flag, for writers that store both in one pass.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    typed: DataFrame | None = None
 
 
 def ingest_daily_frame(raw: DataFrame) -> Ingested:
@@ -90,7 +98,8 @@ def ingest_transactions_frame(union: DataFrame) -> Ingested:
     typed = union.select(*union.columns, ts.alias("ts"), F.to_date(ts).alias("day"))
     rows = typed.where(F.col("ts").isNotNull()).select(*TXN_COLUMNS)
     quarantine = typed.where(F.col("ts").isNull()).select(*union.columns)
-    return Ingested(rows, quarantine)
+    flagged = typed.select(*TXN_COLUMNS, F.col("ts").isNotNull().alias("loaded"))
+    return Ingested(rows, quarantine, flagged)
 
 
 def ingest_transactions(
@@ -106,38 +115,63 @@ def ingest_transactions(
     return ingest_transactions_frame(reduce(DataFrame.unionByName, parts))
 
 
-def write_daily(rows: DataFrame, path: str) -> None:
-    """Write canonical daily rows in one folder per provider, clustered by day.
+def _clustered(rows: DataFrame, *sort: str) -> DataFrame:
+    """Rows grouped by provider and day into files of the target size, sorted inside.
 
-    Range partitioning on (provider, day) gives each task a contiguous slice,
-    so files carry tight day ranges for row-group pruning and a hot provider
-    spreads over many tasks.
+    The rebalance hint hash-partitions on (provider, day) and lets adaptive
+    execution split a hot provider-day over several tasks and merge thin ones,
+    without a sampling pass; files then carry narrow day ranges, so period
+    filters skip files and row groups by their statistics.
     """
-    save(rows.repartitionByRange("provider", "day").sortWithinPartitions("provider", "day").write.partitionBy("provider"), path)
+    return rows.hint("rebalance", "provider", "day").sortWithinPartitions(*sort)
 
 
-def write_transactions(rows: DataFrame, path: str) -> None:
-    """Write canonical transactions in one folder per provider, clustered by time.
-
-    Range partitioning on (provider, transaction_date) splits a hot provider
-    over many tasks and gives every file a narrow time range, so a period
-    search skips files and row groups by their min/max statistics. The file
-    count follows the shuffle partitioning, not the number of days.
-    """
-    clustered = rows.repartitionByRange("provider", "transaction_date").sortWithinPartitions("provider", "transaction_date")
-    save(clustered.write.partitionBy("provider"), path)
+def write_daily(rows: DataFrame, path: str) -> None:
+    """Write canonical daily rows in one folder per provider, clustered by day."""
+    save(_clustered(rows, "provider", "day").write.partitionBy("provider"), path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
     save(rows.write, path)
 
 
+TXN_QUARANTINE_COLUMNS = ("provider", "transaction_id", "transaction_date", "sender", "recipient", "amount", "products_brand")
+
+
+def write_ingested_transactions(ingested: Ingested, path: str) -> tuple[str, str]:
+    """Write canonical transactions and quarantine in one pass over the input.
+
+    Rows land in ``<path>/status=loaded`` (canonical table) and
+    ``<path>/status=quarantined``, each with one folder per provider. Returns
+    both folders.
+    """
+    status = F.when(F.col("loaded"), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status")
+    rows = ingested.typed.select(*TXN_COLUMNS, status)
+    save(_clustered(rows, "status", "provider", "transaction_date").write.partitionBy("status", "provider"), path)
+    return f"{path}/status=loaded", f"{path}/status=quarantined"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet folder that a partitioned writer leaves out when it has no rows."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    return literal_frame(spark, [(f.name, f.dataType.simpleString()) for f in schema.fields], [])
+
+
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("day", F.col("day").cast("date")).select(*DAILY_COLUMNS)
 
 
 def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
+    table = read_or_empty(spark, path, TRANSACTIONS)
+    return table.withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
+
+
+def read_transactions_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, TRANSACTIONS).select(*TXN_QUARANTINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- publishing
@@ -195,16 +229,10 @@ def load_all_sources(spark: SparkSession, tables: TableFolder, warehouse: str) -
     version = f"{warehouse.rstrip('/')}/v-{uuid.uuid4().hex}"
     daily = ingest_daily(spark, tables.path("daily_reports"))
     txns = ingest_transactions(spark, tables)
-    paths = {
-        "daily": f"{version}/daily",
-        "daily_quarantine": f"{version}/daily_quarantine",
-        "transactions": f"{version}/transactions",
-        "transactions_quarantine": f"{version}/transactions_quarantine",
-    }
+    paths = version_paths(version)
     write_daily(daily.rows, paths["daily"])
     write_quarantine(daily.quarantine, paths["daily_quarantine"])
-    write_transactions(txns.rows, paths["transactions"])
-    write_quarantine(txns.quarantine, paths["transactions_quarantine"])
+    write_ingested_transactions(txns, f"{version}/transaction_load")
 
     read_daily_rows = read_daily_reports(spark, tables.path("daily_reports")).select(
         provider_of_source("source").alias("provider")
@@ -222,8 +250,8 @@ def load_all_sources(spark: SparkSession, tables: TableFolder, warehouse: str) -
         spark.read.parquet(paths["daily"]),
         spark.read.parquet(paths["daily_quarantine"]),
         read_txn_rows,
-        spark.read.parquet(paths["transactions"]),
-        spark.read.parquet(paths["transactions_quarantine"]),
+        read_transactions_table(spark, paths["transactions"]),
+        read_transactions_quarantine(spark, paths["transactions_quarantine"]),
     ).cache()
     bad = counts.where(F.col("rows_read") != F.col("rows_loaded") + F.col("rows_quarantined")).count()
     if bad:
@@ -232,6 +260,16 @@ def load_all_sources(spark: SparkSession, tables: TableFolder, warehouse: str) -
     return LoadResult(version=version, counts=counts, **paths)
 
 
+def version_paths(version: str) -> dict[str, str]:
+    """Folders of the four tables inside one load version."""
+    return {
+        "daily": f"{version}/daily",
+        "daily_quarantine": f"{version}/daily_quarantine",
+        "transactions": f"{version}/transaction_load/status=loaded",
+        "transactions_quarantine": f"{version}/transaction_load/status=quarantined",
+    }
+
+
 @dataclass(frozen=True)
 class Published:
     """The canonical tables of the latest published load."""
@@ -250,7 +288,8 @@ def read_published(spark: SparkSession, warehouse: str) -> Published:
     version = published_version(spark, warehouse)
     if version is None:
         raise FileNotFoundError(f"nothing published in {warehouse}")
-    return Published(read_daily_table(spark, f"{version}/daily"), read_transactions_table(spark, f"{version}/transactions"))
+    paths = version_paths(version)
+    return Published(read_daily_table(spark, paths["daily"]), read_transactions_table(spark, paths["transactions"]))
 
 
 def load_counts(
@@ -310,9 +349,7 @@ def run_ingest_daily(spark: SparkSession, tables: TableFolder, out_dir: str | No
 def run_ingest_transactions(spark: SparkSession, tables: TableFolder, out_dir: str | None = None) -> tuple[str, str, int]:
     """Write the canonical transaction table and its quarantine; return both paths and the quarantined count."""
     out = out_dir or new_run_dir(spark, "ingest_transactions")
-    ingested = ingest_transactions(spark, tables)
-    write_transactions(ingested.rows, f"{out}/transactions")
-    write_quarantine(ingested.quarantine, f"{out}/transactions_quarantine")
-    quarantined = spark.read.parquet(f"{out}/transactions_quarantine").count()
+    loaded, aside = write_ingested_transactions(ingest_transactions(spark, tables), f"{out}/transactions")
+    quarantined = read_transactions_quarantine(spark, aside).count()
     log.info("transactions: %d rows quarantined for an invalid time", quarantined)
-    return f"{out}/transactions", f"{out}/transactions_quarantine", quarantined
+    return loaded, aside, quarantined
