@@ -117,9 +117,20 @@ def _events(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _resolve_renames(events: DataFrame, initial: DataFrame) -> DataFrame:
     """Outcome of every rename: (request_id, applied, occ_old, occ_new)."""
+    spark = events.sparkSession
+    no_decisions = literal_frame(
+        spark,
+        [("request_id", "bigint"), ("applied", "boolean"), ("occ_old", "boolean"), ("occ_new", "boolean")],
+        [],
+    )
     is_rename = F.col("role").isin("OUT", "IN")
+    rename_events = events.where(is_rename)
+    if rename_events.isEmpty():
+        return no_decisions
+    # Only usernames that some rename touches need the scan.
+    involved = events.join(rename_events.select("key").distinct(), "key", "left_semi")
     scanned = running_counts_by_key(
-        events,
+        involved,
         "key",
         list(_ORDER),
         {"regs_before": F.col("role") == "REG", "renames_before": is_rename},
@@ -129,7 +140,6 @@ def _resolve_renames(events: DataFrame, initial: DataFrame) -> DataFrame:
         "key",
         (F.col("renames_before") + 1).alias("renames_before"),
         F.col("request_id").alias("prev_id"),
-        F.col("role").alias("prev_role"),
         F.col("regs_before").alias("prev_regs"),
     )
     static = (
@@ -140,18 +150,16 @@ def _resolve_renames(events: DataFrame, initial: DataFrame) -> DataFrame:
             "request_id",
             "role",
             "prev_id",
-            "prev_role",
             (F.col("regs_before") > F.coalesce(F.col("prev_regs"), F.lit(0))).alias("has_reg"),
             F.coalesce(F.col("initial"), F.lit(False)).alias("initial"),
         )
         .checkpoint(eager=True)
     )
-    # resolved: (key, request_id, occ_after) for rename events already decided.
-    spark = events.sparkSession
-    resolved = literal_frame(spark, [("key", "string"), ("request_id", "bigint"), ("occ_after", "boolean")], [])
-    decisions = literal_frame(
+    # resolved: rename events already decided, with the state of their username after them.
+    resolved = literal_frame(
         spark,
-        [("request_id", "bigint"), ("applied", "boolean"), ("occ_old", "boolean"), ("occ_new", "boolean")],
+        [("key", "string"), ("request_id", "bigint"), ("role", "string"), ("occ_before", "boolean"),
+         ("applied", "boolean"), ("occ_after", "boolean")],
         [],
     )
     pending = static
@@ -159,38 +167,47 @@ def _resolve_renames(events: DataFrame, initial: DataFrame) -> DataFrame:
     rounds = 0
     while remaining:
         rounds += 1
-        known = resolved.select(F.col("key"), F.col("request_id").alias("prev_id"), F.col("occ_after").alias("prev_after"))
-        looked = pending.join(known, ["key", "prev_id"], "left")
-        ready_event = F.col("prev_id").isNull() | F.col("prev_after").isNotNull()
-        looked = looked.withColumn("ready", ready_event).withColumn(
-            "occ_before",
-            F.col("has_reg")
-            | F.when(F.col("prev_id").isNull(), F.col("initial")).otherwise(F.coalesce(F.col("prev_after"), F.lit(False))),
-        )
-        per_request = looked.groupBy("request_id").agg(
-            F.min(F.col("ready").cast("int")).alias("ready"),
-            F.max(F.when(F.col("role") == "OUT", F.col("occ_before"))).alias("occ_old"),
-            F.max(F.when(F.col("role") == "IN", F.col("occ_before"))).alias("occ_new"),
+        known = resolved.select("key", F.col("request_id").alias("prev_id"), F.col("occ_after").alias("prev_after"))
+        looked = pending.join(known, ["key", "prev_id"], "left").select(
+            "key",
+            "request_id",
+            "role",
+            (F.col("prev_id").isNull() | F.col("prev_after").isNotNull()).alias("ready"),
+            (
+                F.col("has_reg")
+                | F.when(F.col("prev_id").isNull(), F.col("initial")).otherwise(F.coalesce(F.col("prev_after"), F.lit(False)))
+            ).alias("occ_before"),
         )
         decided = (
-            per_request.where(F.col("ready") == 1)
-            .select("request_id", (F.col("occ_old") & ~F.col("occ_new")).alias("applied"), "occ_old", "occ_new")
-            .checkpoint(eager=True)
+            looked.groupBy("request_id")
+            .agg(
+                F.min(F.col("ready").cast("int")).alias("ready"),
+                F.max(F.when(F.col("role") == "OUT", F.col("occ_before"))).alias("occ_old"),
+                F.max(F.when(F.col("role") == "IN", F.col("occ_before"))).alias("occ_new"),
+            )
+            .where(F.col("ready") == 1)
+            .select("request_id", (F.col("occ_old") & ~F.col("occ_new")).alias("applied"))
         )
-        n_decided = decided.count()
-        if n_decided == 0:
-            raise RuntimeError("rename resolution made no progress")
         newly = looked.join(decided, "request_id").select(
             "key",
             "request_id",
+            "role",
+            "occ_before",
+            "applied",
             F.when(F.col("applied"), F.col("role") == "IN").otherwise(F.col("occ_before")).alias("occ_after"),
         )
         resolved = resolved.unionByName(newly).checkpoint(eager=True)
-        decisions = decisions.unionByName(decided).checkpoint(eager=True)
-        pending = pending.join(decided.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
-        remaining = pending.count()
+        pending = pending.join(resolved.select("key", "request_id"), ["key", "request_id"], "left_anti").checkpoint(eager=True)
+        left = pending.count()
+        if left == remaining:
+            raise RuntimeError("rename resolution made no progress")
+        remaining = left
     log.info("staff renames resolved in %d rounds", rounds)
-    return decisions
+    return resolved.groupBy("request_id").agg(
+        F.max(F.col("applied")).alias("applied"),
+        F.max(F.when(F.col("role") == "OUT", F.col("occ_before"))).alias("occ_old"),
+        F.max(F.when(F.col("role") == "IN", F.col("occ_before"))).alias("occ_new"),
+    )
 
 
 def apply_staff_requests(staffs: DataFrame, logins: DataFrame, requests: DataFrame) -> StaffBatch:
@@ -224,7 +241,6 @@ def apply_staff_requests(staffs: DataFrame, logins: DataFrame, requests: DataFra
             F.when(F.col("seg") == 0, F.coalesce(F.col("initial"), F.lit(False))).otherwise(F.col("start_occ")).alias("start_occ"),
             "first_reg",
         )
-        .checkpoint(eager=True)
     )
     per_event = segs.join(segments, ["key", "seg"])
     first_t, first_id = F.col("first_reg.submitted_at"), F.col("first_reg.request_id")
