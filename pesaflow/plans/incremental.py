@@ -1,11 +1,11 @@
 """Scheduled batch load that only takes feed files not loaded before.
 
 State lives next to the table: each run writes its rows and quarantine into a
-run folder of its own, then commits by appending the list of files it loaded
-to the ``_loaded_files`` log in a single-file write. Readers only read run
-folders named in the log, so a run stopped before its commit leaves nothing
-visible and its files are simply taken again by the next run. A run that finds
-no new files writes nothing.
+``run_id=`` partition of its own, then commits by appending the list of files
+it loaded to the ``_loaded_files`` log in a single-file write. Readers keep
+only runs named in the log (a partition filter), so a run stopped before its
+commit leaves nothing visible and its files are simply taken again by the next
+run. A run that finds no new files writes nothing.
 """
 
 from __future__ import annotations
@@ -23,12 +23,7 @@ from .. import providers as reg
 from ..frames import literal_frame
 from ..sources.tables import normalize_transactions, read_checked
 from ..schemas import feed_schema
-from .ingest import (
-    ingest_transactions_frame,
-    read_transactions_quarantine,
-    read_transactions_table,
-    write_ingested_transactions,
-)
+from .ingest import TXN_COLUMNS, TXN_QUARANTINE_COLUMNS, ingest_transactions_frame, write_ingested_transactions
 
 _LOG_SCHEMA = "run_id string, provider string, file string"
 _LOG_FIELDS = [("run_id", "string"), ("provider", "string"), ("file", "string")]
@@ -44,8 +39,12 @@ def _log_path(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/_loaded_files"
 
 
-def _run_path(warehouse: str, run_id: str, part: str) -> str:
-    return f"{warehouse.rstrip('/')}/runs/{run_id}/{part}"
+def _table_root(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/transactions"
+
+
+def _run_path(warehouse: str, run_id: str) -> str:
+    return f"{_table_root(warehouse)}/run_id={run_id}"
 
 
 def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -68,23 +67,31 @@ def _list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: str) -> IncrementalRun:
-    """Load the feed files under ``sources`` (provider label to folder or glob) not loaded yet."""
-    done = {r["file"] for r in loaded_files(spark, warehouse).select("file").collect()}
+    """Load the feed files under ``sources`` (provider label to folder or glob) not loaded yet.
+
+    The listing is compared with the log in Spark, so only the names of new
+    files reach the driver, not the whole history.
+    """
+    listed = [(label, f) for label, path in sources.items() for f in _list_files(spark, path)]
+    if not listed:
+        return IncrementalRun(None, 0)
+    candidates = literal_frame(spark, [("provider", "string"), ("file", "string")], listed)
+    fresh = candidates.join(loaded_files(spark, warehouse).select("file"), "file", "left_anti").collect()
     new: dict[str, list[str]] = {}
-    for label, path in sources.items():
-        files = [f for f in _list_files(spark, path) if f not in done]
-        if files:
-            new[label] = files
+    for row in fresh:
+        new.setdefault(row["provider"], []).append(row["file"])
+    for files in new.values():
+        files.sort()
     if not new:
         return IncrementalRun(None, 0)
-    run_id = uuid.uuid4().hex
+    run_id = f"r{uuid.uuid4().hex}"
     parts = []
     for label, files in new.items():
         feed = read_checked(spark, files, feed_schema(reg.by_label(label)))
         normalized = normalize_transactions(feed, label)
         parts.append(normalized.select(F.lit(label).alias("provider"), *normalized.columns))
     ingested = ingest_transactions_frame(reduce(DataFrame.unionByName, parts))
-    write_ingested_transactions(ingested, _run_path(warehouse, run_id, "load"))
+    write_ingested_transactions(ingested, _run_path(warehouse, run_id))
     entries = [(run_id, label, f) for label, files in new.items() for f in files]
     literal_frame(spark, _LOG_FIELDS, entries).coalesce(1).write.mode("append").json(_log_path(warehouse))
     return IncrementalRun(run_id, len(entries))
@@ -99,8 +106,10 @@ def read_incremental_table(spark: SparkSession, warehouse: str, part: str = "tab
     runs = _committed_runs(spark, warehouse)
     if not runs:
         return None
+    status = "loaded" if part == "table" else "quarantined"
+    rows = spark.read.parquet(_table_root(warehouse)).where(
+        (F.col("status") == F.lit(status)) & F.col("run_id").isin(*runs)
+    )
     if part == "table":
-        frames = [read_transactions_table(spark, f"{_run_path(warehouse, r, 'load')}/status=loaded") for r in runs]
-    else:
-        frames = [read_transactions_quarantine(spark, f"{_run_path(warehouse, r, 'load')}/status=quarantined") for r in runs]
-    return reduce(DataFrame.unionByName, frames)
+        return rows.withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
+    return rows.select(*TXN_QUARANTINE_COLUMNS)
