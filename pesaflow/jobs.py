@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import periods
 from . import providers as reg
 from .functions.keys import compact_date_key, midnight_key
 from .operators import filters, quality, totals
@@ -48,15 +49,18 @@ def _tables(tables_dir: str) -> src.TableFolder:
     return src.TableFolder(tables_dir)
 
 
-def daily_rows(spark: SparkSession, tables_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+def daily_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    start: Day | None = None,
+    end: Day | None = None,
+    providers: str | Iterable[str] | None = None,
+) -> DataFrame:
     """Canonical daily rows (valid days only) straight from the source table.
 
-    With a period, the period is also pushed to the Parquet scan.
+    A period and a provider choice are also pushed to the Parquet scan.
     """
-    path = _tables(tables_dir).path("daily_reports")
-    if start is None or end is None:
-        return ingest.ingest_daily(spark, path).rows
-    return ingest.daily_rows_for_period(spark, path, start, end)
+    return ingest.daily_rows_for_period(spark, _tables(tables_dir).path("daily_reports"), start, end, providers)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -69,7 +73,8 @@ def dashboard(spark: SparkSession, tables_dir: str, start: Day = START, end: Day
 
 def dashboard_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
     """The dashboard for the day before ``as_of`` through ``as_of``."""
-    return dash.dashboard_default(daily_rows(spark, tables_dir), as_of)
+    start, end = periods.trailing(as_of, 1)
+    return dash.dashboard_default(daily_rows(spark, tables_dir, start, end), as_of)
 
 
 def dashboard_by_day(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
@@ -158,7 +163,8 @@ def filter_day_range(spark: SparkSession, tables_dir: str, start: Day = START, e
 
 def trailing_period(spark: SparkSession, tables_dir: str, as_of: Day = AS_OF, days: int = 7) -> DataFrame:
     """Daily rows from ``days`` days before ``as_of`` through ``as_of``."""
-    return filters.trailing_period(daily_rows(spark, tables_dir), as_of, days)
+    start, end = periods.trailing(as_of, days)
+    return filters.trailing_period(daily_rows(spark, tables_dir, start, end), as_of, days)
 
 
 def filter_provider(
@@ -166,7 +172,7 @@ def filter_provider(
 ) -> DataFrame:
     """Daily rows of the chosen providers, all days."""
     chosen = reg.resolve(providers)
-    return filters.filter_provider(daily_rows(spark, tables_dir), chosen)
+    return filters.filter_provider(daily_rows(spark, tables_dir, providers=chosen), chosen)
 
 
 def filter_operation_type(spark: SparkSession, tables_dir: str, operation_type: str | None = "P2P NR") -> DataFrame:
@@ -248,14 +254,16 @@ def reports(
     end: Day = END,
 ) -> DataFrame:
     """Both labelled reports for a provider choice, type choice and period; logs each report's record count."""
-    result = report_plan.reports(daily_rows(spark, tables_dir, start, end), providers, operation_type, start, end)
+    rows = daily_rows(spark, tables_dir, start, end, providers)
+    result = report_plan.reports(rows, providers, operation_type, start, end)
     result.log_record_counts()
     return result.rows
 
 
 def reports_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
     """Both reports, all types and providers, for the week ending on ``as_of``; logs record counts."""
-    result = report_plan.reports_default(daily_rows(spark, tables_dir), as_of)
+    start, end = periods.trailing(as_of, 7)
+    result = report_plan.reports_default(daily_rows(spark, tables_dir, start, end), as_of)
     result.log_record_counts()
     return result.rows
 
@@ -273,7 +281,7 @@ def reports_for_provider_list(
 
 
 def _period_rows(spark, tables_dir, providers, start, end) -> DataFrame:
-    rows = filters.filter_provider(daily_rows(spark, tables_dir, start, end), providers)
+    rows = filters.filter_provider(daily_rows(spark, tables_dir, start, end, providers), providers)
     return filters.filter_day_range(rows, start, end)
 
 

@@ -76,18 +76,29 @@ def ingest_daily(spark: SparkSession, path: str | list[str]) -> Ingested:
     return ingest_daily_frame(read_daily_reports(spark, path))
 
 
-def daily_rows_for_period(spark: SparkSession, path: str | list[str], start, end) -> DataFrame:
-    """Canonical daily rows of a period, read straight from the raw table.
+def daily_rows_for_period(
+    spark: SparkSession,
+    path: str | list[str],
+    start=None,
+    end=None,
+    providers: str | Iterable[str] | None = None,
+) -> DataFrame:
+    """Canonical daily rows of a period and provider choice, read straight from the raw table.
 
     Besides the exact filter on the typed day, the raw ``tdate`` text is bounded
     by the same days as ``yyyyMMdd`` strings. Valid values are eight digits, so
-    text order is day order and the extra bound removes no matching row; it
-    reaches the Parquet scan as a pushed filter and skips row groups.
+    text order is day order and the extra bound removes no matching row. A
+    provider choice becomes ``source IN (...)``. Both reach the Parquet scan as
+    pushed filters and skip row groups.
     """
+    raw = read_daily_reports(spark, path)
+    chosen = reg.resolve(providers)
+    if chosen != reg.LABELS:
+        raw = raw.where(F.col("source").isin(*[reg.by_label(p).source for p in chosen]))
+    if start is None or end is None:
+        return ingest_daily_frame(raw).rows
     lo, hi = periods.period(start, end)
-    raw = read_daily_reports(spark, path).where(
-        F.col("tdate").between(F.lit(f"{periods.day_key(lo):08d}"), F.lit(f"{periods.day_key(hi):08d}"))
-    )
+    raw = raw.where(F.col("tdate").between(F.lit(f"{periods.day_key(lo):08d}"), F.lit(f"{periods.day_key(hi):08d}")))
     rows = ingest_daily_frame(raw).rows
     return rows.where(F.col("day").between(F.lit(lo), F.lit(hi)))
 
