@@ -2,7 +2,7 @@
 
 ``format_number`` rounds the exact binary value of a double half-to-even, which
 is how the labels have always been printed; ``format_string('%.2f')`` and
-``bround`` round differently on some inputs.
+``bround`` round differently on some inputs. Each function takes column names.
 """
 
 from __future__ import annotations
@@ -10,40 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .sql import ident, text
+
 # Suffixes for thousands, millions, billions and trillions.
 MAGNITUDE_SUFFIXES = ("", " K", " M", " B", " T")
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _plain_number(x: Column, decimals: int) -> Column:
-    """Fixed decimals, no thousands separator."""
-    return F.translate(F.format_number(x, decimals), ",", "")
-
-
-def magnitude_label(value: str | Column) -> Column:
+def magnitude_label(value: str) -> Column:
     """Short label with two decimals and a K, M, B or T suffix.
 
     The exponent is ``floor(log10(|n|) / 3)`` clamped to 0..4 (0 for zero) and
     is chosen before rounding, so 999999 prints ``1000.00 K``. NULL gives NULL.
     """
-    n = _col(value).cast("double")
-    exponent = F.when(n == 0, F.lit(0)).otherwise(
-        F.least(F.lit(4), F.greatest(F.lit(0), F.floor(F.log10(F.abs(n)) / 3).cast("int")))
-    )
-    scaled = n / F.pow(F.lit(1000.0), exponent)
-    suffix = F.element_at(F.array(*[F.lit(s) for s in MAGNITUDE_SUFFIXES]), exponent + 1)
-    return F.when(n.isNotNull(), F.concat(_plain_number(scaled, 2), suffix))
+    n = f"CAST({ident(value)} AS DOUBLE)"
+    exponent = f"(CASE WHEN {n} = 0 THEN 0 ELSE least(4, greatest(0, CAST(floor(log10(abs({n})) / 3) AS INT))) END)"
+    suffixes = ", ".join(text(s) for s in MAGNITUDE_SUFFIXES)
+    scaled = f"translate(format_number({n} / pow(1000D, {exponent}), 2), ',', '')"
+    return F.expr(f"CASE WHEN {n} IS NOT NULL THEN concat({scaled}, element_at(array({suffixes}), {exponent} + 1)) END")
 
 
-def share_label(part: str | Column, share_value: str | Column) -> Column:
+def share_label(part: str, share_value: str) -> Column:
     """Percentage with one decimal: ``0%`` for a zero part, NULL for a NULL share."""
-    p = _col(part)
-    s = _col(share_value)
-    return (
-        F.when(p == 0, F.lit("0%"))
-        .when(s.isNull(), F.lit(None).cast("string"))
-        .otherwise(F.concat(_plain_number(s, 1), F.lit("%")))
+    p, s = ident(part), ident(share_value)
+    return F.expr(
+        f"CASE WHEN {p} = 0 THEN '0%' WHEN {s} IS NULL THEN NULL "
+        f"ELSE concat(translate(format_number({s}, 1), ',', ''), '%') END"
     )

@@ -109,9 +109,10 @@ def add_market_totals(totals: DataFrame, measures: Sequence[str] = MEASURES, par
 
 def add_share(totals: DataFrame, measure: str, share_col: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add the share of ``measure`` over the providers, in percent."""
-    total = F.sum(measure).over(Window.partitionBy(*partition_by))
-    return totals.withColumn(share_col, share(F.col(measure), total))
+    total = F.sum(measure).over(Window.partitionBy(*partition_by)).alias("__pf_total")
+    with_total = totals.select(*totals.columns, total)
+    return with_total.select(*totals.columns, share(measure, "__pf_total").alias(share_col))
 
 
 def add_share_label(rows: DataFrame, measure: str, share_col: str, label_col: str) -> DataFrame:
-    return rows.withColumn(label_col, share_label(F.col(measure), F.col(share_col)))
+    return rows.select(*rows.columns, share_label(measure, share_col).alias(label_col))

@@ -11,7 +11,6 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .. import periods
 from ..functions.labels import magnitude_label
@@ -50,9 +49,9 @@ def dashboard(daily: DataFrame, start: str | dt.date, end: str | dt.date, provid
 def dashboard_from_totals(totals: DataFrame) -> DataFrame:
     """The dashboard columns from one zero-filled row of the five measures per provider."""
     out = add_market_totals(totals)
-    shares = [share(F.col(m), F.col(f"market_{m}")).alias(s) for m, s in _SHARES]
+    shares = [share(m, f"market_{m}").alias(s) for m, s in _SHARES]
     labelled = out.select(*out.columns, *shares)
-    labels = [share_label(F.col(m), F.col(s)).alias(f"{s}_label") for m, s in _SHARES]
+    labels = [share_label(m, s).alias(f"{s}_label") for m, s in _SHARES]
     return labelled.select(*labelled.columns, *labels).select(*DASHBOARD_COLUMNS)
 
 
@@ -73,7 +72,7 @@ def dashboard_by_day(daily: DataFrame, start: str | dt.date, end: str | dt.date)
 def magnitude_labels(dashboard_rows: DataFrame) -> DataFrame:
     """Short labels of the five measures for each dashboard row."""
     return dashboard_rows.select(
-        "provider", *[magnitude_label(F.col(m)).alias(f"{m}_label") for m in MEASURES]
+        "provider", *[magnitude_label(m).alias(f"{m}_label") for m in MEASURES]
     )
 
 

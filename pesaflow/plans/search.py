@@ -60,6 +60,6 @@ def display_search(rows: DataFrame) -> DataFrame:
     """Numbered, labelled search result; logs the number of result rows."""
     numbered, total = _numbered(rows)
     log.info("search found %d transactions", total)
-    return numbered.withColumn("amount_label", magnitude_label(F.col("amount"))).select(
+    return numbered.withColumn("amount_label", magnitude_label("amount")).select(
         *SEARCH_COLUMNS, "provider_rank", "sn", "amount_label"
     )

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from .. import providers as reg
 from ..functions.keys import day_from_tdate
+from ..functions.sql import ident, text
 from ..schemas import DAILY_REPORTS, OPERATION_LOOKUP, STAFF_LOGINS, STAFF_REQUESTS, STAFFS, feed_schema
 
 
@@ -55,13 +56,10 @@ def read_checked(spark: SparkSession, path: str | list[str], schema: StructType)
     return files.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
-def provider_of_source(source: str | Column) -> Column:
+def provider_of_source(source: str = "source") -> Column:
     """The provider label for a table prefix (``halotel`` is Viettel); NULL if unknown."""
-    s = F.col(source) if isinstance(source, str) else source
-    expr = F.when(s == reg.PROVIDERS[0].source, F.lit(reg.PROVIDERS[0].label))
-    for p in reg.PROVIDERS[1:]:
-        expr = expr.when(s == p.source, F.lit(p.label))
-    return expr
+    cases = " ".join(f"WHEN {text(p.source)} THEN {text(p.label)}" for p in reg.PROVIDERS)
+    return F.expr(f"CASE {ident(source)} {cases} END")
 
 
 def tag_provider(daily_reports: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pesaflow import periods
 from pesaflow.functions.keys import (
@@ -58,9 +57,7 @@ def test_share_and_label(spark):
     df = spark.createDataFrame(
         [(0, 80), (50, 80), (9, 80), (1, 80), (1, 10000), (5, 0), (0, 0)], "part bigint, total bigint"
     )
-    out = df.select(share(F.col("part"), F.col("total")).alias("s"), "part").select(
-        "s", share_label(F.col("part"), F.col("s")).alias("label")
-    )
+    out = df.select(share("part", "total").alias("s"), "part").select("s", share_label("part", "s").alias("label"))
     got = [tuple(r) for r in out.collect()]
     assert got == [
         (0.0, "0%"),
