@@ -13,10 +13,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from .. import periods
+from .. import providers as reg
 from ..functions.labels import magnitude_label
 from ..functions.labels import share_label
 from ..functions.shares import share
 from ..operators.filters import filter_day_range
+from ..operators.ordering import provider_rank
 from ..operators.totals import (
     MEASURES,
     add_market_totals,
@@ -47,12 +49,17 @@ def dashboard(daily: DataFrame, start: str | dt.date, end: str | dt.date, provid
 
 
 def dashboard_from_totals(totals: DataFrame) -> DataFrame:
-    """The dashboard columns from one zero-filled row of the five measures per provider."""
+    """The dashboard columns from one zero-filled row of the five measures per provider.
+
+    Rows come in the dashboard's provider order. The market-total window already
+    gathers the six rows into one partition, so ordering them adds no exchange.
+    """
     out = add_market_totals(totals)
     shares = [share(m, f"market_{m}").alias(s) for m, s in _SHARES]
     labelled = out.select(*out.columns, *shares)
     labels = [share_label(m, s).alias(f"{s}_label") for m, s in _SHARES]
-    return labelled.select(*labelled.columns, *labels).select(*DASHBOARD_COLUMNS)
+    board = labelled.select(*labelled.columns, *labels).select(*DASHBOARD_COLUMNS)
+    return board.sortWithinPartitions(provider_rank(reg.DASHBOARD_ORDER))
 
 
 def dashboard_default(daily: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
