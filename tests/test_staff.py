@@ -102,7 +102,7 @@ def test_batch_matches_replay_on_skewed_username(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_batch_matches_replay_on_tables(spark, data_root, folder):
     t = src.TableFolder(str(data_root / folder))
     check_against_replay(
