@@ -5,7 +5,7 @@ all rows to one task. It range-partitions the rows on the full sort key (plus a
 per-row tie-breaker, so even millions of identical rows spread over many
 tasks), fixes that partitioning with a checkpoint, counts rows per partition
 and adds each partition's running offset. Only the per-partition counts reach
-the driver (one number per partition, however large the data), and the
+the Spark driver (one number per partition, however large the data), and the
 offsets go back as one array literal.
 """
 

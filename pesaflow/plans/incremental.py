@@ -70,7 +70,7 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     """Load the feed files under ``sources`` (provider label to folder or glob) not loaded yet.
 
     The listing is compared with the log in Spark, so only the names of new
-    files reach the driver, not the whole history.
+    files reach the Spark driver, not the whole history.
     """
     listed = [(label, f) for label, path in sources.items() for f in _list_files(spark, path)]
     if not listed:

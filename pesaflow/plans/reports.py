@@ -56,7 +56,7 @@ class Reports:
         ).select("r.report", "r.records")
 
     def log_record_counts(self) -> dict[str, int]:
-        """Compute and log the number of rows of each report (two numbers reach the driver)."""
+        """Compute and log the number of rows of each report (two numbers reach the Spark driver)."""
         counts = {r["report"]: r["records"] for r in self.record_counts().collect()}
         for report, records in counts.items():
             log.info("%s report: %d records", report, records)

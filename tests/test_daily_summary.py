@@ -9,20 +9,20 @@ from decimal import Decimal
 from pesaflow.plans.daily_summary import daily_summary_from_transactions
 from pesaflow.schemas import TRANSACTIONS
 
-D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+DAY1, DAY2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
 
 def test_summary_matches_brute_force(spark):
     # Made-up feed rows and catalogue for the test.
     txns = [
-        ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), D1),
-        ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), D1),
-        ("Airtel", "2", 20240101020202, "a", "b", None, "send money ", dt.datetime(2024, 1, 1, 2, 2, 2), D1),
-        ("Tigo", "3", 20240102000000, "a", None, Decimal("-5.00"), "CASH_IN", dt.datetime(2024, 1, 2), D2),
-        ("Zantel", "4", 20240102000000, "a", None, Decimal("7.00"), "cash-in", dt.datetime(2024, 1, 2), D2),
-        ("TTCL", "5", 20240102000000, "a", None, Decimal("1.00"), "TTCL Cash In", dt.datetime(2024, 1, 2), D2),
-        ("Viettel", "6", 20240102000000, "a", None, Decimal("2.00"), "Weka Pesa", dt.datetime(2024, 1, 2), D2),
-        ("Vodacom", "7", 20240102000000, "a", None, Decimal("3.00"), None, dt.datetime(2024, 1, 2), D2),
+        ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), DAY1),
+        ("Airtel", "1", 20240101010101, "a", "b", Decimal("10.00"), "Send Money", dt.datetime(2024, 1, 1, 1, 1, 1), DAY1),
+        ("Airtel", "2", 20240101020202, "a", "b", None, "send money ", dt.datetime(2024, 1, 1, 2, 2, 2), DAY1),
+        ("Tigo", "3", 20240102000000, "a", None, Decimal("-5.00"), "CASH_IN", dt.datetime(2024, 1, 2), DAY2),
+        ("Zantel", "4", 20240102000000, "a", None, Decimal("7.00"), "cash-in", dt.datetime(2024, 1, 2), DAY2),
+        ("TTCL", "5", 20240102000000, "a", None, Decimal("1.00"), "TTCL Cash In", dt.datetime(2024, 1, 2), DAY2),
+        ("Viettel", "6", 20240102000000, "a", None, Decimal("2.00"), "Weka Pesa", dt.datetime(2024, 1, 2), DAY2),
+        ("Vodacom", "7", 20240102000000, "a", None, Decimal("3.00"), None, dt.datetime(2024, 1, 2), DAY2),
     ]
     catalogue = [("Send Money", "P2P NR"), ("Send Money", "P2P"), ("Cash In", "IN"), ("Cash In", "IN"), ("Loan", None)]
     df = spark.createDataFrame(txns, TRANSACTIONS)
