@@ -42,28 +42,29 @@ def _flag(cond: Column) -> Column:
 
 
 def _per_provider(rows: DataFrame, columns: list[str], flags: dict[str, Column]) -> DataFrame:
-    """rows, exact_repeats and one count per flag, with a zero row for each missing provider."""
+    """rows, exact_repeats and one count per flag, with zeros for a provider without rows.
+
+    Two shuffles: one to group identical rows, one per provider. The zero rows
+    join before the second, as groups of size 0 that count as no distinct row.
+    """
     groups = rows.groupBy("provider", *columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_group = groups.select(
+    names = list(flags)
+    per_group = groups.where(F.col("provider").isin(*reg.LABELS)).select(
         "provider",
         F.col("__n"),
-        *[(_flag(cond) * F.col("__n")).alias(name) for name, cond in flags.items()],
+        *[(_flag(cond) * F.col("__n")).cast("bigint").alias(name) for name, cond in flags.items()],
     )
-    names = list(flags)
-    summary = per_group.groupBy("provider").agg(
-        F.sum("__n").alias("rows"),
-        (F.sum("__n") - F.count(F.lit(1))).alias("exact_repeats"),
-        *[F.sum(n).alias(n) for n in names],
-    )
-    spark = rows.sparkSession
     zeros = literal_frame(
-        spark,
-        [("provider", "string"), ("rows", "bigint"), ("exact_repeats", "bigint"), *[(n, "bigint") for n in names]],
-        [(p, 0, 0, *[0] * len(names)) for p in reg.LABELS],
+        rows.sparkSession,
+        [("provider", "string"), ("__n", "bigint"), *[(n, "bigint") for n in names]],
+        [(p, 0, *[0] * len(names)) for p in reg.LABELS],
+    )
+    padded = per_group.unionByName(zeros)
+    return padded.groupBy("provider").agg(
+        F.sum("__n").cast("bigint").alias("rows"),
+        (F.sum("__n") - F.count(F.when(F.col("__n") > 0, F.lit(1)))).cast("bigint").alias("exact_repeats"),
+        *[F.sum(n).cast("bigint").alias(n) for n in names],
     )
-    metrics = ["rows", "exact_repeats", *names]
-    padded = summary.where(F.col("provider").isin(*reg.LABELS)).unionByName(zeros)
-    return padded.groupBy("provider").agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
 
 
 def transactions_quality(txns: DataFrame) -> DataFrame:
