@@ -330,20 +330,15 @@ def load_counts(
         tagged(txn_quarantined, "transactions", "rows_quarantined"),
     ]
     metrics = ("rows_read", "rows_loaded", "rows_quarantined")
-    zeros = literal_frame(
+    # One marker row per source table and provider, counted as no metric, gives the zeros.
+    markers = literal_frame(
         spark,
-        [("source_table", "string"), ("provider", "string")],
-        [(t, p) for t in ("daily", "transactions") for p in reg.LABELS],
-    )
-    everything = reduce(DataFrame.unionByName, parts)
-    sums = [F.sum(F.when(F.col("metric") == F.lit(m), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(m) for m in metrics]
-    per_key = everything.groupBy("source_table", "provider").agg(*sums)
-    padded = per_key.unionByName(
-        zeros.select("source_table", "provider", *[F.lit(0).cast("bigint").alias(m) for m in metrics])
-    )
-    return padded.where(F.col("provider").isin(*reg.LABELS)).groupBy("source_table", "provider").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in metrics]
+        [("source_table", "string"), ("provider", "string"), ("metric", "string")],
+        [(t, p, None) for t in ("daily", "transactions") for p in reg.LABELS],
     )
+    everything = reduce(DataFrame.unionByName, parts).where(F.col("provider").isin(*reg.LABELS)).unionByName(markers)
+    sums = [F.count(F.when(F.col("metric") == F.lit(m), F.lit(1))).cast("bigint").alias(m) for m in metrics]
+    return everything.groupBy("source_table", "provider").agg(*sums)
 
 
 def run_ingest_daily(spark: SparkSession, tables: TableFolder, out_dir: str | None = None) -> tuple[str, str, int]:
