@@ -24,19 +24,16 @@ from .operators import reports as report_ops
 from .operators import staff as staff_ops
 from .operators.ordering import order_by_provider as _order_by_provider
 from .plans import catalogue as catalogue_plan
+from .plans import daily_summary, incremental, ingest, staff_store
 from .plans import dashboard as dash
-from .plans import daily_summary
-from .plans import ingest
 from .plans import reports as report_plan
 from .plans import search as search_plan
 from .schemas import STAFF_COLUMNS
-from .plans import incremental
-from .plans import staff_store
 from .session import new_run_dir
-from .streaming import ingest as stream_ingest
-from .streaming import live_dashboard as live
 from .sinks import csv as csv_sink
 from .sources import tables as src
+from .streaming import ingest as stream_ingest
+from .streaming import live_dashboard as live
 
 START = "2024-01-22"
 END = "2024-02-04"
