@@ -48,3 +48,25 @@ def test_order_by_provider(spark):
     assert [(r.provider, r.type, r.provider_rank) for r in out.collect()] == [
         ("TTCL", None, 1), ("TTCL", "A2A", 1), ("Tigo", "IN", 5), ("Viettel", "OUT", 6)
     ]
+
+
+def _largest_partition_share(df) -> float:
+    sizes = [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_third_of_identical_rows_does_not_land_in_one_task(spark, no_coalescing):
+    rnd = random.Random(3)
+    rows = [("hot", 7)] * 20000 + [(f"k{rnd.randrange(1000)}", rnd.randrange(10**6)) for _ in range(40000)]
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(8)
+    numbered = number_rows(df, ["k", "v"])
+    assert _largest_partition_share(numbered) < 0.25
+
+
+def test_a_hot_key_is_scanned_by_many_tasks(spark, no_coalescing):
+    rows = [("hot", i, i % 3 == 0) for i in range(20000)] + [(f"k{i % 500}", i, True) for i in range(40000)]
+    df = spark.createDataFrame(rows, "k string, t bigint, f boolean").repartition(8)
+    scanned = running_counts_by_key(df, "k", ["t"], {"n_before": F.col("f")})
+    hot = scanned.where(F.col("k") == "hot")
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
+    assert hot.agg(F.max("n_before")).first()[0] == 6667
