@@ -1,11 +1,12 @@
 """Continuous ingestion of arriving feed and daily summary files.
 
-Each source is a file stream with the layout's fixed schema. Valid rows and
-quarantined rows go to two file sinks, each with its own checkpoint: the
-checkpoint records which source files were taken in which micro-batch and the
-sink's commit log records which output files belong to committed batches, so a
-stopped and restarted job neither loses nor repeats a row. No watermark is
-set: late or out-of-order rows are always kept.
+Each source is a file stream with the layout's fixed schema. The checkpoint
+records which source files were taken in which micro-batch and the file sink's
+commit log records which output files belong to committed batches, so a
+stopped and restarted job neither loses nor repeats a row. Feed rows go to one
+sink partitioned by load status and provider, so every arriving file is read
+once; readers read the sink root (which applies its commit log) and filter on
+the status. No watermark is set: late or out-of-order rows are always kept.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import providers as reg
-from ..plans.ingest import DAILY_COLUMNS, TXN_COLUMNS, ingest_daily_frame, ingest_transactions_frame
+from ..plans.ingest import (
+    DAILY_COLUMNS,
+    TXN_COLUMNS,
+    TXN_QUARANTINE_COLUMNS,
+    ingest_daily_frame,
+    ingest_transactions_frame,
+)
 from ..schemas import DAILY_REPORTS, feed_schema
 from ..sources.tables import normalize_transactions
 
@@ -101,9 +108,18 @@ def start_transaction_ingest(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Start the continuous feed load; returns the table and quarantine queries."""
+    """Start the continuous feed load; returns its one query (table and quarantine together)."""
     ingested = ingest_transactions_frame(feed_stream(spark, sources))
-    return _start_pair(ingested.rows, ingested.quarantine, targets, "transactions", "provider", available_now, interval)
+    status = F.when(F.col("loaded"), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status")
+    rows = ingested.typed.select(*TXN_COLUMNS, status)
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status", "provider")
+        .option("checkpointLocation", targets.checkpoint("transactions"))
+        .queryName(f"transactions_{abs(hash(targets.root))}")
+    )
+    return [_trigger(writer, available_now, interval).start(targets.table)]
 
 
 def start_daily_ingest(
@@ -129,7 +145,14 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 def read_streamed_transactions(spark: SparkSession, targets: StreamTargets) -> DataFrame:
     """The canonical transactions written so far (committed batches only)."""
-    return spark.read.parquet(targets.table).withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
+    rows = spark.read.parquet(targets.table).where(F.col("status") == F.lit("loaded"))
+    return rows.withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
+
+
+def read_streamed_transaction_quarantine(spark: SparkSession, targets: StreamTargets) -> DataFrame:
+    """The feed rows set aside so far for an invalid time (committed batches only)."""
+    rows = spark.read.parquet(targets.table).where(F.col("status") == F.lit("quarantined"))
+    return rows.select(*TXN_QUARANTINE_COLUMNS)
 
 
 def read_streamed_daily(spark: SparkSession, targets: StreamTargets) -> DataFrame:

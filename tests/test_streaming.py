@@ -52,7 +52,7 @@ def test_stream_ingest_transactions_across_restarts(spark, small_tables, landing
         stream.run_until_caught_up(stream.start_transaction_ingest(spark, sources, targets, available_now=True))
     expected = ingest_transactions(spark, t)
     assert bag(stream.read_streamed_transactions(spark, targets)) == bag(expected.rows)
-    assert bag(spark.read.parquet(targets.quarantine).select(*expected.quarantine.columns)) == bag(expected.quarantine)
+    assert bag(stream.read_streamed_transaction_quarantine(spark, targets)) == bag(expected.quarantine)
 
 
 def test_stream_ingest_daily_and_live_dashboard(spark, odd_tables, landing, scratch):
