@@ -42,7 +42,7 @@ def staff_search(staffs: DataFrame, column: str, keyword: str) -> DataFrame:
     """Staff whose ``column`` equals ``keyword`` exactly; only searchable columns are allowed."""
     if column not in SEARCHABLE_COLUMNS:
         raise ValueError(f"cannot search staff by {column!r}; use one of {', '.join(SEARCHABLE_COLUMNS)}")
-    if keyword is None:
+    if keyword is None or keyword == "":
         raise ValueError("a search keyword is required")
     return staffs.where(F.col(column) == F.lit(keyword)).select(*STAFF_COLUMNS)
 

@@ -148,6 +148,10 @@ def test_search_lookup_and_audit(spark):
         staff_search(staffs, "phone", "712000001")
     with pytest.raises(ValueError):
         staff_search(staffs, "level", None)
+    with pytest.raises(ValueError):
+        staff_search(staffs, "", "x")
+    with pytest.raises(ValueError):
+        staff_search(staffs, "level", "")
     assert sorted(r.username for r in staff_lookup(staffs, logins).collect()) == ["a", "b"]
     audit = {r.username: r.outcome for r in account_status(staffs, logins).collect()}
     assert audit == {"a": "active", "b": "blocked", "c": "no_account", "d": "no_account", "A": "no_profile", "svc-backup": "no_profile"}
