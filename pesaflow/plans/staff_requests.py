@@ -220,7 +220,16 @@ def apply_staff_requests(staffs: DataFrame, logins: DataFrame, requests: DataFra
     ev = events.join(applied_renames, "request_id", "left").withColumn(
         "setter_applied", F.col("role").isin("OUT", "IN") & F.coalesce(F.col("applied"), F.lit(False))
     )
-    segs = running_counts_by_key(ev, "key", list(_ORDER), {"seg": F.col("setter_applied")})
+    # Usernames without an applied rename form one segment; only the others need the scan.
+    moved = ev.where(F.col("setter_applied")).select("key").distinct()
+    if moved.isEmpty():
+        segs = ev.withColumn("seg", F.lit(0).cast("bigint"))
+    else:
+        scanned = running_counts_by_key(
+            ev.join(moved, "key", "left_semi"), "key", list(_ORDER), {"seg": F.col("setter_applied")}
+        )
+        still = ev.join(moved, "key", "left_anti").withColumn("seg", F.lit(0).cast("bigint"))
+        segs = scanned.unionByName(still)
     segs = segs.checkpoint(eager=True)
 
     # State at the start of each segment: the original table for segment 0, else the rename opening it.
