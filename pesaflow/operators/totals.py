@@ -75,7 +75,9 @@ def provider_day_totals(daily: DataFrame, start, end, providers: Iterable[str] |
     """The five measures per provider and day of ``start..end``, zeros where there are no rows."""
     labels = list(reg.resolve(providers))
     spark = daily.sparkSession
-    grid = _zero_rows(spark, ["provider"], [(p,) for p in labels], MEASURES).withColumn(
+    # A reversed period has no days (sequence() would count down instead).
+    key_rows = [(p,) for p in labels] if start <= end else []
+    grid = _zero_rows(spark, ["provider"], key_rows, MEASURES).withColumn(
         "day", F.explode(F.sequence(F.lit(start), F.lit(end)))
     )
     measured = daily.select("provider", "day", *measure_columns(daily)).where(F.col("provider").isin(*labels))

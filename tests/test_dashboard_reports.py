@@ -92,6 +92,10 @@ def test_dashboard_by_day_covers_every_provider_and_day(daily):
         assert sum(by[(p, day)].transaction_share for p in EXPECTED) == pytest.approx(100.0)
 
 
+def test_dashboard_by_day_of_a_reversed_period_is_empty(daily):
+    assert dashboard_by_day(daily, "2024-01-03", "2024-01-01").count() == 0
+
+
 def test_market_totals_is_one_row_also_when_empty(daily):
     assert totals.market_totals(filters.filter_day_range(daily, "2030-01-01", "2030-01-02")).collect() == [
         (0, Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))
