@@ -17,6 +17,15 @@ from .session import build_session
 from .storage import save
 
 
+def _value(text: str) -> object:
+    """An argument value: true/false as booleans, whole numbers as integers, else text."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
+    if text.lstrip("-").isdigit():
+        return int(text)
+    return text
+
+
 def _job_names() -> list[str]:
     return sorted(
         n for n, f in vars(jobs).items()
@@ -37,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     for item in args.arg:
         name, _, value = item.partition("=")
-        kwargs[name] = [v for v in value.split(",")] if "," in value else value
+        kwargs[name] = [_value(v) for v in value.split(",")] if "," in value else _value(value)
     spark = build_session(f"pesaflow-{args.job}", args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir, **kwargs)
     if args.out:
