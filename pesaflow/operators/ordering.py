@@ -48,7 +48,7 @@ def number_rows_counted(rows: DataFrame, order: Sequence[Column | str], sn: str
     fixed = ordered.drop(tie).checkpoint(eager=True)
     sizes = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
     offsets, total = [], 0
-    for p in range(fixed.rdd.getNumPartitions()):
+    for p in range(max(sizes, default=-1) + 1):
         offsets.append(total)
         total += sizes.get(p, 0)
     part = F.spark_partition_id()
