@@ -5,8 +5,9 @@ records which source files were taken in which micro-batch and the file sink's
 commit log records which output files belong to committed batches, so a
 stopped and restarted job neither loses nor repeats a row. Feed rows go to one
 sink partitioned by load status and provider, so every arriving file is read
-once; readers read the sink root (which applies its commit log) and filter on
-the status. No watermark is set: late or out-of-order rows are always kept.
+once; daily summary rows likewise, keeping ``source`` and ``tdate`` so that
+quarantined rows keep their original columns. Readers read the sink root
+(which applies its commit log) and filter on the status. No watermark is set: late or out-of-order rows are always kept.
 """
 
 from __future__ import annotations
@@ -20,15 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import providers as reg
-from ..plans.ingest import (
-    DAILY_COLUMNS,
-    TXN_COLUMNS,
-    TXN_QUARANTINE_COLUMNS,
-    ingest_daily_frame,
-    ingest_transactions_frame,
-)
+from ..functions.keys import day_from_tdate
+from ..plans.ingest import DAILY_COLUMNS, TXN_COLUMNS, TXN_QUARANTINE_COLUMNS, ingest_transactions_frame
 from ..schemas import DAILY_REPORTS, feed_schema
-from ..sources.tables import normalize_transactions
+from ..sources.tables import normalize_transactions, provider_of_source
 
 
 @dataclass(frozen=True)
@@ -41,10 +37,6 @@ class StreamTargets:
     def table(self) -> str:
         return f"{self.root}/table"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -73,34 +65,6 @@ def daily_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     return spark.readStream.schema(DAILY_REPORTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
-def _start_pair(
-    rows: DataFrame,
-    quarantine: DataFrame,
-    targets: StreamTargets,
-    name: str,
-    partition_by: str,
-    available_now: bool,
-    interval: str,
-) -> list[StreamingQuery]:
-    main = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(partition_by)
-        .option("checkpointLocation", targets.checkpoint(name))
-        .queryName(f"{name}_{abs(hash(targets.root))}")
-    )
-    aside = (
-        quarantine.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", targets.checkpoint(f"{name}_quarantine"))
-        .queryName(f"{name}_quarantine_{abs(hash(targets.root))}")
-    )
-    return [
-        _trigger(main, available_now, interval).start(targets.table),
-        _trigger(aside, available_now, interval).start(targets.quarantine),
-    ]
-
-
 def start_transaction_ingest(
     spark: SparkSession,
     sources: Mapping[str, str],
@@ -129,9 +93,19 @@ def start_daily_ingest(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Start the continuous daily summary load; returns the table and quarantine queries."""
-    ingested = ingest_daily_frame(daily_stream(spark, source))
-    return _start_pair(ingested.rows, ingested.quarantine, targets, "daily", "provider", available_now, interval)
+    """Start the continuous daily summary load; returns its one query (table and quarantine together)."""
+    raw = daily_stream(spark, source)
+    typed = raw.select(*raw.columns, provider_of_source("source").alias("provider"), day_from_tdate("tdate").alias("day"))
+    status = F.when(F.col("day").isNotNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status")
+    writer = (
+        typed.select(*typed.columns, status)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status")
+        .option("checkpointLocation", targets.checkpoint("daily"))
+        .queryName(f"daily_{abs(hash(targets.root))}")
+    )
+    return [_trigger(writer, available_now, interval).start(targets.table)]
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
@@ -157,7 +131,13 @@ def read_streamed_transaction_quarantine(spark: SparkSession, targets: StreamTar
 
 def read_streamed_daily(spark: SparkSession, targets: StreamTargets) -> DataFrame:
     """The canonical daily rows written so far (committed batches only)."""
-    return spark.read.parquet(targets.table).select(*DAILY_COLUMNS)
+    return spark.read.parquet(targets.table).where(F.col("status") == F.lit("loaded")).select(*DAILY_COLUMNS)
+
+
+def read_streamed_daily_quarantine(spark: SparkSession, targets: StreamTargets) -> DataFrame:
+    """The daily summary rows set aside so far for an invalid day, with their original columns."""
+    rows = spark.read.parquet(targets.table).where(F.col("status") == F.lit("quarantined"))
+    return rows.select(*DAILY_REPORTS.fieldNames(), "provider")
 
 
 def feed_sources(tables_root: str) -> dict[str, str]:

@@ -70,6 +70,7 @@ def test_stream_ingest_daily_and_live_dashboard(spark, odd_tables, landing, scra
     stream.run_until_caught_up([start_live_dashboard(spark, source, board_out, "2024-01-22", "2024-02-04", available_now=True)])
     expected = ingest_daily(spark, t.path("daily_reports"))
     assert bag(stream.read_streamed_daily(spark, targets)) == bag(expected.rows)
+    assert bag(stream.read_streamed_daily_quarantine(spark, targets)) == bag(expected.quarantine)
     assert bag(read_live_dashboard(spark, board_out)) == bag(dashboard(expected.rows, "2024-01-22", "2024-02-04"))
 
 
