@@ -57,13 +57,15 @@ def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
         raise
 
 
-def _list_files(spark: SparkSession, path: str) -> list[str]:
+def _listing(spark: SparkSession, label: str, path: str) -> DataFrame | None:
+    """The data files under a folder or glob as a DataFrame (provider, file); no content is read."""
     try:
-        return sorted(spark.read.parquet(path).inputFiles())
+        files = spark.read.format("binaryFile").load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return []
+            return None
         raise
+    return files.select(F.lit(label).alias("provider"), F.col("path").alias("file"))
 
 
 def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: str) -> IncrementalRun:
@@ -72,10 +74,10 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     The listing is compared with the log in Spark, so only the names of new
     files reach the Spark driver, not the whole history.
     """
-    listed = [(label, f) for label, path in sources.items() for f in _list_files(spark, path)]
-    if not listed:
+    listings = [df for label, path in sources.items() if (df := _listing(spark, label, path)) is not None]
+    if not listings:
         return IncrementalRun(None, 0)
-    candidates = literal_frame(spark, [("provider", "string"), ("file", "string")], listed)
+    candidates = reduce(DataFrame.unionByName, listings)
     fresh = candidates.join(loaded_files(spark, warehouse).select("file"), "file", "left_anti").collect()
     new: dict[str, list[str]] = {}
     for row in fresh:
