@@ -63,8 +63,9 @@ def start_live_dashboard(
 
 def read_live_dashboard(spark: SparkSession, out: str) -> DataFrame:
     """The most recently published dashboard snapshot."""
-    published = spark.read.parquet(_snapshots(out))
-    latest = published.agg(F.max("batch")).first()[0]
-    batch = published.where(F.col("batch") == latest)
-    first_attempt = batch.agg(F.min("attempt")).first()[0]
-    return batch.where(F.col("attempt") == first_attempt).select(*DASHBOARD_COLUMNS)
+    snapshots = _snapshots(out)
+    # Listing the snapshot folders reads no file contents; only the latest batch is then read.
+    listed = spark.read.format("binaryFile").load(snapshots).select("batch", "attempt")
+    latest = listed.agg(F.max("batch")).first()[0]
+    first_attempt = listed.where(F.col("batch") == latest).agg(F.min("attempt")).first()[0]
+    return spark.read.parquet(f"{snapshots}/batch={latest:012d}/attempt={first_attempt}").select(*DASHBOARD_COLUMNS)
