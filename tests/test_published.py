@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pesaflow import jobs
@@ -38,3 +39,19 @@ def test_second_load_replaces_the_published_version(spark, small_tables, scratch
     published = read_published(spark, scratch)
     assert published.daily.count() == spark.read.parquet(second.daily).count()
     assert published.transactions.where(F.col("provider") == "TTCL").count() > 0
+
+
+def test_a_load_stopped_before_publishing_leaves_the_old_version(spark, small_tables, odd_tables, scratch, monkeypatch):
+    from pesaflow.plans import ingest
+
+    first = load_all_sources(spark, TableFolder(small_tables), scratch)
+    before = bag(read_published(spark, scratch).daily)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(ingest, "_publish", stopped)
+    with pytest.raises(RuntimeError):
+        load_all_sources(spark, TableFolder(odd_tables), scratch)
+    assert ingest.published_version(spark, scratch) == first.version
+    assert bag(read_published(spark, scratch).daily) == before
