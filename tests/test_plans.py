@@ -71,3 +71,9 @@ def test_serial_numbers_stay_distributed(spark):
         assert numbered.agg(F.min("sn"), F.max("sn"), F.countDistinct("sn")).first() == (1, 20000, 20000)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+@pytest.mark.parametrize("name", ["search_transactions", "number_rows", "transactions_quality", "number_staff_rows"])
+def test_no_single_partition_exchange_over_rows(spark, small_tables, name):
+    final = final_plan(getattr(jobs, name)(spark, small_tables))
+    assert "SinglePartition" not in final
