@@ -161,3 +161,25 @@ def test_number_staff_rows(spark):
     staffs, _, _ = staff_frames(spark, STAFFS, LOGINS, [])
     got = [(r.sn, r.username) for r in number_staff_rows(staffs).orderBy("sn").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+@pytest.mark.parametrize("seed", [11, 23, 37])
+def test_batch_matches_replay_on_random_dense_sequences(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    pool = ["a", "b", "c", "d", "e", "f"]
+    # Made-up requests over a tiny username pool, so renames chain and collide often.
+    requests = []
+    for i in range(1, 61):
+        minute, second = rnd.randrange(30), rnd.choice([0, 0, 1])
+        kind = rnd.random()
+        if kind < 0.3:
+            requests.append(req(i, minute, "register", None, rnd.choice(pool), first=rnd.choice(["F", "F", ""]), pw=f"p{i}", second=second))
+        elif kind < 0.95:
+            old = rnd.choice(pool + [None])
+            new = rnd.choice(pool + [old, old, None]) if old is not None else rnd.choice(pool)
+            requests.append(req(i, minute, "edit", old, new, first=f"v{i}", second=second))
+        else:
+            requests.append(req(i, minute, "remove", rnd.choice(pool), rnd.choice(pool), second=second))
+    check_against_replay(*staff_frames(spark, STAFFS, LOGINS, requests))
