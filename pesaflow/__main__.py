@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
     python -m pesaflow dashboard /data/wallet --arg start=2024-01-22 --arg end=2024-02-04 --show 20
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt -m pesaflow reports /data/wallet --out /reports/week
+    PYSPARK_SUBMIT_ARGS="--master yarn --conf spark.checkpoint.dir=hdfs:///shared/ckpt pyspark-shell" \
+        python -m pesaflow reports /data/wallet --out /reports/week
 
 ``--show`` prints rows; ``--out`` writes the result as Parquet into a new folder.
 """
