@@ -294,8 +294,8 @@ def apply_staff_requests(staffs: DataFrame, logins: DataFrame, requests: DataFra
     last_write = (
         per_event.where(F.col("writes"))
         .groupBy("key")
-        .agg(F.max(F.struct(*_ORDER, "role")).alias("w"))
-        .select("key", F.col("w.request_id").alias("write_id"), F.col("w.role").alias("write_role"))
+        .agg(F.max(F.struct(*_ORDER)).alias("w"))
+        .select("key", F.col("w.request_id").alias("write_id"))
     )
     touched = end_state.join(last_write, "key", "left").where(F.col("occupied"))
 
