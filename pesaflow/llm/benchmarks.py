@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .blocks import NOT_ALPHANUMERIC, Block, blocks
+from .blocks import NOT_ALPHANUMERIC, SPANS, Block, blocks, without_words
 from .fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -30,8 +30,6 @@ SHARD_BYTES = 1 << 21
 #: Characters of benchmark text that one pass over the corpus takes along.
 PASS_CHARS = 1 << 24
 
-SPANS = "array<struct<start:int,end:int>>"
-
 
 @dataclass
 class Phrases:
@@ -175,25 +173,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     return found
 
 
-def _without(text: str | None, spans: list[dict[str, int]] | None) -> str | None:
-    """The text without some spans of words; what stood between words stays once."""
-    if not text or not spans:
-        return text
-    (block,) = blocks(pa.array([text]), NOT_ALPHANUMERIC, True)
-    starts, ends = block.word_bounds
-    raw, out, at = text.encode(), [], 0
-    for span in spans:
-        out.append(raw[at : starts[span["start"]]])
-        at = int(ends[span["end"] - 1])
-    return b"".join([*out, raw[at:]]).decode()
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents without the passages they share with the benchmark, with the columns they had."""
-    cut = F.pandas_udf(lambda texts, spans: texts.combine(spans, lambda t, s: _without(t, None if s is None else list(s))), "string")
     plain = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"))
     found = find_passages(plain, benchmark)
-    columns: list[Column] = [F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text")).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    columns: list[Column] = [without_words(F.col("text"), F.col("spans"), NOT_ALPHANUMERIC).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     return found.select(*columns)
 
 

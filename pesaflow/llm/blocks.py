@@ -9,13 +9,15 @@ bytes; an n-gram's hash comes from its words' hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 19
@@ -23,6 +25,8 @@ _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _MASK = (1 << 64) - 1
 
 WHITE_SPACE = tuple(range(0x09, 0x0E)) + (0x20,)
+#: Stretches of words, from the first one's number up to the one after the last.
+SPANS = "array<struct<start:int,end:int>>"
 NOT_ALPHANUMERIC = tuple(b for b in range(0x80) if not chr(b).isalnum())
 
 
@@ -182,3 +186,25 @@ def map_texts(
             yield pa.RecordBatch.from_arrays([*batch.columns[:n], *columns], names=[f.name for f in (*kept, *added)])
 
     return docs.select(*[docs[c] for c in keep], docs[text]).mapInArrow(run, T.StructType([*kept, *added]))
+
+
+def _cut(text: str | None, spans: Iterable | None, separators: tuple[int, ...]) -> str | None:
+    if not text or spans is None or not len(spans):
+        return text
+    (block,) = blocks(pa.array([text]), separators)
+    starts, ends = block.word_bounds
+    raw, out, at = text.encode(), [], 0
+    for span in spans:
+        out.append(raw[at : starts[span["start"]]])
+        at = int(ends[span["end"] - 1])
+    return b"".join([*out, raw[at:]]).decode()
+
+
+def without_words(text: Column, spans: Column, separators: tuple[int, ...] = WHITE_SPACE) -> Column:
+    """The text without some spans of its words, given in order; what stood around a span stays."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_cut(t, s, separators) for t, s in zip(texts, found, strict=True)], dtype=object)
+
+    return F.when(F.size(spans) > 0, cut(text, F.when(F.size(spans) > 0, spans))).otherwise(text)

@@ -18,9 +18,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -186,15 +187,26 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """Per document: its ``ids`` and the text that they ``decoded`` to."""
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per document: its ``ids``, and whether they decode to the very same text."""
 
     def kernel(texts: pa.Array) -> dict[str, list]:
         known = tokenizer(model)
-        ids = [known.encode(x) for x in texts.to_pylist()]
-        return {"ids": ids, "decoded": map(known.decode, ids)}
+        found = [(x or "", known.encode(x)) for x in texts.to_pylist()]
+        return {"ids": [ids for _, ids in found], "exact": [known.decode(ids) == x for x, ids in found]}
 
-    return map_texts(docs, kernel, [("ids", "array<int>"), ("decoded", "string")], text, [id_column])
+    return map_texts(docs, kernel, [("ids", "array<int>"), ("exact", "boolean")], text, keep)
+
+
+def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
+    """Add the text that ids stand for; null for null."""
+
+    @F.pandas_udf("string")
+    def spelled(column: pd.Series) -> pd.Series:
+        known = tokenizer(model)
+        return pd.Series([None if x is None else known.decode(x) for x in column], dtype=object)
+
+    return rows.withColumn(text, spelled(ids))
 
 
 def encode_digests(docs: DataFrame, model: bytes, text: str = "text", id_column: str = "doc_id") -> DataFrame:
