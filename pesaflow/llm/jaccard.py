@@ -7,8 +7,10 @@ overlap, and only pairs that may reach the threshold have their sorted arrays
 intersected. The result is exact, up to equal 64-bit hashes of different n-grams.
 
 Equal sets are joined once, whatever their number, and large tiles are compared
-in rounds (see ``linking``). How common an n-gram is comes from counts over the
-whole table, kept in a fixed number of buckets; they only set the order.
+in rounds (see ``linking``). Any order that is the same for all documents gives right
+results; here the n-grams that the whole table has most come last, and otherwise
+the longest come first, since long words are rare. The counts are kept in a fixed
+number of buckets.
 
 Words are runs without white space, A-Z in lower case. A document of fewer words
 than the n-gram has its whole sequence as the only member. Null texts and texts
@@ -35,15 +37,16 @@ from .linking import few_of, link_groups, shared_keys, stored
 BUCKETS = 1 << 20
 
 
-def shingle_sets(block: Block, n: int) -> Iterator[np.ndarray]:
-    """Each text's distinct n-gram hashes in ascending order."""
+def shingle_sets(block: Block, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct n-gram hashes in ascending order, and the number of bytes in each one's words."""
     hashes = ngram_hashes(block.word_hash, n)
+    starts, ends = block.word_bounds
+    bytes_before = np.concatenate([[0], np.cumsum(ends - starts)])
     for a, b in zip(block.first_word.tolist(), block.first_word[1:].tolist(), strict=False):
-        if b - a >= n:
-            ranked = np.sort(hashes[a : b - n + 1])
-            yield ranked[np.concatenate([[True], ranked[1:] != ranked[:-1]])]
-        else:
-            yield ngram_hashes(block.word_hash[a:b], b - a) if b > a else np.zeros(0, np.uint64)
+        size = min(n, b - a)
+        found = hashes[a : b - n + 1] if b - a >= n else ngram_hashes(block.word_hash[a:b], size) if size else hashes[:0]
+        found, first = np.unique(found, return_index=True)
+        yield found, bytes_before[a + first + size] - bytes_before[a + first]
 
 
 def _common_ngrams(docs: DataFrame, text: str, n: int) -> np.ndarray:
@@ -85,13 +88,13 @@ def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray) -> dict[st
     """Each text's set size, its set's own hash, its bitmap and the keys of its tiles."""
     out: dict[str, list] = {"n_shingles": [], "set_id": [], "bitmap": [], "keys": []}
     for block in blocks(texts, fold_case=True):
-        for found in shingle_sets(block, n):
+        for found, length in shingle_sets(block, n):
             size = len(found)
             keys = np.zeros(0, np.int64)
             if size:
                 # Sets that are alike share a member that is among the rarest of both, this many of each.
                 rarest = size + (-percent * size // 100) + 1
-                order = np.lexsort((found, common[found & np.uint64(BUCKETS - 1)]))[:rarest]
+                order = np.lexsort((found, -length, common[found & np.uint64(BUCKETS - 1)]))[:rarest]
                 band = size.bit_length()
                 bands = [band] if size * 100 // percent < 1 << band else [band, band + 1]
                 keys = np.concatenate([mix(found[order] + np.uint64(b)) for b in bands]).astype(np.int64)
@@ -101,7 +104,7 @@ def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray) -> dict[st
 
 
 def _members(texts: pa.Array, n: int) -> dict[str, list]:
-    sets = [found for block in blocks(texts, fold_case=True) for found in shingle_sets(block, n)]
+    sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
     return {"own_id": map(_set_id, sets), "members": [found.tobytes() for found in sets]}
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Hubs of a group in the first round, and how many times more in each further one.
-HUBS = 4
+HUBS = 1
 MORE_HUBS = 8
 #: Bits of the bitmap that thins out rows before a join.
 PLACES = 1 << 24
@@ -55,18 +55,18 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     links of a node with itself are left out.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
-    for step in range(1_000):
+    step = 0
+    while True:
         edges = stored(edges, f"{folder}/{step}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38)"))).first()
-        if now == before or not now[0]:
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("tied")).union(edges.select("v", F.lit(0)))
+        if ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.count("*").alias("n")).where("tied > 0 and n > 1").isEmpty():
             break
-        before = now
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         edges = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        step += 1
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
 
 
