@@ -35,8 +35,8 @@ PARAGRAPH = 20
 #: A paragraph begins within any so many words in a row.
 SPACING = MIN_WORDS - PARAGRAPH
 SHINGLE = 5
-#: Bands, and signature values in each: two paragraphs of similarity s collide with 1 - (1 - s^3)^2.
-BANDS, BAND_ROWS = 2, 3
+#: Bands, and signature values in each: two paragraphs of similarity s collide with 1 - (1 - s^5)^2, and equal ones always.
+BANDS, BAND_ROWS = 2, 5
 SIMILARITY = 0.8
 
 
