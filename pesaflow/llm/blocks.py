@@ -16,11 +16,14 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 19
+#: Bytes of text whose results are made and returned at once.
+BATCH_BYTES = 1 << 22
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _MASK = (1 << 64) - 1
 
@@ -162,6 +165,16 @@ def blocks(texts: pa.Array, separators: tuple[int, ...] = WHITE_SPACE, fold_case
         i = j
 
 
+def small_batches(batch: pa.RecordBatch, text: int, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have limited size together, or single rows."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    i = 0
+    while i < batch.num_rows:
+        j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + size, "right")))
+        yield batch.slice(i, j - i)
+        i = j
+
+
 def map_texts(
     docs: DataFrame,
     kernel: Callable[[pa.Array], dict[str, Sequence]],
@@ -180,7 +193,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, n)):
             out = kernel(batch.column(n))
             columns = [pa.array(out[f.name], to_arrow_type(f.dataType)) for f in added]
             yield pa.RecordBatch.from_arrays([*batch.columns[:n], *columns], names=[f.name for f in (*kept, *added)])

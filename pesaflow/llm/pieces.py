@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -32,7 +33,7 @@ from .blocks import map_texts
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks and pairs remembered by a worker; beyond it, the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceTokenizer:
@@ -192,8 +193,13 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: Sequen
 
     def kernel(texts: pa.Array) -> dict[str, list]:
         known = tokenizer(model)
-        found = [(x or "", known.encode(x)) for x in texts.to_pylist()]
-        return {"ids": [ids for _, ids in found], "exact": [known.decode(ids) == x for x, ids in found]}
+        ids, exact = [], []
+        for value in texts:
+            text = value.as_py() or ""
+            found = known.encode(text)
+            ids.append(np.array(found, np.int32))
+            exact.append(known.decode(found) == text)
+        return {"ids": ids, "exact": exact}
 
     return map_texts(docs, kernel, [("ids", "array<int>"), ("exact", "boolean")], text, keep)
 
