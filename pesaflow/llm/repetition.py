@@ -59,7 +59,7 @@ def _lines(block: Block, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(block.data == 0x0A)
     starts = np.union1d(block.offsets[:-1], ends + 1)
     starts = starts[starts < len(block.data)]
-    stops = np.concatenate([starts[1:], [len(block.data)]])
+    stops = np.concatenate([starts[1:], [len(block.data)]])[: len(starts)]
     stops = stops - ((stops > starts) & (block.data[stops - 1] == 0x0A))
     filled = chars[stops] > chars[starts]
     starts, stops = starts[filled], stops[filled]
