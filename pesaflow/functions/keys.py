@@ -18,7 +18,7 @@ from .sql import ident
 def day_from_tdate(tdate: str) -> Column:
     """``yyyyMMdd`` text as a DATE; NULL unless eight digits forming a real date."""
     t = ident(tdate)
-    return F.expr(f"CASE WHEN {t} RLIKE '^[0-9]{{8}}$' THEN try_to_date({t}, 'yyyyMMdd') END")
+    return F.expr(f"CASE WHEN {t} RLIKE '^[0-9]{{8}}\\\\z' THEN try_to_date({t}, 'yyyyMMdd') END")
 
 
 def ts_from_transaction_date(transaction_date: str) -> Column:
@@ -48,7 +48,7 @@ def compact_date_key(text: str) -> Column:
     The digits are not checked as a date.
     """
     stripped = f"translate({ident(text)}, '-: .', '')"
-    return F.expr(f"CASE WHEN {stripped} RLIKE '^[0-9]+$' THEN try_cast({stripped} AS BIGINT) END")
+    return F.expr(f"CASE WHEN {stripped} RLIKE '^[0-9]+\\\\z' THEN try_cast({stripped} AS BIGINT) END")
 
 
 def midnight_key(moment: str) -> Column:
@@ -60,5 +60,5 @@ def midnight_key(moment: str) -> Column:
 def midnight_key_of_text(text: str) -> Column:
     """Midnight key of a day written ``yyyy-MM-dd``; NULL unless a real date in that form."""
     t = ident(text)
-    d = f"CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+    d = f"CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_to_date({t}, 'yyyy-MM-dd') END"
     return F.expr(f"(CAST(year({d}) AS BIGINT) * 10000 + month({d}) * 100 + dayofmonth({d})) * 1000000")

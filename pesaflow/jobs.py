@@ -227,9 +227,9 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_transactions_table(spark, txn_path)
 
 
-def load_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_all_sources(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest and publish both canonical tables; return per-source row counts."""
-    result = ingest.load_all_sources(spark, _tables(tables_dir), new_run_dir(spark, "load_all_sources"))
+    result = ingest.load_all_sources(spark, _tables(tables_dir), folder or new_run_dir(spark, "load_all_sources"))
     return result.counts
 
 
@@ -440,7 +440,7 @@ def midnight_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 
-def _export(spark: SparkSession, rows: DataFrame, writer, header, name: str, single_file: bool = True) -> DataFrame:
+def _export(spark: SparkSession, rows: DataFrame, writer, header, name: str, single_file: bool = False) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/{name}.csv"
     writer(rows, path, single_file=single_file)
     return csv_sink.read_export(spark, path, header)
@@ -461,7 +461,7 @@ def export_type_report(spark: SparkSession, tables_dir: str, start: Day = START,
 def export_transactions(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
     """Write an all-provider search result as CSV; return the file read back as text."""
     rows = search_plan.search_transactions(spark, _tables(tables_dir), "All", "", start, end)
-    return _export(spark, rows, csv_sink.export_transactions, csv_sink.TRANSACTIONS_HEADER, "transactions", False)
+    return _export(spark, rows, csv_sink.export_transactions, csv_sink.TRANSACTIONS_HEADER, "transactions")
 
 
 def export_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,33 +509,35 @@ def number_staff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- continuous and incremental loads
 
 
-def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_transactions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the feed files into the canonical table until caught up; return the table."""
-    targets = stream_ingest.StreamTargets(new_run_dir(spark, "stream_ingest_transactions"))
+    targets = stream_ingest.StreamTargets(folder or new_run_dir(spark, "stream_ingest_transactions"))
     sources = stream_ingest.feed_sources(tables_dir)
     stream_ingest.run_until_caught_up(stream_ingest.start_transaction_ingest(spark, sources, targets, available_now=True))
     return stream_ingest.read_streamed_transactions(spark, targets)
 
 
-def stream_ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_daily_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the daily summary files into the canonical daily table until caught up; return it."""
-    targets = stream_ingest.StreamTargets(new_run_dir(spark, "stream_ingest_daily_reports"))
+    targets = stream_ingest.StreamTargets(folder or new_run_dir(spark, "stream_ingest_daily_reports"))
     source = f"{tables_dir.rstrip('/')}/daily_reports*.parquet"
     stream_ingest.run_until_caught_up(stream_ingest.start_daily_ingest(spark, source, targets, available_now=True))
     return stream_ingest.read_streamed_daily(spark, targets)
 
 
-def live_dashboard(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END) -> DataFrame:
+def live_dashboard(
+    spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END, folder: str | None = None
+) -> DataFrame:
     """Run the live dashboard over the daily summary files until caught up; return the latest snapshot."""
-    out = new_run_dir(spark, "live_dashboard")
+    out = folder or new_run_dir(spark, "live_dashboard")
     source = f"{tables_dir.rstrip('/')}/daily_reports*.parquet"
     stream_ingest.run_until_caught_up([live.start_live_dashboard(spark, source, out, start, end, available_now=True)])
     return live.read_live_dashboard(spark, out)
 
 
-def incremental_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_ingest_transactions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load feed files not loaded before into the canonical table; return the table."""
-    warehouse = new_run_dir(spark, "incremental_ingest_transactions")
+    warehouse = folder or new_run_dir(spark, "incremental_ingest_transactions")
     sources = stream_ingest.feed_sources(tables_dir)
     incremental.load_new_files(spark, sources, warehouse)
     return incremental.read_incremental_table(spark, warehouse)
@@ -544,9 +546,9 @@ def incremental_ingest_transactions(spark: SparkSession, tables_dir: str) -> Dat
 # ---------------------------------------------------------------- staff batches
 
 
-def _run_staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> staff_store.StaffVersion:
+def _run_staff_batch(spark: SparkSession, tables_dir: str, actions, name: str, folder: str | None) -> staff_store.StaffVersion:
     tables = _tables(tables_dir)
-    store = new_run_dir(spark, name)
+    store = folder or new_run_dir(spark, name)
     requests = src.read_staff_requests(spark, tables.path("staff_requests"))
     version = staff_store.run_staff_batch(
         spark,
@@ -560,29 +562,29 @@ def _run_staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -
     return version
 
 
-def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str) -> DataFrame:
-    version = _run_staff_batch(spark, tables_dir, actions, name)
+def _staff_batch(spark: SparkSession, tables_dir: str, actions, name: str, folder: str | None) -> DataFrame:
+    version = _run_staff_batch(spark, tables_dir, actions, name, folder)
     return spark.read.parquet(version.staffs).select(*STAFF_COLUMNS)
 
 
-def apply_staff_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_staff_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply every pending registration and edit; return the published staff table."""
-    return _staff_batch(spark, tables_dir, None, "apply_staff_requests")
+    return _staff_batch(spark, tables_dir, None, "apply_staff_requests", folder)
 
 
-def staff_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staff_append(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the pending registrations only; return the published staff table."""
-    return _staff_batch(spark, tables_dir, ("register",), "staff_append")
+    return _staff_batch(spark, tables_dir, ("register",), "staff_append", folder)
 
 
-def staff_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staff_update(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the pending edits only; return the published staff table."""
-    return _staff_batch(spark, tables_dir, ("edit",), "staff_update")
+    return _staff_batch(spark, tables_dir, ("edit",), "staff_update", folder)
 
 
-def staff_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staff_request_outcomes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply every pending staff request; return each request's outcome and reason."""
-    version = _run_staff_batch(spark, tables_dir, None, "staff_request_outcomes")
+    version = _run_staff_batch(spark, tables_dir, None, "staff_request_outcomes", folder)
     return spark.read.parquet(version.outcomes).select(
         "request_id", "submitted_at", "action", "old_username", "username", "outcome"
     )

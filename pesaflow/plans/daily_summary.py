@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import providers as reg
-from ..operators.joins import broadcast_if_small
 from ..schemas import MONEY
 
 
@@ -28,7 +27,7 @@ def product_key(name: str | Column, provider: str | Column | None = None) -> Col
         return key
     p = F.lower(F.col(provider) if isinstance(provider, str) else provider)
     prefix = F.concat(p, F.lit(" "))
-    return F.when(F.startswith(key, prefix), F.substring(key, F.length(prefix) + 1, 1 << 20)).otherwise(key)
+    return F.when(F.startswith(key, prefix), F.substr(key, F.length(prefix) + 1)).otherwise(key)
 
 
 def catalogue_types(catalogue: DataFrame) -> DataFrame:
@@ -47,20 +46,13 @@ def daily_summary_from_transactions(txns: DataFrame, catalogue: DataFrame) -> Da
     ``txns`` are canonical transactions with a valid time; ``catalogue`` is an
     operation catalogue (``name``, ``type``).
     """
-    types = broadcast_if_small(catalogue_types(catalogue))
-    keyed = txns.select(
-        "provider",
-        "day",
-        "products_brand",
-        "amount",
-        product_key("products_brand", "provider").alias("product_key"),
-    )
-    typed = keyed.join(types, "product_key", "left")
-    summary = typed.groupBy("provider", "day", "products_brand", "operation_type").agg(
+    # A product's type depends on its name alone, so the few groups are typed, not the transactions.
+    summary = txns.groupBy("provider", "day", "products_brand").agg(
         F.count(F.lit(1)).alias("tr_count"),
         F.sum("amount").cast(MONEY).alias("sum_amount"),
     )
-    return summary.select(
+    keyed = summary.withColumn("product_key", product_key("products_brand", "provider"))
+    return keyed.join(catalogue_types(catalogue), "product_key", "left").select(
         "provider",
         "day",
         "products_brand",

@@ -1,15 +1,17 @@
 """Scheduled batch load that only takes feed files not loaded before.
 
 State lives next to the table: each run writes its rows and quarantine into a
-``run_id=`` partition of its own, then commits by appending the list of files
-it loaded to the ``_loaded_files`` log in a single-file write. Readers keep
-only runs named in the log (a partition filter), so a run stopped before its
-commit leaves nothing visible and its files are simply taken again by the next
-run. A run that finds no new files writes nothing.
+``run_id=`` partition of its own, lists its files in the ``_loaded_files`` log and
+then publishes itself. Readers keep only published runs that build on one
+another. So a run that is stopped leaves nothing visible, and of two overlapping
+runs only one counts; the next run takes what is missing. A file that does not
+have its feed's layout is held back and reported until it is corrected. A run
+that finds no new files writes nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,10 +23,13 @@ from pyspark.sql import functions as F
 
 from .. import providers as reg
 from ..frames import literal_frame
-from ..sources.tables import normalize_transactions, read_checked
+from ..sources.tables import misfits, normalize_transactions
 from ..schemas import feed_schema
+from ..storage import accepted_versions, publish
 from .ingest import TXN_COLUMNS, TXN_QUARANTINE_COLUMNS, ingest_transactions_frame, write_ingested_transactions
 
+log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = "run_id string, provider string, file string"
 _LOG_FIELDS = [("run_id", "string"), ("provider", "string"), ("file", "string")]
 
@@ -33,6 +38,7 @@ _LOG_FIELDS = [("run_id", "string"), ("provider", "string"), ("file", "string")]
 class IncrementalRun:
     run_id: str | None
     files_loaded: int
+    files_held_back: int = 0
 
 
 def _log_path(warehouse: str) -> str:
@@ -47,10 +53,15 @@ def _run_path(warehouse: str, run_id: str) -> str:
     return f"{_table_root(warehouse)}/run_id={run_id}"
 
 
+def _published_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ids of the runs that count, one row each."""
+    return literal_frame(spark, [("run_id", "string")], [(run,) for run in accepted_versions(spark, warehouse)])
+
+
 def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The commit log: one row per loaded file and the run that loaded it."""
+    """One row per loaded file and the published run that loaded it."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(_log_path(warehouse))
+        return spark.read.schema(_LOG_SCHEMA).json(_log_path(warehouse)).join(_published_runs(spark, warehouse), "run_id")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return literal_frame(spark, _LOG_FIELDS, [])
@@ -78,40 +89,40 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     if not listings:
         return IncrementalRun(None, 0)
     candidates = reduce(DataFrame.unionByName, listings)
+    runs = accepted_versions(spark, warehouse)
     fresh = candidates.join(loaded_files(spark, warehouse).select("file"), "file", "left_anti").collect()
     new: dict[str, list[str]] = {}
     for row in fresh:
         new.setdefault(row["provider"], []).append(row["file"])
-    for files in new.values():
-        files.sort()
+    held_back = 0
+    for label, files in list(new.items()):
+        wrong = {w["file"]: w["problem"] for w in misfits(spark, files, feed_schema(reg.by_label(label))).collect()}
+        for file, problem in wrong.items():
+            log.warning("held back %s: %s", file, problem)
+        held_back += len(wrong)
+        new[label] = sorted(f for f in files if f not in wrong)
+    new = {label: files for label, files in new.items() if files}
     if not new:
-        return IncrementalRun(None, 0)
+        return IncrementalRun(None, 0, held_back)
     run_id = f"r{uuid.uuid4().hex}"
     parts = []
     for label, files in new.items():
-        feed = read_checked(spark, files, feed_schema(reg.by_label(label)))
-        normalized = normalize_transactions(feed, label)
+        normalized = normalize_transactions(spark.read.schema(feed_schema(reg.by_label(label))).parquet(*files), label)
         parts.append(normalized.select(F.lit(label).alias("provider"), *normalized.columns))
     ingested = ingest_transactions_frame(reduce(DataFrame.unionByName, parts))
     write_ingested_transactions(ingested, _run_path(warehouse, run_id))
     entries = [(run_id, label, f) for label, files in new.items() for f in files]
-    literal_frame(spark, _LOG_FIELDS, entries).coalesce(1).write.mode("append").json(_log_path(warehouse))
-    return IncrementalRun(run_id, len(entries))
-
-
-def _committed_runs(spark: SparkSession, warehouse: str) -> list[str]:
-    return sorted({r["run_id"] for r in loaded_files(spark, warehouse).select("run_id").distinct().collect()})
+    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(warehouse))
+    publish(spark, warehouse, run_id, runs[-1] if runs else None)
+    return IncrementalRun(run_id, len(entries), held_back)
 
 
 def read_incremental_table(spark: SparkSession, warehouse: str, part: str = "table") -> DataFrame | None:
     """Rows of all committed runs (``part`` is ``table`` or ``quarantine``); ``None`` before the first run."""
-    runs = _committed_runs(spark, warehouse)
-    if not runs:
+    if not accepted_versions(spark, warehouse):
         return None
     status = "loaded" if part == "table" else "quarantined"
-    rows = spark.read.parquet(_table_root(warehouse)).where(
-        (F.col("status") == F.lit(status)) & F.col("run_id").isin(*runs)
-    )
+    rows = spark.read.parquet(_table_root(warehouse)).where(F.col("status") == F.lit(status)).join(_published_runs(spark, warehouse), "run_id")
     if part == "table":
         return rows.withColumn("day", F.col("day").cast("date")).select(*TXN_COLUMNS)
     return rows.select(*TXN_QUARANTINE_COLUMNS)

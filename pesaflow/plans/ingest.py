@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import periods
 from .. import providers as reg
@@ -30,13 +30,14 @@ from ..sources.tables import (
     provider_transactions,
     read_daily_reports,
 )
-from ..schemas import TRANSACTIONS
+from ..schemas import DAILY_REPORTS, TRANSACTIONS
 from ..session import new_run_dir
-from ..storage import save
+from ..storage import latest_version, publish, save
 
 log = logging.getLogger(__name__)
 
 DAILY_COLUMNS = ("provider", "day", "products_brand", "operation_type", "tr_count", "sum_amount", "sum_fee")
+DAILY_TABLE = "provider string, day date, products_brand string, operation_type string, tr_count bigint, sum_amount decimal(20,2), sum_fee decimal(20,2)"
 TXN_COLUMNS = (
     "provider",
     "transaction_id",
@@ -68,7 +69,7 @@ def ingest_daily_frame(raw: DataFrame) -> Ingested:
     typed = raw.select(*raw.columns, provider_of_source("source").alias("provider"), day_from_tdate("tdate").alias("day"))
     rows = typed.where(F.col("day").isNotNull()).select(*DAILY_COLUMNS)
     quarantine = typed.where(F.col("day").isNull()).select(*raw.columns, "provider")
-    return Ingested(rows, quarantine)
+    return Ingested(rows, quarantine, typed.withColumn("loaded", F.col("day").isNotNull()))
 
 
 def ingest_daily(spark: SparkSession, path: str | list[str]) -> Ingested:
@@ -126,20 +127,19 @@ def ingest_transactions(
     return ingest_transactions_frame(reduce(DataFrame.unionByName, parts))
 
 
-def _clustered(rows: DataFrame, *sort: str) -> DataFrame:
-    """Rows grouped by provider and day into files of the target size, sorted inside.
+def _clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows cut into ranges of an order and sorted inside.
 
-    The rebalance hint hash-partitions on (provider, day) and lets adaptive
-    execution split a hot provider-day over several tasks and merge thin ones,
-    without a sampling pass; files then carry narrow day ranges, so period
-    filters skip files and row groups by their statistics.
+    Files then cover narrow stretches of one provider's time, so period filters skip
+    most of them by their statistics. The last columns tell busy moments apart, so
+    that these can be split too.
     """
-    return rows.hint("rebalance", "provider", "day").sortWithinPartitions(*sort)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_daily(rows: DataFrame, path: str) -> None:
     """Write canonical daily rows in one folder per provider, clustered by day."""
-    save(_clustered(rows, "provider", "day").write.partitionBy("provider"), path)
+    save(_clustered(rows, "provider", "day", "products_brand", "tr_count").write.partitionBy("provider"), path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
@@ -158,7 +158,7 @@ def write_ingested_transactions(ingested: Ingested, path: str) -> tuple[str, str
     """
     status = F.when(F.col("loaded"), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status")
     rows = ingested.typed.select(*TXN_COLUMNS, status)
-    save(_clustered(rows, "status", "provider", "transaction_date").write.partitionBy("status", "provider"), path)
+    save(_clustered(rows, "status", "provider", "transaction_date", "transaction_id").write.partitionBy("status", "provider"), path)
     return f"{path}/status=loaded", f"{path}/status=quarantined"
 
 
@@ -173,7 +173,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("day", F.col("day").cast("date")).select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_TABLE).parquet(path).select(*DAILY_COLUMNS)
+
+
+def read_daily_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(StructType([*DAILY_REPORTS.fields, StructField("provider", StringType())])).parquet(path)
 
 
 def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
@@ -188,34 +192,13 @@ def read_transactions_quarantine(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
-def _versions_path(warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/_published"
-
-
 def published_version(spark: SparkSession, warehouse: str) -> str | None:
     """The folder of the latest published version, or ``None`` before the first load."""
-    path = _versions_path(warehouse)
-    try:
-        log = spark.read.schema("version string, published_at timestamp_ntz, seq bigint").json(path)
-        latest = log.orderBy(F.col("seq").desc()).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return latest[0]["version"] if latest else None
+    return latest_version(spark, warehouse)
 
 
 def _publish(spark: SparkSession, warehouse: str, version: str) -> None:
-    """Append one line to the publication log; the single-file job commit is the switch."""
-    path = _versions_path(warehouse)
-    previous = published_version(spark, warehouse)
-    seq = 0
-    if previous is not None:
-        seq = spark.read.schema("seq bigint").json(path).agg(F.max("seq")).first()[0] + 1
-    entry = literal_frame(spark, [("version", "string"), ("seq", "bigint")], [(version, seq)]).withColumn(
-        "published_at", F.localtimestamp()
-    )
-    entry.coalesce(1).write.mode("append").json(path)
+    publish(spark, warehouse, version)
 
 
 @dataclass(frozen=True)
@@ -245,22 +228,13 @@ def load_all_sources(spark: SparkSession, tables: TableFolder, warehouse: str) -
     write_quarantine(daily.quarantine, paths["daily_quarantine"])
     write_ingested_transactions(txns, f"{version}/transaction_load")
 
-    read_daily_rows = read_daily_reports(spark, tables.path("daily_reports")).select(
-        provider_of_source("source").alias("provider")
-    )
-    read_txn_rows = reduce(
-        DataFrame.unionByName,
-        [
-            provider_transactions(spark, tables.path(p.feed_table), p.label).select("provider")
-            for p in reg.PROVIDERS
-        ],
-    )
+    # Counted from the same scans that were written: files that arrive meanwhile belong to the next load.
     counts = load_counts(
         spark,
-        read_daily_rows,
-        spark.read.parquet(paths["daily"]),
-        spark.read.parquet(paths["daily_quarantine"]),
-        read_txn_rows,
+        daily.typed.select("provider"),
+        read_daily_table(spark, paths["daily"]),
+        read_daily_quarantine(spark, paths["daily_quarantine"]),
+        txns.typed.select("provider"),
         read_transactions_table(spark, paths["transactions"]),
         read_transactions_quarantine(spark, paths["transactions_quarantine"]),
     ).cache()
@@ -347,7 +321,7 @@ def run_ingest_daily(spark: SparkSession, tables: TableFolder, out_dir: str | No
     ingested = ingest_daily(spark, tables.path("daily_reports"))
     write_daily(ingested.rows, f"{out}/daily")
     write_quarantine(ingested.quarantine, f"{out}/daily_quarantine")
-    quarantined = spark.read.parquet(f"{out}/daily_quarantine").count()
+    quarantined = read_daily_quarantine(spark, f"{out}/daily_quarantine").count()
     log.info("daily summaries: %d rows quarantined for an invalid day", quarantined)
     return f"{out}/daily", f"{out}/daily_quarantine", quarantined
 

@@ -7,6 +7,8 @@ version folder, and then publishes that version by appending one line to the
 publication log. A batch never writes over the tables it reads. A batch
 stopped before publishing leaves nothing visible; running it again, or twice,
 gives the same tables, because applied requests are recorded with the version.
+Of two batches that start from the same version, the one published first counts,
+and the next batch applies the other's requests.
 """
 
 from __future__ import annotations
@@ -16,19 +18,15 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..frames import literal_frame
 from ..schemas import STAFF_COLUMNS
-from ..storage import save
+from ..storage import accepted_versions, publish, save
 from .staff_requests import apply_staff_requests
 
 log = logging.getLogger(__name__)
 
-_LOG_SCHEMA = "version string, seq bigint"
-
 
 @dataclass(frozen=True)
 class StaffVersion:
@@ -37,26 +35,12 @@ class StaffVersion:
     outcomes: str | None
 
 
-def _log_path(store: str) -> str:
-    return f"{store.rstrip('/')}/_published"
-
-
-def _published(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    try:
-        rows = spark.read.schema(_LOG_SCHEMA).json(_log_path(store)).collect()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    return sorted((r["seq"], r["version"]) for r in rows)
-
-
 def current_version(spark: SparkSession, store: str, base_staffs: str, base_logins: str) -> StaffVersion:
     """The latest published version, or the base tables before the first batch."""
-    published = _published(spark, store)
+    published = accepted_versions(spark, store)
     if not published:
         return StaffVersion(base_staffs, base_logins, None)
-    folder = published[-1][1]
+    folder = published[-1]
     return StaffVersion(f"{folder}/staffs", f"{folder}/staff_logins", f"{folder}/outcomes")
 
 
@@ -70,12 +54,12 @@ def run_staff_batch(
     base_paths: tuple[str, str] = ("", ""),
 ) -> StaffVersion:
     """Apply pending requests (optionally only some actions) and publish the new version."""
-    published = _published(spark, store)
+    published = accepted_versions(spark, store)
     if published:
         cur = current_version(spark, store, *base_paths)
         staffs = spark.read.parquet(cur.staffs).select(*STAFF_COLUMNS)
         logins = spark.read.parquet(cur.logins).select("username", "password")
-        done = spark.read.parquet(*[f"{v}/outcomes" for _, v in published]).select("request_id")
+        done = spark.read.parquet(f"{published[-1]}/done")
     else:
         cur = StaffVersion(*base_paths, None)
         staffs, logins = base_staffs, base_logins
@@ -85,8 +69,10 @@ def run_staff_batch(
         pending = pending.where(F.col("action").isin(*list(actions)))
     if done is not None:
         pending = pending.join(done, "request_id", "left_anti")
-    pending = pending.checkpoint(eager=True)
-    if pending.isEmpty():
+    # The choice of requests is fixed by their ids, so that no copy of a password stays behind.
+    chosen = pending.select("request_id").checkpoint(eager=True)
+    pending = requests.join(chosen, "request_id", "left_semi")
+    if chosen.isEmpty():
         log.info("no pending staff requests")
         return cur
     batch = apply_staff_requests(staffs, logins, pending)
@@ -94,9 +80,11 @@ def run_staff_batch(
     save(batch.staffs.write, f"{folder}/staffs")
     save(batch.logins.write, f"{folder}/staff_logins")
     save(batch.outcomes.write, f"{folder}/outcomes")
+    save((chosen if done is None else chosen.union(done)).write, f"{folder}/done")
     summary = spark.read.parquet(f"{folder}/outcomes").groupBy("outcome").count().collect()
     for row in summary:
         log.info("staff requests %s: %d", row["outcome"], row["count"])
-    seq = published[-1][0] + 1 if published else 0
-    literal_frame(spark, [("version", "string"), ("seq", "bigint")], [(folder, seq)]).coalesce(1).write.mode("append").json(_log_path(store))
+    publish(spark, store, folder, published[-1] if published else None)
+    if folder not in accepted_versions(spark, store):
+        log.warning("another batch was published meanwhile; these requests are applied by the next one")
     return StaffVersion(f"{folder}/staffs", f"{folder}/staff_logins", f"{folder}/outcomes")

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,11 +38,52 @@ class TableFolder:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
 
+def misfits(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The Parquet files (``file``) whose own columns or types differ from a layout, with the ``problem``.
+
+    Tasks read the files' footers side by side. Where the storage is one that only
+    Spark can open, they get the files' contents from it instead.
+    """
+    expected = {f.name: f.dataType.simpleString() for f in schema.fields}
+    listing = spark.read.format("binaryFile").load(paths).select("path", "content")
+    first = listing.select("path").first()
+    try:
+        FileSystem.from_uri(first["path"].replace("file:/", "file:///", 1) if first else "file:///")
+        listing = listing.select("path", F.lit(None).cast("binary").alias("content"))
+    except (pa.ArrowInvalid, OSError):
+        pass
+
+    def check(frames):
+        import io
+
+        import pandas
+        import pyarrow.parquet
+        from pyarrow.fs import FileSystem
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        for frame in frames:
+            found = []
+            for path, content in zip(frame["path"], frame["content"], strict=True):
+                if content is None:
+                    system, place = FileSystem.from_uri(path.replace("file:/", "file:///", 1))
+                    with system.open_input_file(place) as file:
+                        own = pyarrow.parquet.read_schema(file)
+                else:
+                    own = pyarrow.parquet.read_schema(io.BytesIO(content))
+                kinds = {f.name: from_arrow_type(f.type, prefer_timestamp_ntz=True).simpleString() for f in own if f.name in expected}
+                wrong = [f"{n} is {kinds[n]}, expected {t}" if n in kinds else f"missing column {n}" for n, t in expected.items() if kinds.get(n) != t]
+                if wrong:
+                    found.append((path, "; ".join(wrong)))
+            yield pandas.DataFrame(found, columns=["file", "problem"])
+
+    return listing.mapInPandas(check, "file string, problem string")
+
+
 def read_checked(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Read Parquet with a fixed schema, after checking the files' own schema against it.
+    """Read Parquet with a fixed schema, after checking every file's own schema against it.
 
-    Extra columns in the files are ignored; a missing column or a different type
-    raises ``SchemaMismatch`` instead of yielding a column of NULLs.
+    Extra columns in the files are ignored; a missing column or a different type in
+    any file raises ``SchemaMismatch`` instead of yielding a column of NULLs.
     """
     paths = [path] if isinstance(path, str) else list(path)
     files = spark.read.parquet(*paths)
@@ -53,6 +96,11 @@ def read_checked(spark: SparkSession, path: str | list[str], schema: StructType)
             problems.append(f"{field.name} is {found[field.name].simpleString()}, expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{', '.join(paths)}: " + "; ".join(problems))
+    # One file's schema is what Spark has just read.
+    if len(files.inputFiles()) > 1:
+        wrong = misfits(spark, paths, schema).limit(10).collect()
+        if wrong:
+            raise SchemaMismatch("; ".join(f"{w['file']}: {w['problem']}" for w in wrong))
     return files.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 

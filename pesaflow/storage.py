@@ -8,7 +8,11 @@ came from a caller, a setting or the data is never deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from .frames import literal_frame
 
 _WRITTEN_IN_THIS_RUN: set[str] = set()
 
@@ -27,3 +31,44 @@ def save(writer: DataFrameWriter, path: str, fmt: str = "parquet") -> str:
 
 def written_in_this_run(path: str) -> bool:
     return _key(path) in _WRITTEN_IN_THIS_RUN
+
+
+# ---------------------------------------------------------------- publishing versions
+
+_LOG_SCHEMA = "version string, parent string, published_at bigint"
+
+
+def _log(spark: SparkSession, path: str) -> list[tuple[int, str, str | None]]:
+    """The publications below a folder, oldest first: time, version, and the version it was made from."""
+    try:
+        rows = spark.read.schema(_LOG_SCHEMA).json(f"{_key(path)}/_published").collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return []
+        raise
+    return sorted((r["published_at"], r["version"], r["parent"]) for r in rows)
+
+
+def publish(spark: SparkSession, path: str, version: str, parent: str | None = None) -> None:
+    """Make a version visible by one more line in the publication log; the single-file commit is the switch."""
+    entry = literal_frame(spark, [("version", "string"), ("parent", "string")], [(version, parent)])
+    entry.withColumn("published_at", F.expr("unix_micros(current_timestamp())")).coalesce(1).write.mode("append").json(f"{_key(path)}/_published")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The version published last, for results that each replace the one before."""
+    log = _log(spark, path)
+    return log[-1][1] if log else None
+
+
+def accepted_versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions that build on one another, oldest first, for results that continue the one before.
+
+    Of two that were made from the same version at the same time, the one published
+    first counts. The other is left out, and what it did is done again by the next run.
+    """
+    accepted: list[str] = []
+    for _, version, parent in _log(spark, path):
+        if parent == (accepted[-1] if accepted else None):
+            accepted.append(version)
+    return accepted
