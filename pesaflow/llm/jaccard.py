@@ -1,16 +1,22 @@
 """N-gram Jaccard join: which documents share nearly all their word n-grams?
 
-Two sets can only be alike if they share one of each one's rarest n-grams, and if
-their sizes are close. So a tile holds the sets of one size band that have one such
-n-gram. Within a tile, bitmaps of hashed n-grams give an upper bound of the
-overlap, and only pairs that may reach the threshold have their sorted arrays
-intersected. The result is exact, up to equal 64-bit hashes of different n-grams.
+Sets that are alike have similar sizes and differ in a limited number of members. So
+each size band cuts the range of hashes into more parts than that number, and one
+part at least is the same in both sets. A tile holds the sets of a band that agree
+in one part. Unrelated sets hardly ever do, however common each single n-gram is.
+
+Low thresholds would leave only two or three members to a part. There, a tile holds
+the sets of a band that have one of their rarest n-grams in common, since sets that
+are alike share one of these. The n-grams that the whole table has most come last,
+and otherwise the longest come first, since long words are rare. The counts are kept
+in a fixed number of buckets.
+
+Within a tile, bitmaps of hashed n-grams give an upper bound of the overlap, and
+only pairs that may reach the threshold have their sorted arrays intersected. The
+result is exact, up to equal 64-bit hashes of different n-grams.
 
 Equal sets are joined once, whatever their number, and large tiles are compared
-in rounds (see ``linking``). Any order that is the same for all documents gives right
-results; here the n-grams that the whole table has most come last, and otherwise
-the longest come first, since long words are rare. The counts are kept in a fixed
-number of buckets.
+in rounds (see ``linking``).
 
 Words are runs without white space, A-Z in lower case. A document of fewer words
 than the n-gram has its whole sequence as the only member. Null texts and texts
@@ -21,8 +27,9 @@ component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +42,10 @@ from .linking import few_of, link_groups, shared_keys, stored
 
 #: Buckets that count n-grams.
 BUCKETS = 1 << 20
+#: From this threshold on, the parts of a set are long enough to tell unrelated sets apart.
+PARTS_FROM = 85
+#: How much larger the largest set of a size band is than the smallest.
+BAND_WIDTH = 1.5
 
 
 def shingle_sets(block: Block, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,6 +82,55 @@ def _common_ngrams(docs: DataFrame, text: str, n: int) -> np.ndarray:
     return np.clip(np.floor(2 * np.log2(np.maximum(total / total.mean(), 1))), 0, 255).astype(np.uint8)
 
 
+def _shared_by(size: int, percent: int) -> int:
+    """So many first members of each set, in any order common to all, hold a shared one if the sets reach the threshold."""
+    return size + (-percent * size // 100) + 1
+
+
+@lru_cache(maxsize=1024)
+def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """The size bands of a set: its own, and a smaller one that may hold a partner.
+
+    Each has its upper end, the number of its parts, and how many of these are equal
+    at least in two sets that reach the threshold.
+    """
+    out = []
+    end = 1
+    while True:
+        if 100 * end >= percent * size:
+            changes = (100 - percent) * end // percent
+            parts = changes + 1
+            # Some parts may be empty, most of all in the band's smallest sets; a few more parts make up for those.
+            while parts < 2 * changes and parts - changes <= (empty := parts * math.exp(-end / BAND_WIDTH / parts)) + 3 * math.sqrt(empty):
+                parts += 1
+            out.append((end, parts, parts - changes))
+        if end >= size:
+            return out
+        end = max(end + 1, int(end * BAND_WIDTH))
+
+
+def _part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's tiles by its parts: two sets that reach the threshold have one in common."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
+    keys = []
+    for end, parts, equal in _bands(len(found), percent):
+        cuts = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else []
+        cuts = np.concatenate([[0], cuts, [len(found)]]).astype(np.int64)
+        filled = np.flatnonzero(np.diff(cuts))
+        band = mix(np.array([end], np.uint64))
+        keys.append(mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + mix(band + filled.astype(np.uint64))))
+        if parts - len(filled) >= equal:
+            # All equal parts may be empty if the other set has as many of them. Two such sets share one of each one's first members.
+            keys.append(mix(found[: _shared_by(len(found), percent)] ^ band))
+    return np.concatenate(keys).astype(np.int64)
+
+
+def _rare_keys(found: np.ndarray, length: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of a set's tiles by its rarest members: two sets that reach the threshold have one in common."""
+    order = np.lexsort((found, -length, common[found & np.uint64(BUCKETS - 1)]))[: _shared_by(len(found), percent)]
+    return np.concatenate([mix(found[order] + np.uint64(end)) for end, _, _ in _bands(len(found), percent)]).astype(np.int64)
+
+
 def _bitmap(found: np.ndarray) -> bytes:
     """One bit for each hashed member, in a map of at least two and less than four bits a member."""
     width = 2 << max(4, len(found).bit_length())
@@ -84,21 +144,15 @@ def _set_id(found: np.ndarray) -> int | None:
     return int(mix(np.bitwise_xor.reduce(mix(found), keepdims=True) + np.uint64(len(found))).astype(np.int64)[0]) if len(found) else None
 
 
-def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray) -> dict[str, list]:
+def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray | None) -> dict[str, list]:
     """Each text's set size, its set's own hash, its bitmap and the keys of its tiles."""
     out: dict[str, list] = {"n_shingles": [], "set_id": [], "bitmap": [], "keys": []}
     for block in blocks(texts, fold_case=True):
         for found, length in shingle_sets(block, n):
-            size = len(found)
-            keys = np.zeros(0, np.int64)
-            if size:
-                # Sets that are alike share a member that is among the rarest of both, this many of each.
-                rarest = size + (-percent * size // 100) + 1
-                order = np.lexsort((found, -length, common[found & np.uint64(BUCKETS - 1)]))[:rarest]
-                band = size.bit_length()
-                bands = [band] if size * 100 // percent < 1 << band else [band, band + 1]
-                keys = np.concatenate([mix(found[order] + np.uint64(b)) for b in bands]).astype(np.int64)
-            for name, value in zip(out, (size, _set_id(found), _bitmap(found), keys), strict=True):
+            keys = found[:0].astype(np.int64)
+            if len(found):
+                keys = _part_keys(found, percent) if common is None else _rare_keys(found, length, percent, common)
+            for name, value in zip(out, (len(found), _set_id(found), _bitmap(found), keys), strict=True):
                 out[name].append(value)
     return out
 
@@ -148,7 +202,7 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links of at least ``percent`` lead to."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "jaccard")
     plain = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text"))
-    common = _common_ngrams(plain, "text", n)
+    common = None if percent >= PARTS_FROM else _common_ngrams(plain, "text", n)
     fields = [("n_shingles", "long"), ("set_id", "long"), ("bitmap", "binary"), ("keys", "array<long>")]
     rows = stored(map_texts(plain, lambda texts: _tiles(texts, n, percent, common), fields), f"{folder}/tiles")
     known = rows.where("doc_id is not null")

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import numpy as np
 from pesaflow.llm import jaccard, passages, sharding, warc
 
 from .conftest import ODD_TEXTS, prose
@@ -117,3 +118,15 @@ def test_damaged_records_are_reported():
     assert "length" in warc.parse_record(record.replace(b"body", b"bodies"))[-1]
     assert "header" in warc.parse_record(b"nonsense")[-1]
     assert list(warc.decompress_records(b"".join(warc.compress_records(iter([record, record]))))) == [record, record]
+
+
+def test_similar_sets_share_a_tile():
+    random = np.random.default_rng(5)
+    for size in (1, 2, 9, 10, 19, 20, 60, 300, 2000):
+        for _ in range(50):
+            members = random.permutation(np.unique(random.integers(0, 1 << 64, 2 * size, dtype=np.uint64)))
+            changed = random.integers(0, size // 19 + 1)
+            one, other = np.sort(members[:size]), np.sort(members[changed : size + changed])
+            assert np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(other, 90)).size
+        if size > 100:
+            assert not np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(np.sort(members[size:]), 90)).size
