@@ -29,7 +29,7 @@ from .plans import dashboard as dash
 from .plans import reports as report_plan
 from .plans import search as search_plan
 from .schemas import STAFF_COLUMNS
-from .session import new_run_dir
+from .session import new_run_dir, shared_root
 from .sinks import csv as csv_sink
 from .sources import tables as src
 from .streaming import ingest as stream_ingest
@@ -242,6 +242,14 @@ def daily_summary_from_transactions(spark: SparkSession, tables_dir: str) -> Dat
 # ---------------------------------------------------------------- reports
 
 
+def _logged(spark: SparkSession, result: report_plan.Reports) -> DataFrame:
+    """Compute the reports once, for the log and the caller alike."""
+    shared_root(spark)
+    computed = report_plan.Reports(result.rows.checkpoint())
+    computed.log_record_counts()
+    return computed.rows
+
+
 def reports(
     spark: SparkSession,
     tables_dir: str,
@@ -252,17 +260,13 @@ def reports(
 ) -> DataFrame:
     """Both labelled reports for a provider choice, type choice and period; logs each report's record count."""
     rows = daily_rows(spark, tables_dir, start, end, providers)
-    result = report_plan.reports(rows, providers, operation_type, start, end)
-    result.log_record_counts()
-    return result.rows
+    return _logged(spark, report_plan.reports(rows, providers, operation_type, start, end))
 
 
 def reports_default(spark: SparkSession, tables_dir: str, as_of: Day | None = AS_OF) -> DataFrame:
     """Both reports, all types and providers, for the week ending on ``as_of``; logs record counts."""
     start, end = periods.trailing(as_of, 7)
-    result = report_plan.reports_default(daily_rows(spark, tables_dir, start, end), as_of)
-    result.log_record_counts()
-    return result.rows
+    return _logged(spark, report_plan.reports_default(daily_rows(spark, tables_dir, start, end), as_of))
 
 
 def reports_for_provider_list(

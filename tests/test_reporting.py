@@ -16,3 +16,10 @@ def test_counts_are_logged(spark, small_tables, caplog):
     assert f"operation report: {ops} records" in caplog.text
     jobs.ingest_daily_reports(spark, small_tables)
     assert "rows quarantined for an invalid day" in caplog.text
+
+
+def test_reports_are_computed_once(spark, small_tables, capsys):
+    jobs.reports(spark, small_tables).explain()
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan
+    assert "parquet" not in plan.lower()
