@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from . import periods
 from . import providers as reg
 from .functions.keys import compact_date_key, midnight_key
-from .operators import filters, quality, totals
+from .operators import filters, quality, subscribers, totals
 from .operators import reports as report_ops
 from .operators import staff as staff_ops
 from .operators.ordering import order_by_provider as _order_by_provider
@@ -239,6 +239,11 @@ def daily_summary_from_transactions(spark: SparkSession, tables_dir: str) -> Dat
     return daily_summary.daily_summary_from_transactions(txns, operation_catalogue(spark, tables_dir))
 
 
+def subscriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per phone number over all feeds."""
+    return subscribers.subscriber_profiles(ingest.ingest_transactions(spark, _tables(tables_dir)).rows)
+
+
 # ---------------------------------------------------------------- reports
 
 
