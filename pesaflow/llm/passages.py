@@ -1,18 +1,23 @@
 """Substring deduplication: find passages that documents repeat from one another, and keep each once.
 
-A passage can stand anywhere in a text, so paragraphs are taken where the words
-themselves say so: wherever a word's hash is the smallest among its neighbours, a
-paragraph of fixed length begins. Every passage of MIN_WORDS words holds at least
-one whole paragraph, at the same words in every copy.
-
-MinHash signatures of a paragraph's five-word shingles are cut into bands.
-Paragraphs that collide in a band are joined, their exact Jaccard similarity is
-verified, and what hangs together is one component. Neighbouring repeated
-paragraphs merge into a passage, which then grows word by word as far as it agrees
-with another copy. The copy in the document of the smallest id is kept.
+A passage is repeated where every window of MIN_WORDS words has a copy in another
+document: an equal one, or one whose set of five-word shingles has a Jaccard
+similarity of SIMILARITY. So each stretch is held against a copy that shares all of
+it, whichever document that is in, and no shorter common line counts.
+
+Equal windows are found at every word. For edited ones, windows are taken where the
+words themselves say so: wherever a hash of three words is the smallest among its
+neighbours. Their MinHash signatures are cut into bands; windows that begin alike and
+collide in a band are compared, and what hangs together is one component. An edited
+passage then ends where it no longer agrees with the other copy. The copy in
+the document of the smallest id is kept. Edited passages of fewer than MIN_WORDS +
+SPACING - 1 words may have no such window.
+
+Most text is repeated nowhere. Seeds, an eighth of all runs of SEED words by their hash,
+show where: a window counts only if other documents have its seeds too.
 
 Words are runs without white space, A-Z in lower case. Null, empty and short texts
-have no paragraphs. Repetition within one document only, and rows without an id,
+have no windows. Repetition within one document only, and rows without an id,
 don't count. Rows that repeat an id are taken for the same document.
 """
 
@@ -26,18 +31,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .blocks import Block, blocks, map_texts, mix, ngram_hashes, without_words
+from .blocks import Block, blocks, map_texts, mix, ngram_hashes, small_batches, whole_ngrams, without_words
 from .linking import few_of, link_groups, shared_keys, stored
 
-#: Shortest passage that counts as repeated.
+#: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
-PARAGRAPH = 20
-#: A paragraph begins within any so many words in a row.
-SPACING = MIN_WORDS - PARAGRAPH
+#: Of any so many windows in a row, one at least is compared with edited copies.
+SPACING = 10
+SEED = 12
 SHINGLE = 5
-#: Bands, and signature values in each: two paragraphs of similarity s collide with 1 - (1 - s^5)^2, and equal ones always.
+#: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^5)^2.
 BANDS, BAND_ROWS = 2, 5
 SIMILARITY = 0.8
+#: Bits of the bitmap of repeated seeds.
+SEED_PLACES = 1 << 26
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -49,78 +56,109 @@ def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
-def _beginnings(block: Block) -> np.ndarray:
-    """Words at which paragraphs begin: the smallest hash of any SPACING possible ones in a row."""
-    row, n = block.word_row, len(block.word_row)
-    if n < MIN_WORDS:
+def _chosen(order: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Words at which windows to compare begin: the smallest ``order`` of any SPACING possible ones in a row."""
+    reach = MIN_WORDS + SPACING - 1
+    if len(row) < reach:
         return np.zeros(0, np.int64)
-    order = mix(ngram_hashes(block.word_hash, 3)[: n - PARAGRAPH + 1] | np.uint64(1))
+    order = order[: len(row) - MIN_WORDS + 1] | np.uint64(1)
     least = _sliding(order, SPACING, np.minimum)
-    # Windows that reach into another text choose nothing.
-    least = np.where(row[: len(least)] == row[MIN_WORDS - 2 :][: len(least)], least, 0)
+    # Runs that reach into another text choose nothing.
+    least = np.where(row[: len(least)] == row[reach - 1 :], least, 0)
     padded = np.concatenate([np.zeros(SPACING - 1, np.uint64), least, np.zeros(SPACING - 1, np.uint64)])
     return np.flatnonzero(_sliding(padded, SPACING, np.maximum) == order)
 
 
-def _paragraphs(texts: pa.Array) -> dict[str, list]:
-    """Each text's paragraphs: where they start, a hash of their words, and their bands."""
-    out: dict[str, list] = {"starts": [], "contents": [], "bands": []}
+def _seeds(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Where seeds begin, and their hashes. Whether a run of words is a seed depends on nothing around it."""
+    hashes = ngram_hashes(block.word_hash, SEED)
+    at = np.flatnonzero((hashes >> np.uint64(61) == 0) & whole_ngrams(block, SEED))
+    return at, hashes[at]
+
+
+def _by_text(block: Block, at: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each text's part of ``at``, counted from its first word, and of the columns."""
+    cuts = np.searchsorted(at, block.first_word)
+    for row, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        yield (at[a:b] - block.first_word[row]).astype(np.int32), *[column[a:b] for column in columns]
+
+
+def _text_seeds(texts: pa.Array) -> dict[str, list]:
+    return {"seeds": [np.unique(seeds.astype(np.int64)) for block in blocks(texts, fold_case=True) for _, seeds in _by_text(block, *_seeds(block))]}
+
+
+def _bands(shingles: np.ndarray, beginning: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A row of band keys for each window; those of windows that begin differently differ."""
+    inside = shingles[at[:, None] + np.arange(MIN_WORDS - SHINGLE + 1)]
+    inside ^= inside >> np.uint64(29)
+    keys = np.empty((len(at), BANDS), np.int64)
+    for band in range(BANDS):
+        key = beginning[at] + np.uint64(band)
+        for i in range(BAND_ROWS):
+            permuted = inside * (np.uint64(0xD6E8FEB86659FD93) ^ (np.uint64(2 * (band * BAND_ROWS + i) + 1) << np.uint64(17)))
+            key = mix(key + (permuted ^ (permuted >> np.uint64(32))).min(axis=1))
+        keys[:, band] = key.astype(np.int64)
+    return keys
+
+
+def _windows(texts: pa.Array, repeated: np.ndarray) -> dict[str, list]:
+    """Each text's windows that may have equal copies, and those to compare with edited ones, with their bands."""
+    out: dict[str, list] = {"starts": [], "contents": [], "places": [], "ids": [], "bands": []}
     for block in blocks(texts, fold_case=True):
-        at = _beginnings(block)
-        bands = []
-        content = np.zeros(0, np.int64)
-        if len(at):
-            shingles = ngram_hashes(block.word_hash, SHINGLE)
-            content = mix(sum(mix(shingles[at + i] + np.uint64(i)) for i in range(0, PARAGRAPH - SHINGLE + 1, SHINGLE))).astype(np.int64)
-            for band in range(BANDS):
-                key = np.full(len(at), band, np.uint64)
-                for i in range(BAND_ROWS):
-                    seed = np.uint64(2 * (band * BAND_ROWS + i) + 1)
-                    permuted = (shingles ^ (shingles >> np.uint64(29))) * (np.uint64(0xD6E8FEB86659FD93) ^ (seed << np.uint64(17)))
-                    key = mix(key + _sliding(permuted ^ (permuted >> np.uint64(32)), PARAGRAPH - SHINGLE + 1, np.minimum)[at])
-                bands.append(key.astype(np.int64))
-        cuts = np.searchsorted(at, block.first_word)
-        for row, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            out["starts"].append((at[a:b] - block.first_word[row]).astype(np.int32))
-            out["contents"].append(content[a:b])
-            out["bands"].append(np.concatenate([band[a:b] for band in bands]) if bands else content[:0])
+        words, row = block.word_hash, block.word_row
+        n = max(0, len(words) - MIN_WORDS + 1)
+        seeds, hashes = _seeds(block)
+        place = hashes & np.uint64(SEED_PLACES - 1)
+        single = seeds[(repeated[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 0]
+        window = np.arange(n)
+        whole = row[:n] == row[MIN_WORDS - 1 :]
+        contents = ngram_hashes(words, MIN_WORDS).astype(np.int64)
+        equal = np.flatnonzero(whole & (np.searchsorted(single, window) == np.searchsorted(single, window + MIN_WORDS - SEED, "right")))
+        # A similarity of 0.8 leaves room for one edit, besides some within the outermost words.
+        beginning = ngram_hashes(words, 3)
+        at = _chosen(beginning, row)
+        first, last = np.searchsorted(single, at + SHINGLE - 1), np.searchsorted(single, at + MIN_WORDS - SEED - SHINGLE + 1, "right") - 1
+        if len(single):
+            at = at[(last <= first) | (single[np.maximum(last, 0)] - single[np.minimum(first, len(single) - 1)] < SEED)]
+        bands = _bands(ngram_hashes(words, SHINGLE), beginning, at) if len(at) else np.zeros((0, BANDS), np.int64)
+        for (starts, equals), (places, ids, keys) in zip(_by_text(block, equal, contents[equal]), _by_text(block, at, contents[at], bands), strict=True):
+            for name, value in zip(out, (starts, equals, places, ids, keys.ravel()), strict=True):
+                out[name].append(value)
     return out
 
 
 def _around(texts: pa.Array, places: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each wanted place of each text: row, place, and the hashes of the words before it, in it and after it."""
+    """For each wanted window of each text: row, place, the words before it, its shingles, and the words after it, as hashes."""
     for block in blocks(texts, fold_case=True):
         for row in range(block.rows):
-            words = block.word_hash[block.first_word[row] : block.first_word[row + 1]].astype(np.int64)
+            words = block.word_hash[block.first_word[row] : block.first_word[row + 1]]
+            shingles, words = ngram_hashes(words, SHINGLE).astype(np.int64), words.astype(np.int64)
             for start in places[block.first + row].as_py():
-                end = start + PARAGRAPH
+                end = start + MIN_WORDS
                 if end <= len(words):
-                    yield block.first + row, start, words[max(0, start - SPACING) : start][::-1], words[start:end], words[end : end + SPACING]
+                    yield block.first + row, start, words[max(0, start - MIN_WORDS) : start][::-1], shingles[start : end - SHINGLE + 1], words[end : end + MIN_WORDS]
 
 
 def _excerpts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Words of the paragraphs at ``doc_id``, ``start``, and up to SPACING words on either side, nearest first."""
+    """Shingles of the windows at ``doc_id``, ``start``, and up to MIN_WORDS words on either side, nearest first."""
     wanted = places.groupBy("doc_id").agg(F.collect_set("start").alias("places"))
     rows = few_of(docs.select("doc_id", "text"), wanted, "doc_id").select("doc_id", "text", "places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "before", "words", "after"]
+        names = ["doc_id", "start", "before", "shingles", "after"]
         kinds = [pa.int32(), *[pa.list_(pa.int64())] * 3]
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, 1)):
             found = list(zip(*_around(batch.column(1), batch.column(2)), strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found[0], pa.int64())), *[pa.array(c, k) for c, k in zip(found[1:], kinds, strict=True)]], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, start int, before array<long>, words array<long>, after array<long>").dropDuplicates(["doc_id", "start"])
+    return rows.mapInArrow(run, f"doc_id {kind}, start int, before array<long>, shingles array<long>, after array<long>").dropDuplicates(["doc_id", "start"])
 
 
-def _similar(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least SIMILARITY."""
-    last = PARAGRAPH - SHINGLE + 1
-    shingles = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(last)), lambda i: F.slice("words", i, F.lit(SHINGLE))))
-    sets = excerpts.select("content", F.transform(shingles, lambda s: F.xxhash64(s)).alias("set"))
     for end in "ab":
-        pairs = pairs.join(sets.select(F.col("content").alias(end), F.col("set").alias(f"set_{end}")), end)
+        pairs = pairs.join(sets.select(F.col("content").alias(end), F.col("shingles").alias(f"set_{end}")), end)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
@@ -132,57 +170,85 @@ def _agreeing(own: str, other: str) -> Column:
     return F.when(first == 0, F.size(same)).otherwise(first - 1).cast("int")
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """A row for each repeated passage of each document.
+def _growth() -> Column:
+    """Words by which an outermost window grows, or shrinks where its end is not in the other copy."""
+    more = _agreeing("mine", "theirs")
+    missing = F.array_position(F.transform("my_shingles", lambda s: F.array_contains("their_shingles", s)), True) - 1
+    return F.when((missing > 0) & (more < SHINGLE), -missing).otherwise(more).cast("int")
 
-    ``start`` and ``end`` count words; ``kept`` is true in the document of the smallest id that has it,
-    ``first_doc_id``, and ``passage_id`` is common to its copies.
-    """
-    folder = new_run_dir(docs.sparkSession, "passages")
-    plain = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text")).where("doc_id is not null")
-    fields = [("starts", "array<int>"), ("contents", "array<long>"), ("bands", "array<long>")]
-    rows = stored(map_texts(plain, _paragraphs, fields), f"{folder}/paragraphs")
-    places = rows.select("doc_id", F.explode(F.arrays_zip("starts", "contents")).alias("p")).select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"))
 
-    # Equal paragraphs need no comparison; different ones that collide in a band do.
-    banded = rows.select(F.posexplode("bands").alias("at", "key"), "contents").select("key", F.expr("contents[at % size(contents)]").alias("id"))
+def _repeated_seeds(docs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each seed that several documents have."""
+    seeds = map_texts(docs, _text_seeds, [("seeds", "array<long>")]).select("doc_id", F.explode("seeds").alias("seed"))
+    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    place = shared.select(F.col("seed").bitwiseAND(F.lit(SEED_PLACES - 1)).alias("place"))
+    bits = place.groupBy(F.shiftright("place", 15).alias("bucket")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+    out = np.zeros((SEED_PLACES >> 15, 1 << 12), np.uint8)
+    for bucket, found in bits.toLocalIterator():
+        out[bucket] = np.frombuffer(found, np.uint8)
+    return out.ravel()
+
+
+def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
+    """Passages with a similar copy in another document, as far as they agree with it at both ends."""
+    places = windows.select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("p")).select("doc_id", F.col("p.places").alias("start"), F.col("p.ids").alias("content"))
+    banded = windows.select(F.posexplode("bands").alias("at", "key"), "ids").select("key", F.expr(f"ids[cast(at div {BANDS} as int)]").alias("id"))
     members = stored(shared_keys(banded), f"{folder}/members")
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
-    excerpts = stored(_excerpts(plain, samples).join(samples, ["doc_id", "start"]).select("content", "words"), f"{folder}/excerpts")
-    _, found = link_groups(members, lambda pairs: _similar(pairs, excerpts), f"{folder}/rounds")
-
-    equal = places.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("content")
-    linked = found.select(F.col("id").alias("content"), "component")
-    again = equal.join(linked, "content", "left_anti").select("content", F.col("content").alias("component")).union(linked)
-    repeated = stored(few_of(places, again, "content").select("doc_id", "start", "component"), f"{folder}/repeated")
-    ends = repeated.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")
-    # Each paragraph is held against a copy in another document.
+    sets = stored(_excerpts(docs, samples).join(samples, ["doc_id", "start"]).select("content", F.array_distinct("shingles").alias("shingles")), f"{folder}/sets")
+    _, found = link_groups(members, lambda pairs: _similar(pairs, sets), f"{folder}/rounds")
+
+    alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content").select("doc_id", "start", "component"), f"{folder}/alike")
+    ends = alike.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")
     other = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("last")).otherwise(F.col("first"))
-    copies = repeated.join(ends, "component").select("doc_id", "start", "component", F.col("first.doc_id").alias("first_doc_id"), other.alias("other"))
+    copies = alike.join(ends, "component").select("doc_id", "start", "component", F.col("first.doc_id").alias("first_doc_id"), other.alias("other"))
 
-    # Neighbouring paragraphs that are kept, or removed, together form one passage.
+    # Overlapping windows form one passage, whose outermost windows grow.
     in_text = Window.partitionBy("doc_id", "kept").orderBy("start")
-    new = F.coalesce(F.col("start") - F.lag("start").over(in_text) > SPACING, F.lit(True)).cast("int")
+    new = F.coalesce(F.col("start") - F.lag("start").over(in_text) > MIN_WORDS, F.lit(True)).cast("int")
     numbered = copies.withColumn("kept", F.col("first_doc_id") == F.col("doc_id")).withColumn("new", new).withColumn("run", F.sum("new").over(in_text))
     at = F.struct("start", "component", "first_doc_id", "other")
     runs = stored(numbered.groupBy("doc_id", "kept", "run").agg(F.min(at).alias("head"), F.max(at).alias("tail")), f"{folder}/runs")
-
     edges = [F.struct("doc_id", F.col(f"{end}.start").alias("start")) for end in ("head", "tail")] + [F.struct(F.col(f"{end}.other.doc_id").alias("doc_id"), F.col(f"{end}.other.start").alias("start")) for end in ("head", "tail")]
-    around = stored(_excerpts(plain, runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").distinct()).drop("words"), f"{folder}/edges")
+    around = stored(_excerpts(docs, runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").distinct()), f"{folder}/edges")
     grown = runs
     for end, side in (("head", "before"), ("tail", "after")):
-        mine = around.select("doc_id", F.col("start").alias(f"{end}_start"), F.col(side).alias("mine"))
-        theirs = around.select(F.col("doc_id").alias("their_id"), F.col("start").alias("their_start"), F.col(side).alias("theirs"))
+        # From the outer end inwards.
+        shingles = F.col("shingles") if end == "head" else F.reverse("shingles")
+        mine = around.select("doc_id", F.col("start").alias(f"{end}_start"), F.col(side).alias("mine"), shingles.alias("my_shingles"))
+        theirs = around.select(F.col("doc_id").alias("their_id"), F.col("start").alias("their_start"), F.col(side).alias("theirs"), F.col("shingles").alias("their_shingles"))
         grown = (
             grown.withColumns({f"{end}_start": F.col(f"{end}.start"), "their_id": F.col(f"{end}.other.doc_id"), "their_start": F.col(f"{end}.other.start")})
             .join(mine, ["doc_id", f"{end}_start"]).join(theirs, ["their_id", "their_start"])
-            .withColumn(side, _agreeing("mine", "theirs")).drop("mine", "theirs", "their_id", "their_start")
+            .withColumn(side, _growth()).drop("mine", "theirs", "my_shingles", "their_shingles", "their_id", "their_start")
         )
-    start, stop = F.col("head_start") - F.col("before"), F.col("tail_start") + PARAGRAPH + F.col("after")
-    return grown.where(stop - start >= MIN_WORDS).select(
-        F.col("doc_id").alias(id_column), start.alias("start"), stop.alias("end"), "kept", F.col("head.first_doc_id").alias("first_doc_id"), F.col("head.component").alias("passage_id")
-    )
+    start, stop = F.col("head_start") - F.col("before"), F.col("tail_start") + MIN_WORDS + F.col("after")
+    return grown.select("doc_id", start.alias("start"), stop.alias("end"), F.col("head.first_doc_id").alias("first_doc_id"), F.col("head.component").alias("passage_id"), F.lit(False).alias("equal"), "kept")
+
+
+def repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """A row for each repeated passage of each document.
+
+    ``start`` and ``end`` count words; ``kept`` is true in the document of the smallest id that has it,
+    ``first_doc_id``, and ``passage_id`` is common to its copies.
+    """
+    folder = new_run_dir(docs.sparkSession, "passages")
+    plain = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text")).where("doc_id is not null")
+    seeds = docs.sparkSession.sparkContext.broadcast(_repeated_seeds(plain))
+    fields = [("starts", "array<int>"), ("contents", "array<long>"), ("places", "array<int>"), ("ids", "array<long>"), ("bands", "array<long>")]
+    windows = stored(map_texts(plain, lambda texts: _windows(texts, seeds.value), fields), f"{folder}/windows")
+
+    places = windows.select("doc_id", F.explode(F.arrays_zip("starts", "contents")).alias("p")).select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"))
+    copied = places.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("content", F.col("low").alias("first_doc_id"))
+    equal = few_of(places, copied, "content").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end"), "first_doc_id", F.col("content").alias("passage_id"), F.lit(True).alias("equal"), (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
+
+    # Overlapping stretches that are kept, or removed, together form one passage.
+    in_text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = equal.union(_edited(plain, windows, folder)).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("doc_id", "kept", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("equal", "start", "first_doc_id", "passage_id")).alias("head"))
+    return merged.select(F.col("doc_id").alias(id_column), "start", "end", "kept", "head.first_doc_id", "head.passage_id")
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:

@@ -66,6 +66,27 @@ def test_repeated_passages(documents):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def _found_words(docs) -> dict[int, set[int]]:
+    found: dict[int, set[int]] = defaultdict(set)
+    for r in passages.repeated_passages(docs).collect():
+        found[r.doc_id] |= set(range(r.start, r.end))
+    return found
+
+
+def test_passages_around_a_common_line(documents):
+    texts = [f"{prose(900 + k, 30)} {' '.join(prose(k, 55).split()[15:40])} {prose(950 + k, 30)}" for k in range(40)]
+    first = len(texts)
+    texts += [f"{prose(1000 + 2 * k + side, 40)} {prose(k, 55)} {prose(1100 + 2 * k + side, 40)}" for k in range(40) for side in range(2)]
+    found = _found_words(documents(texts))
+    assert found == {i: set(range(40, 95)) for i in range(first, len(texts))}
+
+
+def test_two_common_lines_are_no_passage(documents):
+    one, two = prose(1, 28).replace("\n", " "), prose(2, 28).replace("\n", " ")
+    texts = [f"{prose(10, 40)} {one} {prose(11, 40)}", f"{prose(12, 40)} {two} {prose(13, 40)}", f"{prose(14, 40)} {one} {two} {prose(15, 40)}"]
+    assert not _found_words(documents(texts))
+
+
 def test_shards(documents):
     texts = [*ODD_TEXTS, *[prose(s % 150, 5 + s % 90) for s in range(400)]]
     found = sharding.assign_shards(documents(texts), 5).collect()
