@@ -40,8 +40,8 @@ MIN_WORDS = 50
 SPACING = 10
 SEED = 12
 SHINGLE = 5
-#: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^5)^2.
-BANDS, BAND_ROWS = 2, 5
+#: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^8, 99.7 percent at 0.8.
+BANDS, BAND_ROWS = 8, 3
 SIMILARITY = 0.8
 #: Bits of the bitmap of repeated seeds.
 SEED_PLACES = 1 << 26

@@ -87,6 +87,16 @@ def test_two_common_lines_are_no_passage(documents):
     assert not _found_words(documents(texts))
 
 
+def test_edited_passages(documents):
+    texts = []
+    for k in range(60):
+        words = prose(k, 80 + k % 19).split()
+        edited = [*words[: len(words) // 2], "edited", *words[len(words) // 2 + 1 :]]
+        texts += [f"{prose(1000 + 2 * k + side, 40)} {' '.join(copy)} {prose(1200 + 2 * k + side, 40)}" for side, copy in enumerate((words, edited))]
+    found = _found_words(documents(texts))
+    assert all(found[i] == set(range(40, 120 + i // 2 % 19)) for i in range(len(texts)))
+
+
 def test_shards(documents):
     texts = [*ODD_TEXTS, *[prose(s % 150, 5 + s % 90) for s in range(400)]]
     found = sharding.assign_shards(documents(texts), 5).collect()
