@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 NGRAMS = (3, 4, 5)
 FEATURES = 1 << 14
-#: Labelled addresses that a model is trained from at most.
+#: Different labelled addresses that a model is trained from at most.
 TRAINING_URLS = 5_000
 
 
@@ -75,7 +75,7 @@ def _features(urls: DataFrame) -> DataFrame:
 
 def train_url_filter(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Train from rows of ``host``, ``path`` and ``verdict``; the result adds ``judged`` to rows of ``host`` and ``path``."""
-    known = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")).dropna()
+    known = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")).dropna().distinct()
     few = known.orderBy(F.xxhash64("host", "path")).limit(TRAINING_URLS).cache()
     kinds = {label: n for label, n in few.groupBy("label").count().collect()}
     if len(kinds) < 2:

@@ -154,3 +154,12 @@ def test_learned_url_filter(spark):
     labelled = spark.createDataFrame([(f"http://{k}{i}.example/{k}/{i}", v) for i in range(60) for k, v in kinds], "url string, verdict string")
     pages = spark.createDataFrame([(i, f"http://my{k}.test/{k}") for i, (k, _) in enumerate(kinds)], "page_id long, url string")
     assert [r.verdict for r in urls.filter_urls(pages, (), labelled).orderBy("page_id").collect()] == ["block", "allow"]
+
+
+def test_repeated_addresses_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_URLS", 120)
+    rows = [(f"{k}{i}.example", f"/{k}/{i}", v) for i in range(60) for k, v in (("casino-win", "block"), ("library-news", "allow"))]
+    labelled = spark.createDataFrame(rows, "host string, path string, verdict string")
+    often = labelled.orderBy(F.xxhash64("host", "path")).limit(1).crossJoin(spark.range(200)).drop("id")
+    pages = spark.createDataFrame([("mycasino-win.test", "/casino-win"), ("mylibrary-news.test", "/library-news")], "host string, path string")
+    assert {r.host: r.judged for r in urls.train_url_filter(labelled.union(often))(pages).collect()} == {"mycasino-win.test": "block", "mylibrary-news.test": "allow"}
