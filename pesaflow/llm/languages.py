@@ -142,6 +142,16 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
 
+def _even_parts(texts: list[str], room: int) -> list[str]:
+    """The beginnings of the texts, of equal length as far as they reach; what short ones leave goes to the others."""
+    for i, size in enumerate(sorted(map(len, texts))):
+        share = room // (len(texts) - i)
+        if size > share:
+            return [text[:share] for text in texts]
+        room -= size
+    return texts
+
+
 def labelled_samples(docs: DataFrame, text: str = "text", lang: str = "lang", id_column: str = "doc_id") -> tuple[tuple[str, str], ...]:
     """Up to SAMPLE_CHARS characters of labelled text for each language, from documents spread by a hash."""
     rows = docs.select(docs[lang].alias("lang"), docs[text].alias("text"), F.xxhash64(docs[id_column]).alias("pick")).dropna()
@@ -150,7 +160,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", lang: str = "lang", id
     chosen = rows.join(F.broadcast(picked), ["lang", "pick"]).select("lang", "pick", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     for name, _, sample in sorted(chosen.collect()):
         samples.setdefault(name, []).append(sample)
-    return tuple((name, " ".join(parts)[:SAMPLE_CHARS]) for name, parts in sorted(samples.items()))
+    return tuple((name, " ".join(_even_parts(parts, SAMPLE_CHARS - len(parts) + 1))) for name, parts in sorted(samples.items()))
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

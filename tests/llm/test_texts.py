@@ -163,3 +163,10 @@ def test_repeated_addresses_leave_room_for_others(spark, monkeypatch):
     often = labelled.orderBy(F.xxhash64("host", "path")).limit(1).crossJoin(spark.range(200)).drop("id")
     pages = spark.createDataFrame([("mycasino-win.test", "/casino-win"), ("mylibrary-news.test", "/library-news")], "host string, path string")
     assert {r.host: r.judged for r in urls.train_url_filter(labelled.union(often))(pages).collect()} == {"mycasino-win.test": "block", "mylibrary-news.test": "allow"}
+
+
+def test_language_samples_take_a_share_of_each_document(spark):
+    texts = [letter * 50_000 for letter in "abc"] + ["d" * 100]
+    ((name, sample),) = languages.labelled_samples(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert name == "en" and len(sample) <= languages.SAMPLE_CHARS
+    assert sample.count("d") == 100 and all(sample.count(letter) > 13_000 for letter in "abc")
