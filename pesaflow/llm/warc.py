@@ -7,7 +7,9 @@ which readers pass over. So archives go to any storage that Spark reaches, and a
 task that is run again leaves nothing half written.
 
 Of pages with the same payload, the first is a response and the others revisit it;
-short payloads are always stored. Null payloads are empty, and null addresses are
+short payloads are always stored. Every row has a record of its own: one without an id
+is named ``unknown``, and rows that repeat an id repeat the record's name, so that the
+digest tells which of them a revisit means. Null payloads are empty, and null addresses are
 left out of the header. The reader reports what is wrong with a record in
 ``problem`` and goes on with the next one.
 """
@@ -40,16 +42,16 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 _EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD_ID = re.compile(r"<urn:x-page:(-?\d+)>")
+_RECORD_ID = re.compile(r"<urn:x-page:(-?\d+|unknown)>")
 
 RECORD = "page_id long, record_type string, refers_to long, uri string, payload_bytes long, payload_digest string, problem string"
 
 
-def _record(page_id: int, uri: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, uri: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record: its header, and the HTTP response that it holds."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:x-page:{page_id}>", f"WARC-Date: {date}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:x-page:{'unknown' if page_id is None else page_id}>", f"WARC-Date: {date}"]
     if uri is not None:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", uri))
     if refers_to is not None:
@@ -123,7 +125,7 @@ def parse_record(record: bytes) -> tuple:
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     named = _headers(lines)
-    ids = {name: int(m[1]) if (m := _RECORD_ID.fullmatch(named.get(name, ""))) else None for name in ("warc-record-id", "warc-refers-to")}
+    ids = {name: int(m[1]) if (m := _RECORD_ID.fullmatch(named.get(name, ""))) and m[1] != "unknown" else None for name in ("warc-record-id", "warc-refers-to")}
     kind = named.get("warc-type")
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
     size = _headers(http.decode("utf-8", "replace").split("\r\n")[1:]).get("content-length", "")
@@ -131,7 +133,7 @@ def parse_record(record: bytes) -> tuple:
     problem = None
     if not found or not re.fullmatch(r"WARC/1\.[01]", version):
         problem = "no WARC header"
-    elif ids["warc-record-id"] is None or kind not in ("response", "revisit") or "warc-date" not in named:
+    elif not _RECORD_ID.fullmatch(named.get("warc-record-id", "")) or kind not in ("response", "revisit") or "warc-date" not in named:
         problem = "a required header is missing or unknown"
     elif named.get("content-length") != str(len(rest) - 4) or rest[-4:] != b"\r\n\r\n":
         problem = "the record's length is not as stated"
@@ -148,13 +150,14 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str
     """Write a record for each page into archives in a new folder."""
     spark = pages.sparkSession
     rows = pages.select(pages[id_column].cast("long").alias("page_id"), pages[uri].alias("uri"), F.coalesce(pages[payload], F.lit("")).alias("payload"))
-    digests = rows.select("page_id", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
+    rows = rows.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)}).withColumn("key", F.concat_ws(":", "page_id", "digest"))
+    digests = rows.select("key", "page_id", "size", "digest")
     total = digests.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     first = digests.where(F.col("size") >= SHORTEST_REVISITED).groupBy("digest").agg(F.min("page_id").alias("first"))
-    known = digests.join(first, "digest", "left").select("page_id", "size", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
-    spread = rows.repartition(max(1, math.ceil(total / ARCHIVE_BYTES)), "page_id")
+    known = digests.dropDuplicates(["key"]).join(first, "digest", "left").select("key", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
+    spread = rows.repartition(max(1, math.ceil(total / ARCHIVE_BYTES)), "key")
     date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = spread.join(known, "page_id").withColumn("date", date).select("page_id", "uri", F.encode("payload", "UTF-8").alias("payload"), "size", "digest", "refers_to", "date")
+    records = spread.join(known, "key").withColumn("date", date).select("page_id", "uri", F.encode("payload", "UTF-8").alias("payload"), "size", "digest", "refers_to", "date")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def made() -> Iterator[bytes]:

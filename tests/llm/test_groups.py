@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
+
 from pesaflow.llm import jaccard, passages, sharding, warc
 
 from .conftest import ODD_TEXTS, prose
@@ -142,6 +144,17 @@ def test_archives(spark, scratch):
         assert (r.record_type, r.refers_to) == (("revisit", 3) if page_id in (5, 9) else ("response", None))
 
 
+def test_archives_keep_rows_without_or_with_repeated_ids(spark, scratch):
+    one, other = "<p>" + "a" * 200, "<p>" + "b" * 200
+    pages = [(None, one), (None, other), (None, "<p>"), (1, one), (1, one), (2, one), (2, other), (2, None)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("http://a")), f"{scratch}/repeated")
+    found = warc.read_archives(spark, f"{scratch}/repeated").collect()
+    digest = lambda html: hashlib.sha256((html or "").encode()).hexdigest()
+    assert not any(r.problem for r in found)
+    assert Counter((r.page_id, r.payload_digest) for r in found) == Counter((page_id, digest(html)) for page_id, html in pages)
+    assert {(r.page_id, r.refers_to) for r in found if r.payload_digest == digest(one)} == {(None, 1), (1, None), (2, 1)}
+
+
 def test_damaged_records_are_reported():
     record = warc._record(1, "http://a", b"body", 4, hashlib.sha256(b"body").hexdigest(), None, "2024-01-01T00:00:00Z")
     assert warc.parse_record(record)[-1] is None
