@@ -13,7 +13,6 @@ first language in alphabetical order. Without labelled text all is undetermined.
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -80,10 +79,15 @@ class CrossParser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in samples]
         texts = [_letters(sample) for _, sample in samples]
-        common = [c for c, _ in Counter(np.concatenate(texts).tolist()).most_common(62)] if texts else []
-        self.symbol = np.full(0x110000, 63, np.uint8)
-        self.symbol[common] = np.arange(len(common))
-        tables, self.roots, size = [], [], 0
+        # Every letter of the samples has a symbol of its own; all others, which no sample has, share the last.
+        letters = np.unique(np.concatenate(texts)) if texts else np.zeros(0, np.int64)
+        self.symbol = np.full(0x110000, len(letters), np.int32)
+        self.symbol[letters] = np.arange(len(letters))
+        self.width, self.roots = len(letters) + 1, []
+        if self.width > 64:
+            self._build_sparse(texts)
+            return
+        tables, size = [], 0
         for text in texts:
             follow = suffix_automaton(self.symbol[text].tolist())
             table = np.full((len(follow), 64), -1, np.int64)
@@ -98,6 +102,30 @@ class CrossParser:
             size += len(follow)
         self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
 
+    def _build_sparse(self, texts: list[np.ndarray]) -> None:
+        """Sorted transitions instead of a table, which would be too large for many letters."""
+        keys, following, begins, size = [], [], [], 0
+        for text in texts:
+            follow = suffix_automaton(self.symbol[text].tolist())
+            begin = np.zeros(self.width, np.int64)
+            begin[list(follow[0])] = list(follow[0].values())
+            begins.append((begin + size) | _NEW_PHRASE)
+            keys += [(state + size) * self.width + c for state, f in enumerate(follow) if state for c in f]
+            following += [s + size for f in follow[1:] for s in f.values()]
+            self.roots.append(size)
+            size += len(follow)
+        order = np.argsort(np.array(keys, np.int64))
+        self.keys, self.following = np.array(keys, np.int64)[order], np.array(following, np.int32)[order]
+        self.begins = np.array(begins, np.int32)
+
+    def _next(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Where each state goes with the next symbol, marked if that begins a phrase."""
+        if self.width <= 64:
+            return self.table[(state << 6) + codes]
+        key = state.astype(np.int64) * self.width + codes
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.following[at], self.begins[:, codes])
+
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each text, by language."""
         codes = self.symbol[np.concatenate(texts)]
@@ -114,7 +142,7 @@ class CrossParser:
         count = np.zeros(state.shape, np.int32)
         for step in range(int(length.max(initial=0))):
             n = active[step]
-            found = self.table[(state[:, :n] << 6) + codes[start[:n] + step]]
+            found = self._next(state[:, :n], codes[start[:n] + step])
             count[:, :n] += found >> 30
             state[:, :n] = found & (_NEW_PHRASE - 1)
         return np.array([np.bincount(row, c, len(texts)) for c in count])

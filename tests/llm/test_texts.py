@@ -108,6 +108,24 @@ def test_phrase_counts_equal_greedy_parsing():
         assert parser.phrases([languages._letters(text)])[0][0] == n
 
 
+def test_every_letter_counts_in_large_alphabets():
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    samples = ["".join(rng.choices(letters, k=2000)) for _ in range(2)]
+    parser = languages.CrossParser((("x", samples[0]), ("y", samples[1])))
+    for _ in range(30):
+        at = rng.randrange(1900)
+        text = samples[1][at : at + 50] + "".join(rng.choices(letters, k=20)) + "z"
+        expected = []
+        for sample in samples:
+            rest, n = text, 0
+            while rest:
+                n += 1
+                rest = rest[max([1, *(k for k in range(1, len(rest) + 1) if rest[:k] in sample)]) :]
+            expected.append(n)
+        assert parser.phrases([languages._letters(text)])[:, 0].tolist() == expected
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = languages.document_languages(spark, f"{data_root}/sf0.01").join(docs, "doc_id").where("held_out")
