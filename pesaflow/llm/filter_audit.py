@@ -22,6 +22,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,9 +136,9 @@ def failed_filters(docs: DataFrame, folder: str, checks: Callable[[Block], dict[
             # Rows without an id have nothing to settle and don't move on.
             numbers = batch.column(0).to_pylist()
             copy = pa.array([n is not None and n > trie.least[end] for n, end in zip(numbers, ends, strict=True)], pa.bool_())
-            moves = pa.array([n is not None and n == trie.least[end] for n, end in zip(numbers, ends, strict=True)], pa.bool_())
-            kept = pa.compute.if_else(moves, texts, pa.scalar(None, texts.type))
-            size = pa.compute.binary_length(kept).cast(pa.int64())
+            moves = [i if n is not None and n == trie.least[end] else None for i, (n, end) in enumerate(zip(numbers, ends, strict=True))]
+            kept = texts.take(pa.array(moves, pa.int64()))
+            size = pc.binary_length(kept).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], fails, copy, kept, size], names=["doc_id", "part", "fails", "copy", "text", "size"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,10 @@ Within a tile, bitmaps of hashed n-grams give an upper bound of the overlap, and
 only pairs that may reach the threshold have their sorted arrays intersected. The
 result is exact, up to equal 64-bit hashes of different n-grams.
 
-Equal sets are joined once, whatever their number, and large tiles are compared
-in rounds (see ``linking``).
+Sets that reach the threshold agree in k parts where there are k - 1 more of them. So a
+tile that many sets share is replaced by smaller ones, whose sets agree in two parts,
+and then in three. Equal sets are joined once, whatever their number, and tiles that
+stay large are compared in rounds (see ``linking``).
 
 Words are runs without white space, A-Z in lower case. A document of fewer words
 than the n-gram has its whole sequence as the only member. Null texts and texts
@@ -30,6 +32,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes
-from .linking import few_of, link_groups, shared_keys, stored
+from .linking import few_of, likely_among, link_groups, shared_keys, stored
 
 #: Buckets that count n-grams.
 BUCKETS = 1 << 20
@@ -46,6 +49,9 @@ BUCKETS = 1 << 20
 PARTS_FROM = 85
 #: How much larger the largest set of a size band is than the smallest.
 BAND_WIDTH = 1.5
+#: Sets in a tile from which on it is replaced by smaller ones, and the keys that a set may get in a size band then.
+LARGE_TILE = 24
+MOST_KEYS = 300
 
 
 def shingle_sets(block: Block, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,20 +94,21 @@ def _shared_by(size: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=1024)
-def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+def _bands(size: int, percent: int, together: int = 1) -> list[tuple[int, int, int]]:
     """The size bands of a set: its own, and a smaller one that may hold a partner.
 
     Each has its upper end, the number of its parts, and how many of these are equal
-    at least in two sets that reach the threshold.
+    at least in two sets that reach the threshold. That should leave ``together``
+    equal parts that aren't empty.
     """
     out = []
     end = 1
     while True:
         if 100 * end >= percent * size:
             changes = (100 - percent) * end // percent
-            parts = changes + 1
+            parts = changes + together
             # Some parts may be empty, most of all in the band's smallest sets; a few more parts make up for those.
-            while parts < 2 * changes and parts - changes <= (empty := parts * math.exp(-end / BAND_WIDTH / parts)) + 3 * math.sqrt(empty):
+            while parts < 2 * changes and parts - changes - together + 1 <= (empty := parts * math.exp(-end / BAND_WIDTH / parts)) + 3 * math.sqrt(empty):
                 parts += 1
             out.append((end, parts, parts - changes))
         if end >= size:
@@ -109,18 +116,34 @@ def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
         end = max(end + 1, int(end * BAND_WIDTH))
 
 
-def _part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's tiles by its parts: two sets that reach the threshold have one in common."""
+@lru_cache(maxsize=256)
+def _choices(filled: int, together: int) -> np.ndarray:
+    """All ways to choose so many of the filled parts."""
+    return np.array(list(combinations(range(filled), together)), np.int64).reshape(-1, together)
+
+
+def _part_keys(found: np.ndarray, percent: int, together: int = 1) -> np.ndarray:
+    """Keys of a set's tiles by its parts: two sets that reach the threshold have one in common.
+
+    A tile's sets agree in ``together`` parts, or in fewer where a set would get too many keys.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
     keys = []
-    for end, parts, equal in _bands(len(found), percent):
+    for at, (end, parts, equal) in enumerate(_bands(len(found), percent)):
+        agreeing = 1
+        while agreeing < together:
+            more = _bands(len(found), percent, agreeing + 1)[at]
+            if math.comb(more[1], agreeing + 1) > MOST_KEYS:
+                break
+            (_, parts, equal), agreeing = more, agreeing + 1
         cuts = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else []
         cuts = np.concatenate([[0], cuts, [len(found)]]).astype(np.int64)
         filled = np.flatnonzero(np.diff(cuts))
-        band = mix(np.array([end], np.uint64))
-        keys.append(mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + mix(band + filled.astype(np.uint64))))
-        if parts - len(filled) >= equal:
-            # All equal parts may be empty if the other set has as many of them. Two such sets share one of each one's first members.
+        band = mix(np.array([end * 8 + agreeing], np.uint64))
+        contents = mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + mix(band + filled.astype(np.uint64)))
+        keys.append(contents if agreeing == 1 else mix(contents[_choices(len(filled), agreeing)].sum(axis=1)))
+        if equal - (parts - len(filled)) < agreeing:
+            # Too many equal parts may be empty if the other set has as many of them. Two such sets share one of each one's first members.
             keys.append(mix(found[: _shared_by(len(found), percent)] ^ band))
     return np.concatenate(keys).astype(np.int64)
 
@@ -157,6 +180,12 @@ def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray | None) ->
     return out
 
 
+def _agreeing_keys(texts: pa.Array, n: int, percent: int, together: int) -> dict[str, list]:
+    """Each text's set's own hash, and the keys of its tiles by several parts."""
+    sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
+    return {"own_id": map(_set_id, sets), "keys": [_part_keys(found, percent, together) if len(found) else found.astype(np.int64) for found in sets]}
+
+
 def _members(texts: pa.Array, n: int) -> dict[str, list]:
     sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
     return {"own_id": map(_set_id, sets), "members": [found.tobytes() for found in sets]}
@@ -198,6 +227,21 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _smaller_tiles(members: DataFrame, sets: DataFrame, plain: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
+    """The tiles' members, with large tiles replaced by those of sets that agree in more parts."""
+    for together in (2, 3):
+        path = f"{folder}/agreeing/{together}"
+        large = stored(members.groupBy("key").count().where(f"count >= {LARGE_TILE}").select("key"), f"{path}/large")
+        if large.isEmpty():
+            break
+        crowded = members.join(large, "key", "left_semi").select(F.col("id").alias("set_id")).distinct()
+        texts = few_of(plain, crowded.join(sets, "set_id").select("doc_id", "set_id"), "doc_id", f"{path}/crowded")
+        cut = map_texts(texts, partial(_agreeing_keys, n=n, percent=percent, together=together), [("own_id", "long"), ("keys", "array<long>")], keep=["set_id"])
+        smaller = stored(cut.where("own_id = set_id").select(F.explode("keys").alias("key"), F.col("set_id").alias("id")), f"{path}/cut")
+        members = stored(members.join(large, "key", "left_anti").union(shared_keys(smaller, f"{path}/keys")), f"{path}/members")
+    return members
+
+
 def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links of at least ``percent`` lead to."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "jaccard")
@@ -205,11 +249,13 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     common = None if percent >= PARTS_FROM else _common_ngrams(plain, "text", n)
     fields = [("n_shingles", "long"), ("set_id", "long"), ("bitmap", "binary"), ("keys", "array<long>")]
     rows = stored(map_texts(plain, lambda texts: _tiles(texts, n, percent, common), fields), f"{folder}/tiles")
-    known = rows.where("doc_id is not null")
-    members = stored(shared_keys(known.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))), f"{folder}/members")
-    owners = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    tiled = few_of(known, members.select(F.col("id").alias("set_id")).distinct(), "set_id")
-    sets = stored(tiled.join(owners, ["set_id", "doc_id"]).select("set_id", "doc_id", "n_shingles", "bitmap").dropDuplicates(["set_id"]), f"{folder}/sets")
+    known = rows.where("doc_id is not null and set_id is not null")
+    members = stored(shared_keys(known.select(F.explode("keys").alias("key"), F.col("set_id").alias("id")), f"{folder}/keys"), f"{folder}/members")
+    # One row for each set, before anything is joined by it: a text may have any number of copies.
+    tiled = likely_among(known, stored(members.select(F.col("id").alias("set_id")).distinct(), f"{folder}/tiled"), "set_id")
+    sets = stored(tiled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")), f"{folder}/sets")
+    if common is None:
+        members = _smaller_tiles(members, sets, plain, n, percent, folder)
     read: list[DataFrame] = []
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -220,7 +266,7 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
         needed = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
         for earlier in read:
             needed = needed.join(earlier.select("set_id"), "set_id", "left_anti")
-        texts = few_of(plain, sets.join(needed, "set_id").select("doc_id", "set_id"), "doc_id")
+        texts = few_of(plain, sets.join(needed, "set_id").select("doc_id", "set_id"), "doc_id", f"{folder}/needed/{step}")
         opened = map_texts(texts, lambda t: _members(t, n), [("own_id", "long"), ("members", "binary")], keep=["set_id"])
         # Another text under the same document id has a set of its own.
         read.append(stored(opened.where("own_id = set_id").drop("own_id").dropDuplicates(["set_id"]), f"{folder}/full/step={step}"))
@@ -228,9 +274,11 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
         return _filtered(_with_both(near, full, "members"), partial(_reaches, percent), "members_a", "members_b")
 
     _, found = link_groups(members, alike, folder)
-    placed = rows.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return placed.join(smallest, "component", "left").select(F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    owners = known.groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
+    linked = found.withColumnRenamed("id", "set_id").join(owners, "set_id")
+    smallest = linked.join(linked.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").select("set_id", "component_id")
+    placed = rows.join(owners.join(smallest, "set_id", "left").select("set_id", F.coalesce("component_id", "smallest").alias("component_id")), "set_id", "left")
+    return placed.select(F.col("doc_id").alias(id_column), "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

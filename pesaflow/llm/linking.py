@@ -30,11 +30,10 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def few_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Join the rows whose ``column`` is among the wanted ones, made for few of many.
+def likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among the wanted values, and few others, without moving any.
 
-    A bitmap of fixed size, one bit for each hash of a wanted value, lets most other
-    rows go before they are moved.
+    A bitmap has one bit for each hash of a wanted value. ``wanted`` is read twice, so it should be stored.
     """
     def place(frame: DataFrame) -> Column:
         return F.pmod(F.xxhash64(frame[column]), F.lit(PLACES))
@@ -43,8 +42,13 @@ def few_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     marked = rows.withColumn("place", place(rows)).withColumn("bucket", F.bitmap_bucket_number("place")).join(F.broadcast(bits), "bucket")
     bit = F.bitmap_bit_position("place")
     byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    maybe = marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
-    return maybe.join(wanted, column)
+    return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
+def few_of(rows: DataFrame, wanted: DataFrame, column: str, path: str) -> DataFrame:
+    """Join the rows whose ``column`` is among the wanted ones, made for few of many; ``wanted`` is stored at ``path``."""
+    wanted = stored(wanted, path)
+    return likely_among(rows, wanted, column).join(wanted, column)
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -70,10 +74,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
 
 
-def shared_keys(members: DataFrame) -> DataFrame:
-    """The distinct rows of ``key``, ``id`` whose key has more than one id."""
+def shared_keys(members: DataFrame, path: str) -> DataFrame:
+    """The distinct rows of ``key``, ``id`` whose key has more than one id; these keys are stored at ``path``."""
     groups = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    return few_of(members, groups, "key").distinct()
+    return few_of(members, groups, "key", path).distinct()
 
 
 def link_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:

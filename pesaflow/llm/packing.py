@@ -20,14 +20,15 @@ tokens, as the library has it.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,58 +41,53 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 2048
 #: Windows that are balanced together.
 BUNDLE_WINDOWS = 512
+#: The longest window usually exceeds the mean by less than this part of the capacity.
+UNEVEN = 200
 #: Sizes of the small pieces that rests of at least twice the largest size give in turn.
 SMALL_PIECES = (128, 64, 32, 16)
-#: Chunks of text remembered by a worker; beyond it, the memory starts anew.
-REMEMBERED = 500_000
-#: Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-
-def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of some stretches of an array, one stretch after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
-class ChunkEncoder:
-    """Encodes texts as the tokenizers library does, each different chunk of a text only once.
-
-    Byte-level tokenizers never join a character with white space that follows it, so
-    texts are cut there. With any other tokenizer, a text is one chunk.
+#: How byte-level tokenizers cut texts before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Byte strings and ids of a plain byte-level tokenizer whose ids follow the order of its merges; else None."""
+    model, split = definition["model"], definition["pre_tokenizer"] or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and model["type"] == "BPE"
+    if not plain or definition["normalizer"] or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] or not t["special"] for t in definition["added_tokens"]):
+        return None
+    merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if [model["vocab"].get(m) for m in merges] != list(range(256, 256 + len(merges))):
+        return None
+    # Bytes that show as a character stand for themselves, the others for characters from 256 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    codes = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(codes[c] for c in token): model["vocab"][token] for token in [*codes, *merges]}
+
+
+class TextEncoder:
+    """Encodes texts with the ids that the tokenizers library gives, without added ones.
+
+    Where a tokenizer is of the kind that tiktoken knows, that library finds the same ids in less time.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        byte_level = '"pre_tokenizer":{"type":"ByteLevel","add_prefix_space":false,"trim_offsets":true,"use_regex":true}' in self.tokenizer.to_str()
-        self.split = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+" if byte_level and self.tokenizer.normalizer is None else r"(?s).+")
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _learn(self, chunks: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
-        self.numbers.update(zip(chunks, range(len(self.numbers), len(self.numbers) + len(chunks)), strict=True))
-        self.ids = np.concatenate([self.ids, *[np.array(f, np.int32) for f in found]])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, one text after the other, and the number of ids of each text."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
-        cut = [self.split.findall(t) for t in texts]
-        known = self.numbers
-        if new := list(dict.fromkeys([c for chunks in cut for c in chunks if c not in known])):
-            self._learn(new)
-        places = np.fromiter((known[c] for chunks in cut for c in chunks), np.int64)
-        sizes = self.ends[places + 1] - self.ends[places]
-        sums = np.concatenate([[0], np.cumsum(sizes)])
-        per_text = np.diff(sums[np.concatenate([[0], np.cumsum([len(c) for c in cut])]).astype(np.int64)])
-        return self.ids[stretches(self.ends[places], sizes)], per_text
+        known = json.loads(definition)
+        ranks = _byte_ranks(known)
+        special = {t["content"]: t["id"] for t in known["added_tokens"]}
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special) if ranks else None
+
+    def encode(self, text: str) -> list[int]:
+        if self.fast:
+            try:
+                return self.fast.encode(text, allowed_special="all", disallowed_special=())
+            except ValueError:
+                # Its pattern gives up on very long white space.
+                pass
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def balanced_windows(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
@@ -131,7 +127,7 @@ def balanced_windows(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
 def fitting_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each item, with as many windows as it takes for none to exceed the capacity."""
     total = int(sizes.sum())
-    windows = -(-total // capacity)
+    windows = -(-total // (capacity - capacity // UNEVEN))
     while True:
         window, longest = balanced_windows(sizes, windows)
         if longest <= capacity:
@@ -185,15 +181,15 @@ class Bundle:
         self.clear()
 
 
-_ENCODERS: dict[int, ChunkEncoder] = {}
+_ENCODERS: dict[int, TextEncoder] = {}
 
 
-def _encoder(definition: str) -> ChunkEncoder:
-    """The encoder of a tokenizer; a worker keeps the last one it used, with what it remembers."""
+def _encoder(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer; a worker keeps the last one it used."""
     key = hash(definition)
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = ChunkEncoder(definition)
+        _ENCODERS[key] = TextEncoder(definition)
     return _ENCODERS[key]
 
 
@@ -218,13 +214,9 @@ def pack_texts(docs: DataFrame, definition: str, end_id: int, capacity: int = CA
         id_type = pa.null()
         for batch in (part for whole in batches for part in small_batches(whole, 1)):
             id_type = batch.column(0).type
-            ids, sizes = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
-            # Every document's ids, and the end id after them.
-            ids = np.insert(ids, np.cumsum(sizes), end_id)
-            ends = np.cumsum(sizes + 1)
             made = []
-            for row, start, end in zip(batch.column(0).to_pylist(), ends - sizes - 1, ends, strict=True):
-                made.extend(bundle.add(row, ids[start:end]))
+            for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                made.extend(bundle.add(row, np.array([*encoder.encode(value.as_py() or ""), end_id], np.int32)))
                 if bundle.tokens >= BUNDLE_WINDOWS * capacity:
                     made.extend(bundle.pack())
             if made:

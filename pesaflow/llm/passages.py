@@ -13,7 +13,7 @@ passage then ends where it no longer agrees with the other copy. The copy in
 the document of the smallest id is kept. Edited passages of fewer than MIN_WORDS +
 SPACING - 1 words may have no such window.
 
-Most text is repeated nowhere. Seeds, an eighth of all runs of SEED words by their hash,
+Most text is repeated nowhere. Seeds, half of all runs of SEED words by their hash,
 show where: a window counts only if other documents have its seeds too.
 
 Words are runs without white space, A-Z in lower case. Null, empty and short texts
@@ -37,7 +37,7 @@ from .linking import few_of, link_groups, shared_keys, stored
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
 #: Of any so many windows in a row, one at least is compared with edited copies.
-SPACING = 10
+SPACING = 4
 SEED = 12
 SHINGLE = 5
 #: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^8, 99.7 percent at 0.8.
@@ -72,7 +72,7 @@ def _chosen(order: np.ndarray, row: np.ndarray) -> np.ndarray:
 def _seeds(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Where seeds begin, and their hashes. Whether a run of words is a seed depends on nothing around it."""
     hashes = ngram_hashes(block.word_hash, SEED)
-    at = np.flatnonzero((hashes >> np.uint64(61) == 0) & whole_ngrams(block, SEED))
+    at = np.flatnonzero((hashes >> np.uint64(63) == 0) & whole_ngrams(block, SEED))
     return at, hashes[at]
 
 
@@ -139,10 +139,10 @@ def _around(texts: pa.Array, places: pa.Array) -> Iterator[tuple[int, int, np.nd
                     yield block.first + row, start, words[max(0, start - MIN_WORDS) : start][::-1], shingles[start : end - SHINGLE + 1], words[end : end + MIN_WORDS]
 
 
-def _excerpts(docs: DataFrame, places: DataFrame) -> DataFrame:
+def _excerpts(docs: DataFrame, places: DataFrame, path: str) -> DataFrame:
     """Shingles of the windows at ``doc_id``, ``start``, and up to MIN_WORDS words on either side, nearest first."""
     wanted = places.groupBy("doc_id").agg(F.collect_set("start").alias("places"))
-    rows = few_of(docs.select("doc_id", "text"), wanted, "doc_id").select("doc_id", "text", "places")
+    rows = few_of(docs.select("doc_id", "text"), wanted, "doc_id", path).select("doc_id", "text", "places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "before", "shingles", "after"]
@@ -193,13 +193,13 @@ def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     """Passages with a similar copy in another document, as far as they agree with it at both ends."""
     places = windows.select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("p")).select("doc_id", F.col("p.places").alias("start"), F.col("p.ids").alias("content"))
     banded = windows.select(F.posexplode("bands").alias("at", "key"), "ids").select("key", F.expr(f"ids[cast(at div {BANDS} as int)]").alias("id"))
-    members = stored(shared_keys(banded), f"{folder}/members")
-    colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content")
+    members = stored(shared_keys(banded, f"{folder}/keys"), f"{folder}/members")
+    colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
-    sets = stored(_excerpts(docs, samples).join(samples, ["doc_id", "start"]).select("content", F.array_distinct("shingles").alias("shingles")), f"{folder}/sets")
+    sets = stored(_excerpts(docs, samples, f"{folder}/sampled").join(samples, ["doc_id", "start"]).select("content", F.array_distinct("shingles").alias("shingles")), f"{folder}/sets")
     _, found = link_groups(members, lambda pairs: _similar(pairs, sets), f"{folder}/rounds")
 
-    alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content").select("doc_id", "start", "component"), f"{folder}/alike")
+    alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content", f"{folder}/found").select("doc_id", "start", "component"), f"{folder}/alike")
     ends = alike.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")
     other = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("last")).otherwise(F.col("first"))
     copies = alike.join(ends, "component").select("doc_id", "start", "component", F.col("first.doc_id").alias("first_doc_id"), other.alias("other"))
@@ -211,7 +211,7 @@ def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     at = F.struct("start", "component", "first_doc_id", "other")
     runs = stored(numbered.groupBy("doc_id", "kept", "run").agg(F.min(at).alias("head"), F.max(at).alias("tail")), f"{folder}/runs")
     edges = [F.struct("doc_id", F.col(f"{end}.start").alias("start")) for end in ("head", "tail")] + [F.struct(F.col(f"{end}.other.doc_id").alias("doc_id"), F.col(f"{end}.other.start").alias("start")) for end in ("head", "tail")]
-    around = stored(_excerpts(docs, runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").distinct()), f"{folder}/edges")
+    around = stored(_excerpts(docs, runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").distinct(), f"{folder}/outermost"), f"{folder}/edges")
     grown = runs
     for end, side in (("head", "before"), ("tail", "after")):
         # From the outer end inwards.
@@ -241,7 +241,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc
 
     places = windows.select("doc_id", F.explode(F.arrays_zip("starts", "contents")).alias("p")).select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"))
     copied = places.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("content", F.col("low").alias("first_doc_id"))
-    equal = few_of(places, copied, "content").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end"), "first_doc_id", F.col("content").alias("passage_id"), F.lit(True).alias("equal"), (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
+    equal = few_of(places, copied, "content", f"{folder}/copied").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end"), "first_doc_id", F.col("content").alias("passage_id"), F.lit(True).alias("equal"), (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
 
     # Overlapping stretches that are kept, or removed, together form one passage.
     in_text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
@@ -258,7 +258,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     apart = F.expr("transform(spans, (s, i) -> struct(greatest(s.start, coalesce(array_max(transform(slice(spans, 1, i), p -> p.end)), 0)) as start, s.end as end))")
     spans = found.select(F.col("doc_id").alias("passage_doc"), F.filter(apart, lambda s: s["start"] < s["end"]).alias("passage_spans"))
     joined = docs.join(spans, docs["doc_id"] == spans["passage_doc"], "left")
-    return joined.select(*[without_words(docs[c], F.col("passage_spans")).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return joined.select(*[without_words(docs[c], spans["passage_spans"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

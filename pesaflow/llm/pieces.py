@@ -33,7 +33,7 @@ from .blocks import map_texts
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks and pairs remembered by a worker; beyond it, the memory starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 class PieceTokenizer:
@@ -52,13 +52,16 @@ class PieceTokenizer:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.unknown = processor.unk_id()
         self.unshown = {i for i in range(size) if processor.is_control(i)}
+        self.shown = {i: "" if i in self.unshown else p.replace(SPACE, " ") for i, p in enumerate(self.pieces) if i not in self.bytes}
         self.longest = ahocorasick.Automaton()
         for piece in self.ids:
             self.longest.add_word(piece, piece)
         self.longest.make_automaton()
+        self.reach = max(map(len, self.ids))
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         self.split = self._chunk_pattern()
         self._chunks: dict[str, tuple[int, ...]] = {}
+        self._told: dict[str, tuple[int, str, str]] = {}
         self._pairs: dict[tuple[str | None, str], bool] = {}
 
     def _chunk_pattern(self) -> re.Pattern:
@@ -94,19 +97,20 @@ class PieceTokenizer:
         return known
 
     def _longest_at(self, text: str, at: int) -> str:
-        n = self.longest.longest_prefix(text[at:])
+        n = self.longest.longest_prefix(text[at : at + self.reach])
         while text[at : at + n] not in self.ids:
             n -= 1
         return text[at : at + n]
 
     def _backtrack(self, text: str) -> list[str]:
         """The pieces of a text of known characters."""
-        failed, found, at, size = 0, [], 0, len(text)
+        found, at, size = [], 0, len(text)
+        failed = bytearray(size // 8 + 1)
         known, fits, shorter = self._pairs.get, self._fits, self.shorter
         before: str | None = None
         piece: str | None = self._longest_at(text, 0)
         while at < size:
-            while piece and (failed >> (at + len(piece)) & 1 or not (fits(before, piece) if (fit := known((before, piece))) is None else fit)):
+            while piece and (failed[(end := at + len(piece)) >> 3] >> (end & 7) & 1 or not (fits(before, piece) if (fit := known((before, piece))) is None else fit)):
                 piece = shorter[piece]
             if piece:
                 found.append(piece)
@@ -114,7 +118,7 @@ class PieceTokenizer:
                 at += len(piece)
                 piece = self._longest_at(text, at) if at < size else None
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 last = found.pop()
                 before = found[-1] if found else None
                 at -= len(last)
@@ -148,11 +152,29 @@ class PieceTokenizer:
             ids = self._chunks[chunk] = self._encode_chunk(chunk)
         return ids
 
+    def told(self, chunks: Iterable[str]) -> list[tuple[int, str, str]]:
+        """For each chunk, its number of ids, the ids as text, and what they spell."""
+        told = self._told
+        if len(told) >= REMEMBERED:
+            told.clear()
+        for chunk in chunks:
+            if chunk not in told:
+                ids = self._encode_chunk(chunk)
+                told[chunk] = len(ids), ",".join(map(str, ids)), self.spell(ids)
+        return [told[c] for c in chunks]
+
     def encode(self, text: str | None) -> list[int]:
         return [i for chunk in self.chunks(text or "") for i in self.chunk_ids(chunk)]
 
-    def spell(self, ids: Iterable[int]) -> str:
+    def spell(self, ids: Sequence[int]) -> str:
         """The text of some ids, with the leading space that encoding added."""
+        try:
+            return "".join(map(self.shown.__getitem__, ids))
+        except KeyError:
+            return self._spell_bytes(ids)
+
+    def _spell_bytes(self, ids: Sequence[int]) -> str:
+        """The text of ids of which some stand for single bytes."""
         out, raw = [], bytearray()
         for i in ids:
             if i in self.bytes:
@@ -161,12 +183,11 @@ class PieceTokenizer:
             if raw:
                 out.append(raw.decode("utf-8", "replace"))
                 raw.clear()
-            if i not in self.unshown:
-                out.append(self.pieces[i])
+            out.append(self.shown[i])
         out.append(raw.decode("utf-8", "replace"))
-        return "".join(out).replace(SPACE, " ")
+        return "".join(out)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         return self.spell(ids).removeprefix(" ")
 
 
@@ -220,17 +241,9 @@ def encode_digests(docs: DataFrame, model: bytes, text: str = "text", id_column:
 
     def kernel(texts: pa.Array) -> dict[str, list]:
         known = tokenizer(model)
-        told: dict[str, tuple[int, str, str]] = {}
         rows = []
         for value in texts:
-            chunks = known.chunks(value.as_py() or "")
-            if len(told) > REMEMBERED:
-                told.clear()
-            for chunk in chunks:
-                if chunk not in told:
-                    ids = known._encode_chunk(chunk)
-                    told[chunk] = len(ids), ",".join(map(str, ids)), known.spell(ids)
-            parts = [told[c] for c in chunks]
+            parts = known.told(known.chunks(value.as_py() or ""))
             decoded = "".join([p[2] for p in parts]).removeprefix(" ")
             rows.append((sum([p[0] for p in parts]), hashlib.sha256(",".join([p[1] for p in parts]).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
         n, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pesaflow.llm.packing import TOKENIZER_FILE, ChunkEncoder, balanced_windows, fitting_windows, pack_texts, packed_documents, read_definition
+from pesaflow.llm.packing import TOKENIZER_FILE, TextEncoder, balanced_windows, fitting_windows, pack_texts, packed_documents, read_definition
 from tests.llm.conftest import ODD_TEXTS, prose
 
 ODD_SPACES = ["a  b\n\n c \t d", " x\x1cy \x1c z", "!\x1c? \x85 　 end", "it's   we'll go ", "tail   ", "<|endoftext|> in <|endoftext|>text", "é" * 300, "ab12!?" * 900]
@@ -21,14 +21,18 @@ def library() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def test_chunks_give_the_library_ids():
+def test_the_library_ids():
     rng = random.Random(3)
-    texts = [t or "" for t in ODD_TEXTS] + ODD_SPACES + ["".join(rng.choices("ab '.!1\n\t \x1c\x85é中", k=40)) for _ in range(500)]
-    encoder, plain = ChunkEncoder(read_definition()), library()
-    for _ in range(2):
-        ids, sizes = encoder.encode(texts)
-        assert np.split(ids, np.cumsum(sizes)[:-1])[3].tolist() == plain.encode(texts[3], add_special_tokens=False).ids
-        assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    texts = [t or "" for t in ODD_TEXTS] + ODD_SPACES + ["".join(rng.choices("ab '.!1\n\t \x1c\x85é中", k=40)) for _ in range(500)]
+    encoder, plain = TextEncoder(read_definition()), library()
+    for text in [*texts, " " * 1_000_000 + "x", "ab" * 100_000]:
+        assert encoder.encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_other_tokenizers():
+    definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = TextEncoder(definition)
+    assert encoder.fast is None and encoder.encode("Some words") == Tokenizer.from_str(definition).encode("Some words", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("seed", range(5))
