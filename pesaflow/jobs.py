@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from . import periods
 from . import providers as reg
 from .functions.keys import compact_date_key, midnight_key
-from .operators import filters, quality, subscribers, totals
+from .operators import filters, quality, subscribers, totals, tracing
 from .operators import reports as report_ops
 from .operators import staff as staff_ops
 from .operators.ordering import order_by_provider as _order_by_provider
 from .plans import catalogue as catalogue_plan
-from .plans import daily_summary, incremental, ingest, staff_store
+from .plans import daily_summary, incremental, ingest, nightly, staff_history as history, staff_store
 from .plans import dashboard as dash
 from .plans import reports as report_plan
 from .plans import search as search_plan
@@ -234,9 +234,21 @@ def load_all_sources(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def daily_summary_from_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily summaries rebuilt from the feeds, typed through the operation catalogue."""
+    """Daily summaries rebuilt from the feeds, with the types and fees that were booked."""
     txns = ingest.ingest_transactions(spark, _tables(tables_dir)).rows
-    return daily_summary.daily_summary_from_transactions(txns, operation_catalogue(spark, tables_dir))
+    charges = src.read_charges(spark, _tables(tables_dir).path("charges"))
+    return daily_summary.daily_summary_from_transactions(txns, charges, operation_catalogue(spark, tables_dir))
+
+
+def reconcile_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the providers' daily summaries and their own transactions disagree."""
+    return daily_summary.reconcile(daily_rows(spark, tables_dir), daily_summary_from_transactions(spark, tables_dir))
+
+
+def trace_money(spark: SparkSession, tables_dir: str, number: str = "255740000100", start: Day = START, end: Day = END) -> DataFrame:
+    """Every phone number that money from one number could have reached in the period, when, and by which way."""
+    txns = filters.transactions_in_period(ingest.ingest_transactions(spark, _tables(tables_dir)).rows, start, end)
+    return tracing.trace_money(txns, number, new_run_dir(spark, "trace_money"))
 
 
 def subscriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -597,3 +609,18 @@ def staff_request_outcomes(spark: SparkSession, tables_dir: str, folder: str | N
     return spark.read.parquet(version.outcomes).select(
         "request_id", "submitted_at", "action", "old_username", "username", "outcome"
     )
+
+
+def staff_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Take pending staff requests into the audit trail; return every version of every staff row."""
+    store = folder or new_run_dir(spark, "staff_history")
+    requests = src.read_staff_requests(spark, _tables(tables_dir).path("staff_requests"))
+    history.continue_history(spark, store, _staffs(spark, tables_dir), requests)
+    return history.read_history(spark, store)
+
+
+def nightly_update(spark: SparkSession, tables_dir: str, start: Day = START, end: Day = END, folder: str | None = None) -> DataFrame:
+    """Take in all new files and republish every table and report together; return each result's number of rows."""
+    warehouse = folder or new_run_dir(spark, "nightly_update")
+    nightly.run_update(spark, _tables(tables_dir), warehouse, start, end)
+    return nightly.record_counts(spark, warehouse)

@@ -68,8 +68,8 @@ def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
         raise
 
 
-def _listing(spark: SparkSession, label: str, path: str) -> DataFrame | None:
-    """The data files under a folder or glob as a DataFrame (provider, file); no content is read."""
+def list_files(spark: SparkSession, label: str, path: str) -> DataFrame | None:
+    """The data files under a folder or glob with a label: ``provider`` and ``file``; no content is read."""
     try:
         files = spark.read.format("binaryFile").load(path)
     except AnalysisException as exc:
@@ -85,7 +85,7 @@ def load_new_files(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     The listing is compared with the log in Spark, so only the names of new
     files reach the Spark driver, not the whole history.
     """
-    listings = [df for label, path in sources.items() if (df := _listing(spark, label, path)) is not None]
+    listings = [df for label, path in sources.items() if (df := list_files(spark, label, path)) is not None]
     if not listings:
         return IncrementalRun(None, 0)
     candidates = reduce(DataFrame.unionByName, listings)

@@ -58,11 +58,16 @@ _ORDER = ("submitted_at", "request_id")
 
 @dataclass(frozen=True)
 class StaffBatch:
-    """The new staff and login snapshots and one outcome per request."""
+    """The new staff and login snapshots, one outcome per request, and what happened to each username.
+
+    ``changes`` has a row for each ``username`` and request that took effect on it: it
+    ``starts`` a new row, or only ends the one before, whose user got another name.
+    """
 
     staffs: DataFrame
     logins: DataFrame
     outcomes: DataFrame
+    changes: DataFrame
 
 
 def _present(c: str) -> Column:
@@ -326,4 +331,5 @@ def apply_staff_requests(staffs: DataFrame, logins: DataFrame, requests: DataFra
         .select("username", "password")
     )
     new_logins = logins.select("username", "password").unionByName(accepted_logins)
-    return StaffBatch(new_staffs, new_logins, outcomes)
+    changes = per_event.where(F.col("writes") | F.col("setter_applied")).select(F.col("key").alias("username"), "submitted_at", "request_id", F.col("writes").alias("starts"))
+    return StaffBatch(new_staffs, new_logins, outcomes, changes)

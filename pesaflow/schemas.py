@@ -72,6 +72,15 @@ STAFFS = _struct(*((c, StringType()) for c in STAFF_COLUMNS))
 
 STAFF_LOGINS = _struct(("username", StringType()), ("password", StringType()))
 
+#: Versions of staff rows: the request that made each, and from when to when it held.
+STAFF_HISTORY = _struct(
+    ("request_id", LongType()),
+    *((c, StringType()) for c in STAFF_COLUMNS),
+    ("previous_username", StringType()),
+    ("valid_from", TimestampNTZType()),
+    ("valid_to", TimestampNTZType()),
+)
+
 STAFF_REQUESTS = _struct(
     ("request_id", LongType()),
     ("submitted_at", TimestampNTZType()),
@@ -81,6 +90,8 @@ STAFF_REQUESTS = _struct(
     ("password", StringType()),
 )
 
+CHARGES = _struct(("reference", StringType()), ("operation_type", StringType()), ("fee", MONEY))
+
 # Canonical daily summaries: one provider-tagged table with a typed day.
 DAILY = _struct(
     ("provider", StringType()),
@@ -114,12 +125,14 @@ TRANSACTIONS = _struct(
 )
 
 __all__ = [
+    "CHARGES",
     "DAILY",
     "DAILY_REPORTS",
     "MONEY",
     "OPERATION_LOOKUP",
     "STAFFS",
     "STAFF_COLUMNS",
+    "STAFF_HISTORY",
     "STAFF_LOGINS",
     "STAFF_REQUESTS",
     "TOTAL_MONEY",

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from .. import providers as reg
 from ..functions.keys import day_from_tdate
 from ..functions.sql import ident, text
-from ..schemas import DAILY_REPORTS, OPERATION_LOOKUP, STAFF_LOGINS, STAFF_REQUESTS, STAFFS, feed_schema
+from ..schemas import CHARGES, DAILY_REPORTS, OPERATION_LOOKUP, STAFF_LOGINS, STAFF_REQUESTS, STAFFS, feed_schema
 
 
 class SchemaMismatch(ValueError):
@@ -196,3 +196,7 @@ def read_staff_logins(spark: SparkSession, path: str) -> DataFrame:
 
 def read_staff_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, STAFF_REQUESTS)
+
+
+def read_charges(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return read_checked(spark, path, CHARGES)

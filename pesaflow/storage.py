@@ -9,8 +9,9 @@ came from a caller, a setting or the data is never deleted.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .frames import literal_frame
 
@@ -64,11 +65,41 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 def accepted_versions(spark: SparkSession, path: str) -> list[str]:
     """The versions that build on one another, oldest first, for results that continue the one before.
 
-    Of two that were made from the same version at the same time, the one published
-    first counts. The other is left out, and what it did is done again by the next run.
+    Of several that were made from the same version, the one that others build on counts,
+    whatever the clocks said, and otherwise the one published first. The others are left
+    out, and what they did is done again by the next run.
     """
+    log = _log(spark, path)
+    made_from: dict[str | None, list[str]] = {}
+    for _, version, parent in log:
+        made_from.setdefault(parent, []).append(version)
+    order = list(made_from.get(None, []))
+    for version in order:
+        order.extend(made_from.get(version, []))
+    followers: dict[str, int] = {}
+    for version in reversed(order):
+        followers[version] = max((1 + followers[v] for v in made_from.get(version, [])), default=0)
     accepted: list[str] = []
-    for _, version, parent in _log(spark, path):
-        if parent == (accepted[-1] if accepted else None):
-            accepted.append(version)
+    while choice := made_from.get(accepted[-1] if accepted else None):
+        accepted.append(max(choice, key=followers.__getitem__))
     return accepted
+
+
+# ---------------------------------------------------------------- tables that runs add to
+
+
+def save_run(rows: DataFrame, root: str, table: str, run: str, *by: str) -> None:
+    """Write what a run adds to a table; nobody sees it before the run is published."""
+    save(rows.write.partitionBy(*by) if by else rows.write, f"{_key(root)}/{table}/run={run}")
+
+
+def read_runs(spark: SparkSession, root: str, table: str, runs: list[str], schema: StructType) -> DataFrame:
+    """What some runs added to a table; no rows if they added none."""
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    try:
+        rows = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(f"{_key(root)}/{table}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return literal_frame(spark, fields, [])
+    return rows.where(F.col("run").isin(runs)).select(*[name for name, _ in fields])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pesaflow import jobs
 from pesaflow.operators.ordering import number_rows
+from pesaflow.plans.reports import reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 
@@ -34,7 +35,8 @@ def test_dashboard_scans_once_with_pushed_period(spark, small_tables):
 
 
 def test_reports_scan_and_shuffle_the_daily_rows_once(spark, small_tables):
-    final = final_plan(jobs.reports(spark, small_tables))
+    rows = jobs.daily_rows(spark, small_tables, jobs.START, jobs.END)
+    final = final_plan(reports(rows, "All", None, jobs.START, jobs.END).rows)
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
 
