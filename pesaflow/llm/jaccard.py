@@ -36,7 +36,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -45,6 +45,8 @@ from .linking import few_of, likely_among, link_groups, shared_keys, stored
 
 #: Buckets that count n-grams.
 BUCKETS = 1 << 20
+#: Groups in which the tasks' counts are added up first.
+MERGED = 1000
 #: From this threshold on, the parts of a set are long enough to tell unrelated sets apart.
 PARTS_FROM = 85
 #: How much larger the largest set of a size band is than the smallest.
@@ -77,11 +79,16 @@ def _common_ngrams(docs: DataFrame, text: str, n: int) -> np.ndarray:
         parts = total.reshape(64, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([p.astype(np.uint32).tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
-    def add(tables: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in tables.column("counts"))
-        return pa.table({"part": pa.array([tables.column("part")[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+    def added(counted: GroupedData, kind: type) -> DataFrame:
+        def add(tables: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(c.as_py(), kind).astype(np.int64) for c in tables.column("counts"))
+            return pa.table({"part": pa.array([tables.column("part")[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
-    counted = docs.select(docs[text]).mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
+        return counted.applyInArrow(add, "part int, counts binary")
+
+    # In two levels, so that no task gathers the counts of all others.
+    counted = docs.select(docs[text]).mapInArrow(count, "part int, counts binary")
+    counted = added(added(counted.groupBy("part", F.pmod(F.spark_partition_id(), F.lit(MERGED))), np.uint32).groupBy("part"), np.int64)
     total = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r.counts, np.int64) for r in sorted(counted.collect())]])
     if not total.sum():
         return np.zeros(BUCKETS, np.uint8)

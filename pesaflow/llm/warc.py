@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -146,6 +146,11 @@ def parse_record(record: bytes) -> tuple:
     return ids["warc-record-id"], kind, ids["warc-refers-to"], named.get("warc-target-uri"), int(size) if size.isdigit() else None, digest, problem
 
 
+def time_written() -> Column:
+    """The present time in UTC, as records state it, whatever the session's time zone is."""
+    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str = "url", id_column: str = "page_id") -> None:
     """Write a record for each page into archives in a new folder."""
     spark = pages.sparkSession
@@ -156,8 +161,7 @@ def write_archives(pages: DataFrame, path: str, payload: str = "html", uri: str
     first = digests.where(F.col("size") >= SHORTEST_REVISITED).groupBy("digest").agg(F.min("page_id").alias("first"))
     known = digests.dropDuplicates(["key"]).join(first, "digest", "left").select("key", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
     spread = rows.repartition(max(1, math.ceil(total / ARCHIVE_BYTES)), "key")
-    date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = spread.join(known, "key").withColumn("date", date).select("page_id", "uri", F.encode("payload", "UTF-8").alias("payload"), "size", "digest", "refers_to", "date")
+    records = spread.join(known, "key").withColumn("date", time_written()).select("page_id", "uri", F.encode("payload", "UTF-8").alias("payload"), "size", "digest", "refers_to", "date")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def made() -> Iterator[bytes]:
