@@ -37,11 +37,11 @@ from .linking import few_of, link_groups, shared_keys, stored
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
 #: Of any so many windows in a row, one at least is compared with edited copies.
-SPACING = 4
+SPACING = 5
 SEED = 12
 SHINGLE = 5
-#: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^8, 99.7 percent at 0.8.
-BANDS, BAND_ROWS = 8, 3
+#: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^6, 98.6 percent at 0.8.
+BANDS, BAND_ROWS = 6, 3
 SIMILARITY = 0.8
 #: Bits of the bitmap of repeated seeds.
 SEED_PLACES = 1 << 26
@@ -155,6 +155,24 @@ def _excerpts(docs: DataFrame, places: DataFrame, path: str) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, start int, before array<long>, shingles array<long>, after array<long>").dropDuplicates(["doc_id", "start"])
 
 
+def _shingle_sets(docs: DataFrame, samples: DataFrame, path: str) -> DataFrame:
+    """``content`` and the distinct shingles of the window at each sample's ``doc_id``, ``start``, as hashes of 32 bits."""
+    wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("start", "content")).alias("places"))
+    rows = few_of(docs.select("doc_id", "text"), wanted, "doc_id", path).select("text", F.col("places.start").alias("starts"), F.col("places.content").alias("contents"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in small_batches(whole, 0)):
+            contents, sets = [], []
+            for row, found in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+                known = dict(zip(*found, strict=True))
+                for _, start, _, shingles, _ in _around(batch.column(0).slice(row, 1), batch.column(1).slice(row, 1)):
+                    contents.append(known[start])
+                    sets.append(np.unique(shingles.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["content", "shingles"])
+
+    return rows.mapInArrow(run, "content long, shingles array<int>").dropDuplicates(["content"])
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least SIMILARITY."""
     for end in "ab":
@@ -180,7 +198,8 @@ def _growth() -> Column:
 def _repeated_seeds(docs: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for each seed that several documents have."""
     seeds = map_texts(docs, _text_seeds, [("seeds", "array<long>")]).select("doc_id", F.explode("seeds").alias("seed"))
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    # A document has each of its seeds once. Rows that repeat an id only mark more seeds than needed.
+    shared = seeds.groupBy("seed").count().where("count > 1")
     place = shared.select(F.col("seed").bitwiseAND(F.lit(SEED_PLACES - 1)).alias("place"))
     bits = place.groupBy(F.shiftright("place", 15).alias("bucket")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
     out = np.zeros((SEED_PLACES >> 15, 1 << 12), np.uint8)
@@ -196,7 +215,7 @@ def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     members = stored(shared_keys(banded, f"{folder}/keys"), f"{folder}/members")
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
-    sets = stored(_excerpts(docs, samples, f"{folder}/sampled").join(samples, ["doc_id", "start"]).select("content", F.array_distinct("shingles").alias("shingles")), f"{folder}/sets")
+    sets = stored(_shingle_sets(docs, samples, f"{folder}/sampled"), f"{folder}/sets")
     _, found = link_groups(members, lambda pairs: _similar(pairs, sets), f"{folder}/rounds")
 
     alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content", f"{folder}/found").select("doc_id", "start", "component"), f"{folder}/alike")
