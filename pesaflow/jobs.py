@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from . import periods
 from . import providers as reg
 from .functions.keys import compact_date_key, midnight_key
-from .operators import filters, quality, subscribers, totals, tracing
+from .operators import activity, filters, quality, round_trips as returned, subscribers, totals, tracing, volumes
 from .operators import reports as report_ops
 from .operators import staff as staff_ops
 from .operators.ordering import order_by_provider as _order_by_provider
@@ -38,6 +38,10 @@ from .streaming import live_dashboard as live
 START = "2024-01-22"
 END = "2024-02-04"
 AS_OF = "2024-02-04"
+# The whole quarter of the sample data, and its days with four full weeks before them.
+FIRST_DAY = "2024-01-01"
+FIRST_USUAL_DAY = "2024-01-29"
+LAST_DAY = "2024-03-31"
 
 Day = str | dt.date
 
@@ -256,6 +260,26 @@ def subscriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscribers.subscriber_profiles(ingest.ingest_transactions(spark, _tables(tables_dir)).rows)
 
 
+def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money that may have come back to its sender through other phone numbers within 24 hours."""
+    return returned.round_trips(ingest.ingest_transactions(spark, _tables(tables_dir)).rows, new_run_dir(spark, "round_trips"))
+
+
+def busiest_24_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most that each phone number sent within any 24 hours, and when."""
+    return activity.busiest_24_hours(ingest.ingest_transactions(spark, _tables(tables_dir)).rows)
+
+
+def active_numbers(spark: SparkSession, tables_dir: str, start: Day = FIRST_DAY, end: Day = LAST_DAY) -> DataFrame:
+    """Different phone numbers that used each provider on each day, and within 30 and 90 days up to it."""
+    return activity.active_numbers(ingest.ingest_transactions(spark, _tables(tables_dir)).rows, start, end)
+
+
+def unusual_volumes(spark: SparkSession, tables_dir: str, start: Day = FIRST_USUAL_DAY, end: Day = LAST_DAY) -> DataFrame:
+    """How far each product's transactions are from what is usual for it, day by day."""
+    return volumes.unusual_volumes(daily_rows(spark, tables_dir), start, end)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -20,7 +20,7 @@ from .subscribers import phone_number
 log = logging.getLogger(__name__)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
@@ -42,7 +42,7 @@ def earliest_times(moves: DataFrame, start: str, folder: str) -> DataFrame:
         # A number's rows from earlier rounds have falling times; the last one counts.
         known = spark.read.parquet(reached).where(F.col("number") != start).groupBy("number").agg(F.min("at").alias("at"))
         better = arrivals.where(F.col("recipient") != start).join(known, arrivals["recipient"] == known["number"], "left").where("at IS NULL OR ts < at")
-        frontier = _stored(better.select(F.col("recipient").alias("number"), F.col("ts").alias("at")), f"{reached}/step={step}")
+        frontier = stored(better.select(F.col("recipient").alias("number"), F.col("ts").alias("at")), f"{reached}/step={step}")
         if frontier.isEmpty():
             log.info("money traced in %d rounds", step)
             return spark.read.parquet(reached).groupBy("number").agg(F.min("at").alias("at"))
@@ -50,12 +50,12 @@ def earliest_times(moves: DataFrame, start: str, folder: str) -> DataFrame:
 
 def _hops(ways: DataFrame, start: str, folder: str) -> DataFrame:
     """Add ``hops``, the number of steps that lead from the start; each round doubles the steps that are known."""
-    jumps = _stored(ways.select("phone_number", F.col("from_number").alias("up"), F.lit(1).alias("hops")), f"{folder}/hops/0")
+    jumps = stored(ways.select("phone_number", F.col("from_number").alias("up"), F.lit(1).alias("hops")), f"{folder}/hops/0")
     step = 0
     while not jumps.where(F.col("up") != start).isEmpty():
         step += 1
         above = jumps.select(F.col("phone_number").alias("up"), F.col("up").alias("next"), F.col("hops").alias("more"))
-        jumps = _stored(jumps.join(above, "up", "left").select("phone_number", F.coalesce("next", "up").alias("up"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops")), f"{folder}/hops/{step}")
+        jumps = stored(jumps.join(above, "up", "left").select("phone_number", F.coalesce("next", "up").alias("up"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops")), f"{folder}/hops/{step}")
     return ways.join(jumps.select("phone_number", "hops"), "phone_number")
 
 
@@ -67,10 +67,10 @@ def trace_money(txns: DataFrame, start: str, folder: str) -> DataFrame:
     reached comes too late. Of several senders at once, the smallest number counts.
     """
     moves = txns.where("amount > 0").select(phone_number("sender").alias("sender"), phone_number("recipient").alias("recipient"), "ts")
-    moves = _stored(moves.where("sender != recipient").distinct(), f"{folder}/moves")
-    times = _stored(earliest_times(moves, start, folder), f"{folder}/times")
+    moves = stored(moves.where("sender != recipient").distinct(), f"{folder}/moves")
+    times = stored(earliest_times(moves, start, folder), f"{folder}/times")
     arrived = times.where(F.col("number") != start).select(F.col("number").alias("recipient"), F.col("at").alias("ts"))
     senders = times.select(F.col("number").alias("sender"), F.col("at").alias("since"))
     last = moves.join(arrived, ["recipient", "ts"]).join(senders, "sender").where("since IS NULL OR ts > since")
     ways = last.groupBy(F.col("recipient").alias("phone_number")).agg(F.min("ts").alias("reached_at"), F.min("sender").alias("from_number"))
-    return _hops(_stored(ways, f"{folder}/ways"), start, folder)
+    return _hops(stored(ways, f"{folder}/ways"), start, folder)
