@@ -47,15 +47,24 @@ def busiest_24_hours(txns: DataFrame) -> DataFrame:
     ``txns`` are canonical transactions with a valid time; rows that are equal in every column count once.
     A window begins with a transaction and ends just before the same second of the next day. So each
     day's windows need that day and the next one only, and a number's days are handled apart: a number
-    with a third of all rows spreads over many tasks, each with at most one row for a second.
+    with a third of all rows spreads over many tasks, each with at most one row for a second. Running
+    totals give each window as what was sent until its end less what was sent before it, so the work
+    doesn't depend on how many transactions a window holds.
     """
     sent = txns.where((F.col("amount") > 0) & phone_number("sender").isNotNull()).distinct()
     seconds = sent.groupBy(phone_number("sender").alias("phone_number"), "ts").agg(F.sum("amount").alias("amount"), F.count("*").alias("n"))
     day, second = F.to_date("ts"), _second_of_day("ts")
     places = F.array(F.struct(day.alias("day"), second.alias("second")), F.struct(F.date_sub(day, 1).alias("day"), (second + DAY_SECONDS).alias("second")))
-    placed = seconds.select("phone_number", "ts", "amount", "n", F.explode(places).alias("place")).select("*", "place.*")
-    following = Window.partitionBy("phone_number", "day").orderBy("second").rangeBetween(0, DAY_SECONDS - 1)
-    windows = placed.select("phone_number", "second", "ts", F.sum("amount").over(following).alias("amount"), F.sum("n").over(following).alias("n")).where(F.col("second") < DAY_SECONDS)
+    placed = seconds.select("phone_number", "ts", "amount", "n", F.explode(places).alias("place")).select("phone_number", "place.*", "ts", "amount", "n")
+    # Each window's end is a row of its own that adds nothing and follows what was sent in its last second.
+    in_order = Window.partitionBy("phone_number", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    before = placed.withColumns({f"{c}_before": F.sum(c).over(in_order) - F.col(c) for c in ("amount", "n")})
+    start = F.struct("second", F.lit(False).alias("ends"), "amount", "n")
+    end = F.struct((F.col("second") + DAY_SECONDS - 1).alias("second"), F.lit(True).alias("ends"), F.lit(0).cast(before.schema["amount"].dataType).alias("amount"), F.lit(0).cast("long").alias("n"))
+    events = before.select("phone_number", "day", "ts", "amount_before", "n_before", F.explode(F.when(F.col("second") < DAY_SECONDS, F.array(start, end)).otherwise(F.array(start))).alias("event"))
+    so_far = Window.partitionBy("phone_number", "day").orderBy("second", "ends").rowsBetween(Window.unboundedPreceding, 0)
+    totals = events.select("phone_number", "day", "ts", "amount_before", "n_before", "event.*").withColumns({c: F.sum(c).over(so_far) for c in ("amount", "n")}).where("ends")
+    windows = totals.select("phone_number", "ts", (F.col("amount") - F.col("amount_before")).alias("amount"), (F.col("n") - F.col("n_before")).alias("n"))
     # The smallest negative amount is the largest amount, and the earliest window comes first among equal ones.
     best = windows.groupBy("phone_number").agg(F.min(F.struct((-F.col("amount")).alias("less"), "ts", "n")).alias("best"))
     return best.select("phone_number", F.col("best.ts").alias("window_start"), F.col("best.n").alias("transactions"), (-F.col("best.less")).cast("decimal(30,2)").alias("peak_amount"))

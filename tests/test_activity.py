@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pesaflow.operators.activity import active_numbers, busiest_24_hours
 from pesaflow.operators.round_trips import round_trips
@@ -94,6 +96,17 @@ def test_busiest_24_hours_equals_all_windows(spark, seed):
     assert {r.phone_number: tuple(r)[1:] for r in busiest_24_hours(table(spark, rows)).collect()} == expected
 
 
+def test_busiest_24_hours_of_a_number_that_sends_every_second(spark):
+    """Made-up transactions of one number, a second apart, over two days: no window is added up row by row."""
+    seconds = spark.range(2 * DAY).select(
+        F.lit("Tigo").alias("provider"), F.col("id").cast("string").alias("transaction_id"), F.lit(number(1)).alias("sender"),
+        F.when(F.col("id") == DAY + 9, 3).otherwise(1).cast("decimal(18,2)").alias("amount"), F.timestamp_seconds(F.col("id") + 1705881600).cast("timestamp_ntz").alias("ts"),
+    )
+    begun = time.monotonic()
+    assert [tuple(r) for r in busiest_24_hours(seconds).collect()] == [(number(1), when(10), DAY, Decimal(DAY + 2))]
+    assert time.monotonic() - begun < 60
+
+
 def test_active_numbers_equal_distinct_counts(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["Tigo", "TTCL"]), str(i), written(rng.randrange(30), rng), rng.choice([None, "ACC1", written(rng.randrange(30), rng)]), None, rng.randrange(-130, 60) * DAY) for i in range(250)]
