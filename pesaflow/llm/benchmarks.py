@@ -18,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .blocks import NOT_ALPHANUMERIC, SPANS, Block, blocks, without_words
+from .blocks import NOT_ALPHANUMERIC, SPANS, Block, blocks, cut_words, small_batches
 from .fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -152,20 +152,22 @@ def _passes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tupl
     yield part
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The documents with three more columns: ``n_words``, the ``spans`` of matched words and the matched ``items``.
-
-    Existing columns of these names are replaced.
-    """
+def _searched(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str, cut: bool) -> DataFrame:
+    """The documents with ``n_words``, ``spans`` and ``items``; ``cut`` takes the spans out of the text in the last pass."""
     found = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast(SPANS), "items": F.lit(None).cast("array<string>")})
     at, words, spans, items = (found.columns.index(c) for c in (text, "n_words", "spans", "items"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])
-    for part in _passes(benchmark, item_id, item_text):
+    passes = _passes(benchmark, item_id, item_text)
+    part = next(passes, None)
+    while part is not None:
         known = phrases(part) or Phrases(np.ones(1, np.uint64), np.ones((1, 1), np.int64), np.ones(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64), ["none"])
+        part = next(passes, None)
 
-        def run(batches: Iterator[pa.RecordBatch], known: Phrases = known) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+        def run(batches: Iterator[pa.RecordBatch], known: Phrases = known, cut: bool = cut and part is None) -> Iterator[pa.RecordBatch]:
+            for batch in (some for whole in batches for some in small_batches(whole, at)):
                 new = dict(zip((words, spans, items), _search(batch.column(at), known, batch.column(spans).to_pylist(), batch.column(items).to_pylist()), strict=True))
+                if cut and any(new[spans]):
+                    new[at] = [cut_words(t, s, NOT_ALPHANUMERIC) for t, s in zip(batch.column(at).to_pylist(), new[spans], strict=True)]
                 columns = [pa.array(new[i], c.type) if i in new else c for i, c in enumerate(batch.columns)]
                 yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
@@ -173,12 +175,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     return found
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents with three more columns: ``n_words``, the ``spans`` of matched words and the matched ``items``.
+
+    Existing columns of these names are replaced.
+    """
+    return _searched(docs, benchmark, text, item_id, item_text, cut=False)
+
+
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents without the passages they share with the benchmark, with the columns they had."""
-    plain = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"))
-    found = find_passages(plain, benchmark)
-    columns: list[Column] = [without_words(F.col("text"), F.col("spans"), NOT_ALPHANUMERIC).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
-    return found.select(*columns)
+    """The documents without the passages they share with the benchmark, with the columns they had.
+
+    The task that finds passages cuts them too, so each text is sent to Python once.
+    """
+    others = [c for c in docs.columns if c != text]
+    plain = docs.select(F.struct(F.lit(True).alias(text), *[docs[c] for c in others]).alias("row"), docs[text].alias("text"))
+    clean = _searched(plain, benchmark, "text", "item_id", "text", cut=True)
+    return clean.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

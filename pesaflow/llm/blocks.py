@@ -201,7 +201,8 @@ def map_texts(
     return docs.select(*[docs[c] for c in keep], docs[text]).mapInArrow(run, T.StructType([*kept, *added]))
 
 
-def _cut(text: str | None, spans: Iterable | None, separators: tuple[int, ...]) -> str | None:
+def cut_words(text: str | None, spans: Iterable | None, separators: tuple[int, ...]) -> str | None:
+    """A text without some spans of its words, given in order; what stood around a span stays."""
     if not text or spans is None or not len(spans):
         return text
     (block,) = blocks(pa.array([text]), separators)
@@ -218,6 +219,6 @@ def without_words(text: Column, spans: Column, separators: tuple[int, ...] = WHI
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_cut(t, s, separators) for t, s in zip(texts, found, strict=True)], dtype=object)
+        return pd.Series([cut_words(t, s, separators) for t, s in zip(texts, found, strict=True)], dtype=object)
 
     return F.when(F.size(spans) > 0, cut(text, F.when(F.size(spans) > 0, spans))).otherwise(text)

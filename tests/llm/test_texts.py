@@ -70,6 +70,9 @@ def test_benchmark_passages_are_cut(spark, documents):
     assert clean.columns == docs.columns
     assert [r.text for r in clean.orderBy("doc_id").collect()] == ["Before it.  After it.", "nothing here", None]
     assert benchmarks.remove_passages(docs, spark.createDataFrame([], "item_id int, text string")).collect() == docs.collect()
+    # Texts go to Python once: a second process for each task would need as much memory again.
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
 
 
 @pytest.fixture(scope="module")
