@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes, small_batches, whole_ngrams, without_words
-from .linking import few_of, link_groups, shared_keys, stored
+from .linking import few_of, link_groups, shared_keys, stored, with_shared
 
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
@@ -216,7 +216,10 @@ def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
     sets = stored(_shingle_sets(docs, samples, f"{folder}/sampled"), f"{folder}/sets")
-    _, found = link_groups(members, lambda pairs: _similar(pairs, sets), f"{folder}/rounds")
+    shingles = sets.select(F.col("content").alias("id"), "shingles")
+    percent = round(100 * SIMILARITY)
+    weighed = with_shared(members, shingles.select("id", F.size("shingles").alias("size")), lambda wanted: shingles.join(wanted, "id").select("id", F.explode("shingles").alias("element")), percent, f"{folder}/weighed")
+    _, found = link_groups(weighed, lambda pairs: _similar(pairs, sets), percent, f"{folder}/rounds")
 
     alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content", f"{folder}/found").select("doc_id", "start", "component"), f"{folder}/alike")
     ends = alike.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")

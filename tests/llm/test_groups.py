@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pesaflow.llm import jaccard, passages, sharding, warc
+from pesaflow.llm import jaccard, linking, passages, sharding, warc
 
 from .conftest import ODD_TEXTS, prose
 
@@ -174,3 +174,25 @@ def test_similar_sets_share_a_tile():
             assert np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(other, 90)).size
         if size > 100:
             assert not np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(np.sort(members[size:]), 90)).size
+
+
+def test_near_copies_that_are_not_alike_are_not_compared(spark, scratch):
+    """One group: a set of 100 elements, 20 copies with 5 elements of their own, and 300 copies with 20."""
+    common = range(100)
+    sets = {0: set(common)}
+    for i in range(1, 321):
+        own = 5 if i <= 20 else 20
+        sets[i] = {*random.Random(i).sample(common, 100 - own), *range(1000 * i, 1000 * i + own)}
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, elements array<long>")
+    members = linking.with_shared(table.selectExpr("1L as key", "id"), table.selectExpr("id", "size(elements) as size"), lambda wanted: table.join(wanted, "id").selectExpr("id", "explode(elements) as element"), 90, scratch)
+    compared = []
+
+    def alike(pairs):
+        rows = pairs.collect()
+        compared.extend(rows)
+        linked = [(a, b) for a, b in rows if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+        return spark.createDataFrame(linked, "a long, b long")
+
+    _, found = linking.link_groups(members, alike, 90, scratch)
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(21)}
+    assert len(compared) == 20
