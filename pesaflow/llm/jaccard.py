@@ -11,14 +11,10 @@ are alike share one of these. The n-grams that the whole table has most come las
 and otherwise the longest come first, since long words are rare. The counts are kept
 in a fixed number of buckets.
 
-Within a tile, bitmaps of hashed n-grams give an upper bound of the overlap, and
-only pairs that may reach the threshold have their sorted arrays intersected. The
-result is exact, up to equal 64-bit hashes of different n-grams.
-
-Sets that reach the threshold agree in k parts where there are k - 1 more of them. So a
-tile that many sets share is replaced by smaller ones, whose sets agree in two parts,
-and then in three. Equal sets are joined once, whatever their number, and tiles that
-stay large are compared in rounds (see ``linking``).
+Within a tile, bitmaps of hashed n-grams give an upper bound of the overlap. What hangs
+together by that bound forms a group, whose sets are then read in full, each once, and
+intersected. The result is exact, up to equal 64-bit hashes of different n-grams. Equal
+sets are joined once, whatever their number (see ``linking`` for large groups).
 
 Words are runs without white space, A-Z in lower case. A document of fewer words
 than the n-gram has its whole sequence as the only member. Null texts and texts
@@ -32,7 +28,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes
-from .linking import few_of, likely_among, link_groups, shared_keys, stored
+from .linking import few_of, likely_among, link_groups, reaching, shared_keys, stored
 
 #: Buckets that count n-grams.
 BUCKETS = 1 << 20
@@ -51,9 +46,6 @@ MERGED = 1000
 PARTS_FROM = 85
 #: How much larger the largest set of a size band is than the smallest.
 BAND_WIDTH = 1.5
-#: Sets in a tile from which on it is replaced by smaller ones, and the keys that a set may get in a size band then.
-LARGE_TILE = 24
-MOST_KEYS = 300
 
 
 def shingle_sets(block: Block, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,21 +93,20 @@ def _shared_by(size: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=1024)
-def _bands(size: int, percent: int, together: int = 1) -> list[tuple[int, int, int]]:
+def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     """The size bands of a set: its own, and a smaller one that may hold a partner.
 
     Each has its upper end, the number of its parts, and how many of these are equal
-    at least in two sets that reach the threshold. That should leave ``together``
-    equal parts that aren't empty.
+    at least in two sets that reach the threshold. One of these should not be empty.
     """
     out = []
     end = 1
     while True:
         if 100 * end >= percent * size:
             changes = (100 - percent) * end // percent
-            parts = changes + together
+            parts = changes + 1
             # Some parts may be empty, most of all in the band's smallest sets; a few more parts make up for those.
-            while parts < 2 * changes and parts - changes - together + 1 <= (empty := parts * math.exp(-end / BAND_WIDTH / parts)) + 3 * math.sqrt(empty):
+            while parts < 2 * changes and parts - changes <= (empty := parts * math.exp(-end / BAND_WIDTH / parts)) + 3 * math.sqrt(empty):
                 parts += 1
             out.append((end, parts, parts - changes))
         if end >= size:
@@ -123,34 +114,18 @@ def _bands(size: int, percent: int, together: int = 1) -> list[tuple[int, int, i
         end = max(end + 1, int(end * BAND_WIDTH))
 
 
-@lru_cache(maxsize=256)
-def _choices(filled: int, together: int) -> np.ndarray:
-    """All ways to choose so many of the filled parts."""
-    return np.array(list(combinations(range(filled), together)), np.int64).reshape(-1, together)
-
-
-def _part_keys(found: np.ndarray, percent: int, together: int = 1) -> np.ndarray:
-    """Keys of a set's tiles by its parts: two sets that reach the threshold have one in common.
-
-    A tile's sets agree in ``together`` parts, or in fewer where a set would get too many keys.
-    """
+def _part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's tiles by its parts: two sets that reach the threshold have one in common."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
     keys = []
-    for at, (end, parts, equal) in enumerate(_bands(len(found), percent)):
-        agreeing = 1
-        while agreeing < together:
-            more = _bands(len(found), percent, agreeing + 1)[at]
-            if math.comb(more[1], agreeing + 1) > MOST_KEYS:
-                break
-            (_, parts, equal), agreeing = more, agreeing + 1
+    for end, parts, equal in _bands(len(found), percent):
         cuts = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else []
         cuts = np.concatenate([[0], cuts, [len(found)]]).astype(np.int64)
         filled = np.flatnonzero(np.diff(cuts))
-        band = mix(np.array([end * 8 + agreeing], np.uint64))
-        contents = mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + mix(band + filled.astype(np.uint64)))
-        keys.append(contents if agreeing == 1 else mix(contents[_choices(len(filled), agreeing)].sum(axis=1)))
-        if equal - (parts - len(filled)) < agreeing:
-            # Too many equal parts may be empty if the other set has as many of them. Two such sets share one of each one's first members.
+        band = mix(np.array([end], np.uint64))
+        keys.append(mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + mix(band + filled.astype(np.uint64))))
+        if equal <= parts - len(filled):
+            # All equal parts may be empty if the other set has as many empty ones. Two such sets share one of each one's first members.
             keys.append(mix(found[: _shared_by(len(found), percent)] ^ band))
     return np.concatenate(keys).astype(np.int64)
 
@@ -162,11 +137,11 @@ def _rare_keys(found: np.ndarray, length: np.ndarray, percent: int, common: np.n
 
 
 def _bitmap(found: np.ndarray) -> bytes:
-    """One bit for each hashed member, in a map of at least two and less than four bits a member."""
-    width = 2 << max(4, len(found).bit_length())
+    """One bit for each hashed member, in a map of more than eight and at most sixteen bits a member, after the set's size."""
+    width = 8 << max(3, len(found).bit_length())
     bits = np.zeros(width, bool)
     bits[found >> np.uint64(32) & np.uint64(width - 1)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    return len(found).to_bytes(8, "little") + np.packbits(bits, bitorder="little").tobytes()
 
 
 def _set_id(found: np.ndarray) -> int | None:
@@ -187,66 +162,23 @@ def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray | None) ->
     return out
 
 
-def _agreeing_keys(texts: pa.Array, n: int, percent: int, together: int) -> dict[str, list]:
-    """Each text's set's own hash, and the keys of its tiles by several parts."""
-    sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
-    return {"own_id": map(_set_id, sets), "keys": [_part_keys(found, percent, together) if len(found) else found.astype(np.int64) for found in sets]}
-
-
 def _members(texts: pa.Array, n: int) -> dict[str, list]:
     sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
-    return {"own_id": map(_set_id, sets), "members": [found.tobytes() for found in sets]}
+    return {"own_id": map(_set_id, sets), "content": [found.tobytes() for found in sets]}
 
 
-def _may_reach(percent: int, size_a: int, bits_a: bytes, size_b: int, bits_b: bytes) -> bool:
+def _may_reach(percent: int, maps: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
     """Can the overlap reach the threshold? A bit that only one set has stands for a member that the other lacks."""
-    a, b = int.from_bytes(bits_a, "little"), int.from_bytes(bits_b, "little")
-    if len(bits_a) > len(bits_b):
-        a = (a | a >> 8 * len(bits_b)) & (1 << 8 * len(bits_b)) - 1
-    elif len(bits_b) > len(bits_a):
-        b = (b | b >> 8 * len(bits_a)) & (1 << 8 * len(bits_a)) - 1
-    most = min(size_a - (a & ~b).bit_count(), size_b - (b & ~a).bit_count())
-    return 100 * most >= percent * (size_a + size_b - most)
-
-
-def _reaches(percent: int, a: bytes, b: bytes) -> bool:
-    one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    both = np.sort(np.concatenate([one, other]))
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
-
-
-def _filtered(pairs: DataFrame, test: Callable[..., bool], *columns: str) -> DataFrame:
-    """The pairs ``a``, ``b`` whose values in ``columns`` pass a test."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = list(map(test, *(batch.column(c).to_pylist() for c in columns)))
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
-
-    return pairs.select("a", "b", *columns).mapInArrow(run, "a long, b long")
-
-
-def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Pairs with the columns of both sets."""
-    for end in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
-    return pairs
+    size = np.array([int.from_bytes(m[:8], "little") for m in maps])
+    width = min(map(len, maps)) // 8 - 1
+    bits = np.stack([np.bitwise_or.reduce(np.frombuffer(m, np.uint64, offset=8).reshape(-1, width)) for m in maps])
 
+    def alike(one: int, others: np.ndarray) -> np.ndarray:
+        only = [np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (bits[one] & ~bits[others], bits[others] & ~bits[one])]
+        most = np.minimum(size[one] - only[0], size[others] - only[1])
+        return 100 * most >= percent * (size[one] + size[others] - most)
 
-def _smaller_tiles(members: DataFrame, sets: DataFrame, plain: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
-    """The tiles' members, with large tiles replaced by those of sets that agree in more parts."""
-    for together in (2, 3):
-        path = f"{folder}/agreeing/{together}"
-        large = stored(members.groupBy("key").count().where(f"count >= {LARGE_TILE}").select("key"), f"{path}/large")
-        if large.isEmpty():
-            break
-        crowded = members.join(large, "key", "left_semi").select(F.col("id").alias("set_id")).distinct()
-        texts = few_of(plain, crowded.join(sets, "set_id").select("doc_id", "set_id"), "doc_id", f"{path}/crowded")
-        cut = map_texts(texts, partial(_agreeing_keys, n=n, percent=percent, together=together), [("own_id", "long"), ("keys", "array<long>")], keep=["set_id"])
-        smaller = stored(cut.where("own_id = set_id").select(F.explode("keys").alias("key"), F.col("set_id").alias("id")), f"{path}/cut")
-        members = stored(members.join(large, "key", "left_anti").union(shared_keys(smaller, f"{path}/keys")), f"{path}/members")
-    return members
+    return alike
 
 
 def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -260,27 +192,17 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     members = stored(shared_keys(known.select(F.explode("keys").alias("key"), F.col("set_id").alias("id")), f"{folder}/keys"), f"{folder}/members")
     # One row for each set, before anything is joined by it: a text may have any number of copies.
     tiled = likely_among(known, stored(members.select(F.col("id").alias("set_id")).distinct(), f"{folder}/tiled"), "set_id")
-    sets = stored(tiled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")), f"{folder}/sets")
-    if common is None:
-        members = _smaller_tiles(members, sets, plain, n, percent, folder)
-    read: list[DataFrame] = []
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        close = _with_both(pairs, sets, "n_shingles", "bitmap").where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
-        step = len(read)
-        near = stored(_filtered(close, partial(_may_reach, percent), "n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b"), f"{folder}/near/{step}")
-        # Only sets in such a pair are read in full, each once.
-        needed = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
-        for earlier in read:
-            needed = needed.join(earlier.select("set_id"), "set_id", "left_anti")
-        texts = few_of(plain, sets.join(needed, "set_id").select("doc_id", "set_id"), "doc_id", f"{folder}/needed/{step}")
-        opened = map_texts(texts, lambda t: _members(t, n), [("own_id", "long"), ("members", "binary")], keep=["set_id"])
-        # Another text under the same document id has a set of its own.
-        read.append(stored(opened.where("own_id = set_id").drop("own_id").dropDuplicates(["set_id"]), f"{folder}/full/step={step}"))
-        full = spark.read.parquet(f"{folder}/full").select("set_id", "members")
-        return _filtered(_with_both(near, full, "members"), partial(_reaches, percent), "members_a", "members_b")
-
-    _, found = link_groups(members, alike, folder)
+    maps = tiled.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.first("bitmap").alias("content"))
+    maps = stored(maps.withColumn("bytes", F.octet_length("content")), f"{folder}/maps")
+    near = link_groups(members, maps, partial(_may_reach, percent), f"{folder}/near")
+
+    # Only sets that may have a partner are read in full, each once.
+    needed = near.join(maps.select("id", "doc_id"), "id").select("doc_id", F.col("id").alias("set_id"))
+    opened = map_texts(few_of(plain, needed, "doc_id", f"{folder}/needed"), lambda t: _members(t, n), [("own_id", "long"), ("content", "binary")], keep=["set_id"])
+    # Another text under the same document id has a set of its own.
+    full = opened.where("own_id = set_id").groupBy(F.col("set_id").alias("id")).agg(F.first("content").alias("content"))
+    full = stored(full.withColumn("bytes", F.octet_length("content")), f"{folder}/full")
+    found = link_groups(near.select(F.col("component").alias("key"), "id"), full, partial(reaching, percent), f"{folder}/links")
     owners = known.groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     linked = found.withColumnRenamed("id", "set_id").join(owners, "set_id")
     smallest = linked.join(linked.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").select("set_id", "component_id")

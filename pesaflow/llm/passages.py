@@ -2,7 +2,7 @@
 
 A passage is repeated where every window of MIN_WORDS words has a copy in another
 document: an equal one, or one whose set of five-word shingles has a Jaccard
-similarity of SIMILARITY. So each stretch is held against a copy that shares all of
+similarity of SIMILAR_PERCENT percent. So each stretch is held against a copy that shares all of
 it, whichever document that is in, and no shorter common line counts.
 
 Equal windows are found at every word. For edited ones, windows are taken where the
@@ -24,6 +24,7 @@ don't count. Rows that repeat an id are taken for the same document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes, small_batches, whole_ngrams, without_words
-from .linking import few_of, link_groups, shared_keys, stored
+from .linking import few_of, link_groups, reaching, shared_keys, stored
 
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
@@ -42,7 +43,7 @@ SEED = 12
 SHINGLE = 5
 #: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^6, 98.6 percent at 0.8.
 BANDS, BAND_ROWS = 6, 3
-SIMILARITY = 0.8
+SIMILAR_PERCENT = 80
 #: Bits of the bitmap of repeated seeds.
 SEED_PLACES = 1 << 26
 
@@ -156,7 +157,7 @@ def _excerpts(docs: DataFrame, places: DataFrame, path: str) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, samples: DataFrame, path: str) -> DataFrame:
-    """``content`` and the distinct shingles of the window at each sample's ``doc_id``, ``start``, as hashes of 32 bits."""
+    """Each sample's ``content`` as ``id``, and the distinct shingles of the window at its ``doc_id``, ``start``, as hashes of 32 bits."""
     wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("start", "content")).alias("places"))
     rows = few_of(docs.select("doc_id", "text"), wanted, "doc_id", path).select("text", F.col("places.start").alias("starts"), F.col("places.content").alias("contents"))
 
@@ -167,18 +168,10 @@ def _shingle_sets(docs: DataFrame, samples: DataFrame, path: str) -> DataFrame:
                 known = dict(zip(*found, strict=True))
                 for _, start, _, shingles, _ in _around(batch.column(0).slice(row, 1), batch.column(1).slice(row, 1)):
                     contents.append(known[start])
-                    sets.append(np.unique(shingles.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["content", "shingles"])
+                    sets.append(np.unique(shingles.astype(np.int32)).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.binary())], names=["id", "content"])
 
-    return rows.mapInArrow(run, "content long, shingles array<int>").dropDuplicates(["content"])
-
-
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least SIMILARITY."""
-    for end in "ab":
-        pairs = pairs.join(sets.select(F.col("content").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return rows.mapInArrow(run, "id long, content binary").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("content"))
 
 
 def _agreeing(own: str, other: str) -> Column:
@@ -216,7 +209,7 @@ def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
     sets = stored(_shingle_sets(docs, samples, f"{folder}/sampled"), f"{folder}/sets")
-    _, found = link_groups(members, lambda pairs: _similar(pairs, sets), f"{folder}/rounds")
+    found = link_groups(members, sets, partial(reaching, SIMILAR_PERCENT, kind=np.int32), f"{folder}/links")
 
     alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content", f"{folder}/found").select("doc_id", "start", "component"), f"{folder}/alike")
     ends = alike.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pesaflow.llm import jaccard, passages, sharding, warc
+from pesaflow.llm import jaccard, linking, passages, sharding, warc
 
 from .conftest import ODD_TEXTS, prose
 
@@ -174,3 +174,15 @@ def test_similar_sets_share_a_tile():
             assert np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(other, 90)).size
         if size > 100:
             assert not np.intersect1d(jaccard._part_keys(one, 90), jaccard._part_keys(np.sort(members[size:]), 90)).size
+
+
+def test_large_groups_give_few_links(spark, scratch, monkeypatch):
+    monkeypatch.setattr(linking, "GROUP_BYTES", 8000)
+    # Three families whose sets share 19 of 20 members, and sets that are like no other, all under one key.
+    sets = [[family * 1000 + m for m in range(19)] + [10_000 + 3 * i + family] for i in range(80) for family in range(3)] + [list(range(20_000 + 20 * i, 20_020 + 20 * i)) for i in range(40)]
+    rows = [(i, bytearray(np.array(s, np.uint64).tobytes()), 160) for i, s in enumerate(sets)]
+    members = spark.createDataFrame([(7, i) for i in range(len(sets))], "key long, id long")
+    found = linking.link_groups(members, spark.createDataFrame(rows, "id long, content binary, bytes int"), lambda s: linking.reaching(90, s), f"{scratch}/large")
+    assert {r.id: r.component for r in found.collect()} == {i: i % 3 for i in range(240)}
+    parts = spark.read.parquet(f"{scratch}/large/groups").first().parts
+    assert parts > 2 and spark.read.parquet(f"{scratch}/large/components/0").count() < parts * len(sets)
