@@ -34,6 +34,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks and pairs remembered by a worker; beyond it, the memory starts anew.
 REMEMBERED = 500_000
+#: Chunks met once that wait to be met again; most never are, and would fill the memory.
+WAITING = 60_000
 
 
 class PieceTokenizer:
@@ -61,6 +63,7 @@ class PieceTokenizer:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         self.split = self._chunk_pattern()
         self._chunks: dict[str, tuple[int, ...]] = {}
+        self._waiting: dict[str, tuple[int, ...]] = {}
         self._told: dict[str, tuple[int, str, str]] = {}
         self._pairs: dict[tuple[str | None, str], bool] = {}
 
@@ -147,9 +150,15 @@ class PieceTokenizer:
     def chunk_ids(self, chunk: str) -> tuple[int, ...]:
         ids = self._chunks.get(chunk)
         if ids is None:
-            if len(self._chunks) >= REMEMBERED:
-                self._chunks.clear()
-            ids = self._chunks[chunk] = self._encode_chunk(chunk)
+            ids = self._waiting.pop(chunk, None)
+            if ids is None:
+                if len(self._waiting) >= WAITING:
+                    self._waiting.clear()
+                ids = self._waiting[chunk] = self._encode_chunk(chunk)
+            else:
+                if len(self._chunks) >= REMEMBERED:
+                    self._chunks.clear()
+                self._chunks[chunk] = ids
         return ids
 
     def told(self, chunks: Iterable[str]) -> list[tuple[int, str, str]]:
@@ -164,7 +173,11 @@ class PieceTokenizer:
         return [told[c] for c in chunks]
 
     def encode(self, text: str | None) -> list[int]:
-        return [i for chunk in self.chunks(text or "") for i in self.chunk_ids(chunk)]
+        out: list[int] = []
+        known = self._chunks.get
+        for chunk in self.chunks(text or ""):
+            out += known(chunk) or self.chunk_ids(chunk)
+        return out
 
     def spell(self, ids: Sequence[int]) -> str:
         """The text of some ids, with the leading space that encoding added."""
