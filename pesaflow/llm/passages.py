@@ -23,17 +23,21 @@ don't count. Rows that repeat an id are taken for the same document.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes, small_batches, whole_ngrams, without_words
-from .linking import few_of, link_groups, reaching, shared_keys, stored
+from .linking import few_of, link_groups, reaching, stored
+from .packed import flat, is_marked, packed, part_cuts, repeated_hashes, shared_keys, unpacked
 
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
 MIN_WORDS = 50
@@ -44,8 +48,6 @@ SHINGLE = 5
 #: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^6, 98.6 percent at 0.8.
 BANDS, BAND_ROWS = 6, 3
 SIMILAR_PERCENT = 80
-#: Bits of the bitmap of repeated seeds.
-SEED_PLACES = 1 << 26
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -84,10 +86,6 @@ def _by_text(block: Block, at: np.ndarray, *columns: np.ndarray) -> Iterator[tup
         yield (at[a:b] - block.first_word[row]).astype(np.int32), *[column[a:b] for column in columns]
 
 
-def _text_seeds(texts: pa.Array) -> dict[str, list]:
-    return {"seeds": [np.unique(seeds.astype(np.int64)) for block in blocks(texts, fold_case=True) for _, seeds in _by_text(block, *_seeds(block))]}
-
-
 def _bands(shingles: np.ndarray, beginning: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A row of band keys for each window; those of windows that begin differently differ."""
     inside = shingles[at[:, None] + np.arange(MIN_WORDS - SHINGLE + 1)]
@@ -105,12 +103,12 @@ def _bands(shingles: np.ndarray, beginning: np.ndarray, at: np.ndarray) -> np.nd
 def _windows(texts: pa.Array, repeated: np.ndarray) -> dict[str, list]:
     """Each text's windows that may have equal copies, and those to compare with edited ones, with their bands."""
     out: dict[str, list] = {"starts": [], "contents": [], "places": [], "ids": [], "bands": []}
+    chunk = int.from_bytes(os.urandom(8), "little", signed=True)
     for block in blocks(texts, fold_case=True):
         words, row = block.word_hash, block.word_row
         n = max(0, len(words) - MIN_WORDS + 1)
         seeds, hashes = _seeds(block)
-        place = hashes & np.uint64(SEED_PLACES - 1)
-        single = seeds[(repeated[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 0]
+        single = seeds[~is_marked(repeated, hashes)]
         window = np.arange(n)
         whole = row[:n] == row[MIN_WORDS - 1 :]
         contents = ngram_hashes(words, MIN_WORDS).astype(np.int64)
@@ -125,7 +123,8 @@ def _windows(texts: pa.Array, repeated: np.ndarray) -> dict[str, list]:
         for (starts, equals), (places, ids, keys) in zip(_by_text(block, equal, contents[equal]), _by_text(block, at, contents[at], bands), strict=True):
             for name, value in zip(out, (starts, equals, places, ids, keys.ravel()), strict=True):
                 out[name].append(value)
-    return out
+    # Texts that are read together get a number in common.
+    return out | {"chunk": [chunk] * len(texts)}
 
 
 def _around(texts: pa.Array, places: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -188,24 +187,100 @@ def _growth() -> Column:
     return F.when((missing > 0) & (more < SHINGLE), -missing).otherwise(more).cast("int")
 
 
-def _repeated_seeds(docs: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each seed that several documents have."""
-    seeds = map_texts(docs, _text_seeds, [("seeds", "array<long>")]).select("doc_id", F.explode("seeds").alias("seed"))
-    # A document has each of its seeds once. Rows that repeat an id only mark more seeds than needed.
-    shared = seeds.groupBy("seed").count().where("count > 1")
-    place = shared.select(F.col("seed").bitwiseAND(F.lit(SEED_PLACES - 1)).alias("place"))
-    bits = place.groupBy(F.shiftright("place", 15).alias("bucket")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
-    out = np.zeros((SEED_PLACES >> 15, 1 << 12), np.uint8)
-    for bucket, found in bits.toLocalIterator():
-        out[bucket] = np.frombuffer(found, np.uint8)
-    return out.ravel()
+def _document_seeds(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The seeds of a batch's texts, each once for a document that has it."""
+    for part in small_batches(batch, 0):
+        yield np.concatenate([np.unique(seeds) for block in blocks(part.column(0), fold_case=True) for _, seeds in _by_text(block, *_seeds(block))])
+
+
+def _ranked(ids: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct document ids in order, and the rank of each row's."""
+    return np.unique(ids.to_numpy() if isinstance(ids, pa.ChunkedArray) else ids.to_numpy(zero_copy_only=False), return_inverse=True)
+
+
+def _first_owners(windows: DataFrame, kind: T.DataType) -> DataFrame:
+    """For each ``chunk``, which ``contents`` of its windows several documents have, and the smallest of these documents."""
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    arrow = to_arrow_type(kind)
+
+    def lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, arrow))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(chunks, prepend=chunks[:1] ^ 1)).tolist()
+            for a, b in zip(starts, [*starts[1:], len(chunks)], strict=True):
+                names, rank = _ranked(batch.column(1)[a:b])
+                found = batch.column(2)[a:b]
+                contents, rank = flat(found).view(np.uint64), np.repeat(rank, found.value_lengths().to_numpy())
+                order = np.lexsort((rank, contents))
+                contents, rank = contents[order], rank[order]
+                # The smallest and the largest document are enough.
+                first = np.flatnonzero(np.diff(contents, prepend=~contents[:1]))
+                last = np.append(first[1:], len(contents)) - 1
+                sent = np.sort(np.concatenate([first, last[rank[last] != rank[first]]]))
+                parts, cuts = part_cuts(contents := contents[sent])
+                yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), chunks[a])), packed(contents, cuts), lists(names[rank[sent]], cuts)], names=["part", "chunk", "contents", "owners"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        contents = unpacked(table.column("contents"), np.int64)
+        names, rank = _ranked(table.column("owners").combine_chunks().flatten())
+        order = np.lexsort((rank, contents))
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(contents[order]) != 0]))
+        group = np.empty(len(order), np.int64)
+        group[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+        low, high = rank[order[starts]], rank[order[np.append(starts[1:], len(order)) - 1]]
+        shared = (low != high)[group]
+        ends = np.cumsum([len(c) // 8 for c in table.column("contents").to_pylist()])
+        cuts = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], ends])]
+        return pa.table({"chunk": table.column("chunk"), "contents": packed(contents[shared], cuts), "owners": lists(names[low[group[shared]]], cuts)})
+
+    owners = f"array<{kind.simpleString()}>"
+    asked = windows.select("chunk", "doc_id", "contents").where("size(contents) > 0").mapInArrow(ask, f"part int, chunk long, contents binary, owners {owners}")
+    return asked.groupBy("part").applyInArrow(answer, f"chunk long, contents binary, owners {owners}").where("octet_length(contents) > 0")
+
+
+def _equal(windows: DataFrame) -> DataFrame:
+    """Stretches of windows with an equal copy in another document; those that are kept, or removed, are apart."""
+    kind = windows.schema["doc_id"].dataType
+
+    def join(own: pa.Table, answers: pa.Table) -> pa.Table:
+        known = unpacked(answers.column("contents"), np.int64)
+        owners = answers.column("owners").combine_chunks().flatten()
+        order = np.argsort(known)
+        known = known[order]
+        found, starts = own.column("contents").combine_chunks(), flat(own.column("starts").combine_chunks())
+        contents, row = flat(found), np.repeat(np.arange(own.num_rows), found.value_lengths().to_numpy())
+        at = np.minimum(np.searchsorted(known, contents), max(0, len(known) - 1))
+        shared = np.flatnonzero(known[at] == contents) if len(known) else at[:0]
+        starts, contents, row, first = starts[shared], contents[shared], row[shared], owners.take(pa.array(order[at[shared]]))
+        ids = own.column("doc_id").combine_chunks()
+        kept = pc.equal(ids.take(pa.array(row)), first).to_numpy(zero_copy_only=False).astype(bool)
+        heads, ends = [], []
+        for some in (np.flatnonzero(kept), np.flatnonzero(~kept)):
+            new = np.concatenate([[True], (np.diff(row[some]) != 0) | (np.diff(starts[some]) > MIN_WORDS)])[: len(some)]
+            heads.append(some[new])
+            ends.append(starts[some[np.append(new[1:], True)[: len(some)]]] + MIN_WORDS)
+        head, end = np.concatenate(heads), np.concatenate(ends)
+        return pa.table({"doc_id": ids.take(pa.array(row[head])), "start": starts[head], "end": end.astype(np.int32), "first_doc_id": first.take(pa.array(head)), "passage_id": contents[head], "equal": np.ones(len(head), bool), "kept": kept[head]})
+
+    own = windows.select("chunk", "doc_id", "starts", "contents").where("size(contents) > 0").groupBy("chunk")
+    name = kind.simpleString()
+    return own.cogroup(_first_owners(windows, kind).groupBy("chunk")).applyInArrow(join, f"doc_id {name}, start int, end int, first_doc_id {name}, passage_id long, equal boolean, kept boolean")
+
+
+def _band_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The band keys of each window of a batch, once for equal windows, and the windows' contents."""
+    ids, first = np.unique(flat(batch.column(0)), return_index=True)
+    return flat(batch.column(1)).reshape(-1, BANDS)[first].ravel(), np.repeat(ids, BANDS)
 
 
 def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     """Passages with a similar copy in another document, as far as they agree with it at both ends."""
     places = windows.select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("p")).select("doc_id", F.col("p.places").alias("start"), F.col("p.ids").alias("content"))
-    banded = windows.select(F.posexplode("bands").alias("at", "key"), "ids").select("key", F.expr(f"ids[cast(at div {BANDS} as int)]").alias("id"))
-    members = stored(shared_keys(banded, f"{folder}/keys"), f"{folder}/members")
+    members = stored(shared_keys(windows.select("ids", "bands"), _band_keys), f"{folder}/members")
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
     sets = stored(_shingle_sets(docs, samples, f"{folder}/sampled"), f"{folder}/sets")
@@ -247,18 +322,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc
     """
     folder = new_run_dir(docs.sparkSession, "passages")
     plain = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text")).where("doc_id is not null")
-    seeds = docs.sparkSession.sparkContext.broadcast(_repeated_seeds(plain))
-    fields = [("starts", "array<int>"), ("contents", "array<long>"), ("places", "array<int>"), ("ids", "array<long>"), ("bands", "array<long>")]
+    seeds = docs.sparkSession.sparkContext.broadcast(repeated_hashes(plain.select("text"), _document_seeds))
+    fields = [("starts", "array<int>"), ("contents", "array<long>"), ("places", "array<int>"), ("ids", "array<long>"), ("bands", "array<long>"), ("chunk", "long")]
     windows = stored(map_texts(plain, lambda texts: _windows(texts, seeds.value), fields), f"{folder}/windows")
 
-    places = windows.select("doc_id", F.explode(F.arrays_zip("starts", "contents")).alias("p")).select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"))
-    copied = places.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("content", F.col("low").alias("first_doc_id"))
-    equal = few_of(places, copied, "content", f"{folder}/copied").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end"), "first_doc_id", F.col("content").alias("passage_id"), F.lit(True).alias("equal"), (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
-
     # Overlapping stretches that are kept, or removed, together form one passage.
     in_text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = equal.union(_edited(plain, windows, folder)).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = _equal(windows).union(_edited(plain, windows, folder)).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     merged = numbered.groupBy("doc_id", "kept", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("equal", "start", "first_doc_id", "passage_id")).alias("head"))
     return merged.select(F.col("doc_id").alias(id_column), "start", "end", "kept", "head.first_doc_id", "head.passage_id")
 

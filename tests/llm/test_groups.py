@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pesaflow.llm import jaccard, linking, passages, sharding, warc
+from pesaflow.llm import jaccard, linking, packed, passages, sharding, warc
 
 from .conftest import ODD_TEXTS, prose
 
@@ -186,3 +186,30 @@ def test_large_groups_give_few_links(spark, scratch, monkeypatch):
     assert {r.id: r.component for r in found.collect()} == {i: i % 3 for i in range(240)}
     parts = spark.read.parquet(f"{scratch}/large/groups").first().parts
     assert parts > 2 and spark.read.parquet(f"{scratch}/large/components/0").count() < parts * len(sets)
+
+
+def test_keys_that_several_ids_share(spark):
+    pairs = [(key % 700 * 0x9E3779B97F4A7C15 % (1 << 63), key * key % 13) for key in range(2000)]
+    rows = spark.createDataFrame([*pairs, *pairs[:500]], "key long, id long").repartition(5)
+    ids = defaultdict(set)
+    for key, one in pairs:
+        ids[key].add(one)
+    found = packed.shared_keys(rows, lambda batch: (batch.column(0).to_numpy(), batch.column(1).to_numpy())).collect()
+    assert sorted(map(tuple, found)) == sorted((key, one) for key, some in ids.items() if len(some) > 1 for one in some)
+
+
+def test_passages_that_a_copy_has_twice(documents):
+    shared = prose(7, 60)
+    texts = [f"{prose(1, 30)} {shared} {prose(2, 30)}", f"{prose(3, 30)} {shared} {prose(4, 70)} {shared} {prose(5, 30)}"]
+    assert _found_words(documents(texts).coalesce(1)) == {0: set(range(30, 90)), 1: {*range(30, 90), *range(160, 220)}}
+
+
+def test_equal_windows_travel_in_few_rows(spark, documents):
+    shared = prose(7, 5000)
+    docs = documents([shared] * 40).coalesce(1).select("doc_id", "text")
+    bitmap = packed.repeated_hashes(docs.select("text"), passages._document_seeds)
+    fields = [("starts", "array<int>"), ("contents", "array<long>"), ("places", "array<int>"), ("ids", "array<long>"), ("bands", "array<long>"), ("chunk", "long")]
+    windows = passages.map_texts(docs, lambda texts: passages._windows(texts, bitmap), fields).cache()
+    owners = passages._first_owners(windows, docs.schema["doc_id"].dataType).collect()
+    assert len(owners) <= packed.PARTS and sum(len(r.owners) for r in owners) == 2 * 4951
+    assert {owner for r in owners for owner in r.owners} == {0}
