@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes
-from .linking import few_of, likely_among, link_groups, reaching, shared_keys, stored
+from .linking import few_of, likely_among, link_groups, reaching, stored
+from .packed import flat, shared_keys
 
 #: Buckets that count n-grams.
 BUCKETS = 1 << 20
@@ -162,6 +163,13 @@ def _tiles(texts: pa.Array, n: int, percent: int, common: np.ndarray | None) ->
     return out
 
 
+def _keys_of_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each set of a batch, once for equal sets, and the sets' own hashes."""
+    ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+    keys = batch.column(1).take(pa.array(first))
+    return flat(keys), np.repeat(ids, keys.value_lengths().to_numpy())
+
+
 def _members(texts: pa.Array, n: int) -> dict[str, list]:
     sets = [found for block in blocks(texts, fold_case=True) for found, _ in shingle_sets(block, n)]
     return {"own_id": map(_set_id, sets), "content": [found.tobytes() for found in sets]}
@@ -189,7 +197,7 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     fields = [("n_shingles", "long"), ("set_id", "long"), ("bitmap", "binary"), ("keys", "array<long>")]
     rows = stored(map_texts(plain, lambda texts: _tiles(texts, n, percent, common), fields), f"{folder}/tiles")
     known = rows.where("doc_id is not null and set_id is not null")
-    members = stored(shared_keys(known.select(F.explode("keys").alias("key"), F.col("set_id").alias("id")), f"{folder}/keys"), f"{folder}/members")
+    members = stored(shared_keys(known.select("set_id", "keys"), _keys_of_sets), f"{folder}/members")
     # One row for each set, before anything is joined by it: a text may have any number of copies.
     tiled = likely_among(known, stored(members.select(F.col("id").alias("set_id")).distinct(), f"{folder}/tiled"), "set_id")
     maps = tiled.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.first("bitmap").alias("content"))
