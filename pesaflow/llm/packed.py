@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ..session import new_run_dir
+from .linking import stored
+
 #: Parts of the range of hashes. A task holds one at a time.
 PART_BITS = 10
 PARTS = 1 << PART_BITS
@@ -79,7 +82,8 @@ def repeated_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
         return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     out = np.zeros((PARTS, 1 << (PLACE_BITS - PART_BITS - 3)), np.uint8)
-    for part, bits in rows.mapInArrow(send, "part int, hashes binary").groupBy("part").applyInArrow(meet, "part int, bits binary").toLocalIterator():
+    marked = rows.mapInArrow(send, "part int, hashes binary").groupBy("part").applyInArrow(meet, "part int, bits binary")
+    for part, bits in stored(marked, new_run_dir(rows.sparkSession, "hashes")).toLocalIterator():
         out[part] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ..session import new_run_dir
 from .blocks import Block, blocks, map_texts, mix, ngram_hashes, small_batches, whole_ngrams, without_words
-from .linking import few_of, link_groups, reaching, stored
+from .linking import discard, few_of, link_groups, reaching, stored
 from .packed import flat, is_marked, packed, part_cuts, repeated_hashes, shared_keys, unpacked
 
 #: Shortest passage that counts as repeated, and the size of the windows that are compared.
@@ -48,6 +48,8 @@ SHINGLE = 5
 #: Bands, and signature values in each: two windows of similarity s collide with 1 - (1 - s^3)^6, 98.6 percent at 0.8.
 BANDS, BAND_ROWS = 6, 3
 SIMILAR_PERCENT = 80
+#: Edited windows are compared in so many turns, since each is sent once for every band it shares.
+TURNS = 2
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -277,14 +279,17 @@ def _band_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return flat(batch.column(1)).reshape(-1, BANDS)[first].ravel(), np.repeat(ids, BANDS)
 
 
-def _edited(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
-    """Passages with a similar copy in another document, as far as they agree with it at both ends."""
-    places = windows.select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("p")).select("doc_id", F.col("p.places").alias("start"), F.col("p.ids").alias("content"))
-    members = stored(shared_keys(windows.select("ids", "bands"), _band_keys), f"{folder}/members")
+def _edited(docs: DataFrame, places: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """Passages with a similar copy in another document, as far as they agree with it at both ends.
+
+    ``places`` has the ``content`` of the window at each ``doc_id``, ``start``, and ``members`` the contents that share a band's ``key``, as ``id``.
+    """
     colliding = few_of(places, members.select(F.col("id").alias("content")).distinct(), "content", f"{folder}/colliding")
     samples = colliding.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("content", "at.*")
     sets = stored(_shingle_sets(docs, samples, f"{folder}/sampled"), f"{folder}/sets")
-    found = link_groups(members, sets, partial(reaching, SIMILAR_PERCENT, kind=np.int32), f"{folder}/links")
+    found = link_groups(members, sets, partial(reaching, SIMILAR_PERCENT, kind=np.int32), f"{folder}/links", TURNS)
+    for done in ("members", "sets"):
+        discard(docs.sparkSession, f"{folder}/{done}")
 
     alike = stored(few_of(places, found.select(F.col("id").alias("content"), "component"), "content", f"{folder}/found").select("doc_id", "start", "component"), f"{folder}/alike")
     ends = alike.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first.doc_id != last.doc_id")
@@ -325,11 +330,17 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc
     seeds = docs.sparkSession.sparkContext.broadcast(repeated_hashes(plain.select("text"), _document_seeds))
     fields = [("starts", "array<int>"), ("contents", "array<long>"), ("places", "array<int>"), ("ids", "array<long>"), ("bands", "array<long>"), ("chunk", "long")]
     windows = stored(map_texts(plain, lambda texts: _windows(texts, seeds.value), fields), f"{folder}/windows")
+    members = stored(shared_keys(windows.select("ids", "bands"), _band_keys), f"{folder}/members")
+    equal = stored(_equal(windows), f"{folder}/equal")
+    chosen = windows.select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("p")).select("doc_id", F.col("p.places").alias("start"), F.col("p.ids").alias("content"))
+    places = stored(chosen, f"{folder}/places")
+    # These take more room than all that follows.
+    discard(docs.sparkSession, f"{folder}/windows")
 
     # Overlapping stretches that are kept, or removed, together form one passage.
     in_text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = _equal(windows).union(_edited(plain, windows, folder)).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = equal.union(_edited(plain, places, members, folder)).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     merged = numbered.groupBy("doc_id", "kept", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("equal", "start", "first_doc_id", "passage_id")).alias("head"))
     return merged.select(F.col("doc_id").alias(id_column), "start", "end", "kept", "head.first_doc_id", "head.passage_id")
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -188,6 +190,42 @@ def test_large_groups_give_few_links(spark, scratch, monkeypatch):
     assert parts > 2 and spark.read.parquet(f"{scratch}/large/components/0").count() < parts * len(sets)
 
 
+def test_groups_compared_in_turns(spark, scratch):
+    # Neighbours share a key, and ten in a row are equal, so each set of copies hangs together over several keys.
+    rows = [(i, bytearray(np.arange(i // 10 * 50, i // 10 * 50 + 20, dtype=np.uint64).tobytes()), 160) for i in range(100)]
+    members = spark.createDataFrame([(i, j) for i in range(99) for j in (i, i + 1)], "key long, id long")
+    found = linking.link_groups(members, spark.createDataFrame(rows, "id long, content binary, bytes int"), lambda s: linking.reaching(90, s), f"{scratch}/turns", 3)
+    assert sorted(map(tuple, found.collect())) == [(i, i // 10 * 10) for i in range(100)]
+
+
+def test_stored_rows_leave_no_shuffled_data(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert linking.stored(counts, f"{scratch}/counts").count() == 7
+    deadline = time.monotonic() + 20
+    # The count itself leaves one small file for each of its tasks.
+    while len(left := {f.split("_")[1] for f in shuffled() - before}) > 1 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert len(left) <= 1
+
+
+def test_windows_are_deleted_once_compared(documents, scratch, monkeypatch):
+    monkeypatch.setattr(passages, "new_run_dir", lambda spark, job: f"{scratch}/{job}")
+    os.makedirs(f"{scratch}/other")
+    docs = documents([prose(1, 80), prose(1, 80)])
+    assert passages.repeated_passages(docs).count() == 2
+    linking.discard(docs.sparkSession, f"{scratch}/other")
+    kept = os.listdir(f"{scratch}/passages")
+    assert "places" in kept and not {"windows", "members", "sets"} & set(kept)
+    assert os.path.isdir(f"{scratch}/other")
+
+
 def test_keys_that_several_ids_share(spark):
     pairs = [(key % 700 * 0x9E3779B97F4A7C15 % (1 << 63), key * key % 13) for key in range(2000)]
     rows = spark.createDataFrame([*pairs, *pairs[:500]], "key long, id long").repartition(5)
