@@ -175,6 +175,12 @@ def small_batches(batch: pa.RecordBatch, text: int, size: int = BATCH_BYTES) ->
         i = j
 
 
+def release_memory() -> None:
+    """Give back what a task no longer uses. Workers live on between tasks, beside others of the same executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     kernel: Callable[[pa.Array], dict[str, Sequence]],
@@ -197,6 +203,8 @@ def map_texts(
             out = kernel(batch.column(n))
             columns = [pa.array(out[f.name], to_arrow_type(f.dataType)) for f in added]
             yield pa.RecordBatch.from_arrays([*batch.columns[:n], *columns], names=[f.name for f in (*kept, *added)])
+            del batch, out, columns
+        release_memory()
 
     return docs.select(*[docs[c] for c in keep], docs[text]).mapInArrow(run, T.StructType([*kept, *added]))
 

@@ -32,8 +32,10 @@ from .blocks import map_texts
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Chunks and pairs remembered by a worker; beyond it, the memory starts anew.
-REMEMBERED = 500_000
+#: Chunks, and pairs of pieces, remembered by a worker; beyond it, the memory starts anew.
+REMEMBERED = 250_000
+#: Chunks remembered with their ids as text.
+TOLD = 500_000
 #: Chunks met once that wait to be met again; most never are, and would fill the memory.
 WAITING = 60_000
 
@@ -164,7 +166,7 @@ class PieceTokenizer:
     def told(self, chunks: Iterable[str]) -> list[tuple[int, str, str]]:
         """For each chunk, its number of ids, the ids as text, and what they spell."""
         told = self._told
-        if len(told) >= REMEMBERED:
+        if len(told) >= TOLD:
             told.clear()
         for chunk in chunks:
             if chunk not in told:

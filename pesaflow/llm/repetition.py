@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .blocks import Block, blocks, map_texts, mix, ngram_hashes, whole_ngrams
+from .blocks import Block, blocks, map_texts, mix, ngram_hashes, release_memory, small_batches, whole_ngrams
 
 #: Largest allowed share of word characters inside repeated n-grams, by n-gram length in words.
 NGRAM_LIMITS = {5: 0.40, 6: 0.38, 7: 0.36, 8: 0.34, 9: 0.32, 10: 0.30}
@@ -121,8 +121,10 @@ def keep_unrepetitive(docs: DataFrame, text: str = "text") -> DataFrame:
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, at)):
             yield batch.filter(pa.array(_statistics(batch.column(at))["kept"], pa.bool_()))
+            del batch
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)
 

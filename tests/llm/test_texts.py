@@ -6,12 +6,15 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from pesaflow.llm import benchmarks, languages, pieces, quality, repetition, urls
+from pesaflow.llm.blocks import BATCH_BYTES
 
 from .conftest import ODD_TEXTS, prose
 
@@ -75,6 +78,14 @@ def test_benchmark_passages_are_cut(spark, documents):
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
 
 
+def test_large_batches_are_judged_in_parts():
+    batch = pa.RecordBatch.from_pydict({"text": [prose(1, 3000)] * 600 + ["too short"]})
+    docs = SimpleNamespace(columns=["text"], schema=None, mapInArrow=lambda run, schema: [(b.num_rows, b.nbytes) for b in run(iter([batch]))])
+    parts = repetition.keep_unrepetitive(docs)
+    assert batch.nbytes > 2 * BATCH_BYTES and max(size for _, size in parts) < 1.1 * BATCH_BYTES
+    assert sum(rows for rows, _ in parts) == 600
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
